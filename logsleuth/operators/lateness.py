@@ -62,6 +62,39 @@ def _prefix_max_before(
     )
 
 
+def mark_late(
+    rows: DataFrame,
+    delay: str | int,
+    *,
+    time: str = "createdate1",
+    arrival: str = "ingest_ts",
+    bucket: str | int = DEFAULT_ARRIVAL_BUCKET,
+    prior_max_us: int | None = None,
+) -> DataFrame:
+    """Add ``_late`` and ``_max_before`` (epoch microseconds) to rows with an event time.
+
+    ``_max_before`` is the greatest event time among rows that arrived strictly earlier,
+    also counting ``prior_max_us`` (the greatest event time of everything seen before these
+    rows, as a stream carries it from one micro-batch to the next).  Rows with NULL event
+    time are dropped.
+    """
+    delay_us = parse_duration_micros(delay)
+    bucket_us = parse_duration_micros(bucket)
+    staged = rows.where(F.col(time).isNotNull() & F.col(arrival).isNotNull()).select(
+        "*",
+        micros(arrival).alias("_arr"),
+        F.floor(micros(arrival) / F.lit(bucket_us)).cast("long").alias("_ab"),
+        micros(time).alias("_evt"),
+    )
+    with_max = _prefix_max_before(staged, [], "_ab", "_arr", "_evt", "_max_before")
+    if prior_max_us is not None:
+        with_max = with_max.withColumn(
+            "_max_before", F.greatest(F.col("_max_before"), F.lit(prior_max_us).cast("long"))
+        )
+    late = F.col("_max_before").isNotNull() & (F.col("_evt") <= F.col("_max_before") - F.lit(delay_us))
+    return with_max.withColumn("_late", F.coalesce(late, F.lit(False))).drop("_arr", "_ab")
+
+
 def late_rows(
     events: DataFrame,
     delay: str | int = "1 minute",
@@ -78,23 +111,16 @@ def late_rows(
     rows are reported separately.  Rows with NULL event time neither count nor appear.
     """
     delay_us = parse_duration_micros(delay)
-    bucket_us = parse_duration_micros(bucket)
-    rows = events.where(F.col(time).isNotNull() & F.col(arrival).isNotNull()).select(
-        *columns,
-        time,
-        arrival,
-        micros(arrival).alias("_arr"),
-        F.floor(micros(arrival) / F.lit(bucket_us)).cast("long").alias("_ab"),
-        micros(time).alias("_evt"),
+    marked = mark_late(
+        events.select(*columns, time, arrival), delay, time=time, arrival=arrival, bucket=bucket
     )
-    with_max = _prefix_max_before(rows, [], "_ab", "_arr", "_evt", "_m")
-    late = with_max.where(F.col("_m").isNotNull() & (F.col("_evt") <= F.col("_m") - F.lit(delay_us)))
-    return late.select(
+    wm = F.col("_max_before") - F.lit(delay_us)
+    return marked.where("_late").select(
         *columns,
         time,
         arrival,
-        F.timestamp_micros(F.col("_m") - F.lit(delay_us)).alias("watermark"),
-        F.floor((F.col("_m") - F.lit(delay_us) - F.col("_evt")) / F.lit(1000)).cast("long").alias("behind_ms"),
+        F.timestamp_micros(wm).alias("watermark"),
+        F.floor((wm - F.col("_evt")) / F.lit(1000)).cast("long").alias("behind_ms"),
     )
 
 

@@ -1,0 +1,135 @@
+"""Streaming form of the login → résumé run → other action matcher.
+
+``groupBy(userid).applyInPandasWithState`` keeps, per user:
+
+* a buffer of rows above the watermark (event times in microseconds, tiebreaks, action);
+* the scan position: no open login, an open login without résumé rows yet, or an open
+  login followed by one or more résumé rows (with the login's time, logid and the count).
+
+On every call all input chunks are merged with the buffer and sorted; rows at or below the
+current watermark can no longer be preceded by a new row (Spark drops anything at or
+below it from the next batch on), so they are released to the sequential scan in order.
+The event-time timeout is set to the earliest buffered row, or else to the moment the open
+login can no longer close a match, so a user who goes quiet still gets the last match and
+the state is removed once nothing can happen any more.  Matches are appended and never
+retracted.
+
+The function is built by :func:`make_matcher` from the standard library and pandas only,
+so it is shipped to the Python workers by value.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import types as T
+
+OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("userid", T.LongType(), True),
+        T.StructField("modulename", T.StringType(), True),
+        T.StructField("start_logid", T.LongType(), True),
+        T.StructField("end_logid", T.LongType(), True),
+        T.StructField("start_time", T.TimestampType(), True),
+        T.StructField("end_time", T.TimestampType(), True),
+        T.StructField("resume_count", T.LongType(), True),
+    ]
+)
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("buf_t", T.ArrayType(T.LongType()), True),
+        T.StructField("buf_logid", T.ArrayType(T.LongType()), True),
+        T.StructField("buf_action", T.ArrayType(T.StringType()), True),
+        T.StructField("phase", T.IntegerType(), True),
+        T.StructField("open_t", T.LongType(), True),
+        T.StructField("open_logid", T.LongType(), True),
+        T.StructField("open_action", T.StringType(), True),
+        T.StructField("open_repeats", T.LongType(), True),
+    ]
+)
+
+# Columns the stateful function receives, in order.
+INPUT_COLUMNS = ("userid", "_ctl", "_t", "logid", "modulename")
+
+
+def make_matcher(start_action: str, repeat_action: str, within_us: int):
+    """Build the per-user state function for ``applyInPandasWithState``."""
+
+    def match_user(key, chunks, state):
+        import math
+
+        import pandas as pd
+
+        userid, is_control = key[0], key[1]
+        if is_control:
+            for _chunk in chunks:
+                pass
+            return
+        if state.exists:
+            (buf_t, buf_logid, buf_action, phase, open_t, open_logid, open_action, open_repeats) = state.get
+            buf_t, buf_logid, buf_action = list(buf_t or []), list(buf_logid or []), list(buf_action or [])
+        else:
+            buf_t, buf_logid, buf_action = [], [], []
+            phase, open_t, open_logid, open_action, open_repeats = 0, None, None, None, 0
+        for chunk in chunks:
+            buf_t.extend(int(x) for x in chunk["_t"].tolist())
+            buf_logid.extend(None if pd.isna(x) else int(x) for x in chunk["logid"].tolist())
+            buf_action.extend(None if (x is None or (isinstance(x, float) and math.isnan(x))) else x for x in chunk["modulename"].tolist())
+
+        def order(i):
+            lid, act = buf_logid[i], buf_action[i]
+            return (buf_t[i], lid is not None, lid if lid is not None else 0, act is not None, act or "")
+
+        idx = sorted(range(len(buf_t)), key=order)
+        watermark_us = state.getCurrentWatermarkMs() * 1000 if state.getCurrentWatermarkMs() >= 0 else None
+        released = [i for i in idx if watermark_us is not None and buf_t[i] <= watermark_us]
+        kept = [i for i in idx if not (watermark_us is not None and buf_t[i] <= watermark_us)]
+
+        out = []
+
+        def fresh(t, logid, action):
+            if action == start_action:
+                return 1, t, logid, action, 0
+            return 0, None, None, None, 0
+
+        for i in released:
+            t, logid, action = buf_t[i], buf_logid[i], buf_action[i]
+            is_repeat = action == repeat_action
+            is_end = action is not None and action != repeat_action
+            if phase == 2 and is_end and t - open_t < within_us:
+                out.append((userid, open_action, open_logid, logid, open_t, t, open_repeats))
+                phase, open_t, open_logid, open_action, open_repeats = 0, None, None, None, 0
+            elif phase in (1, 2) and is_repeat:
+                phase, open_repeats = 2, open_repeats + 1
+            else:
+                phase, open_t, open_logid, open_action, open_repeats = fresh(t, logid, action)
+
+        buf_t = [buf_t[i] for i in kept]
+        buf_logid = [buf_logid[i] for i in kept]
+        buf_action = [buf_action[i] for i in kept]
+        if phase != 0 and watermark_us is not None and open_t + within_us <= watermark_us:
+            # No row still to come can close this login inside the bound.
+            phase, open_t, open_logid, open_action, open_repeats = 0, None, None, None, 0
+
+        if not buf_t and phase == 0:
+            state.remove()
+        else:
+            state.update((buf_t, buf_logid, buf_action, phase, open_t, open_logid, open_action, open_repeats))
+            wake_us = min(buf_t) if buf_t else open_t + within_us
+            wake_ms = -(-wake_us // 1000)
+            if watermark_us is not None and wake_ms * 1000 <= watermark_us:
+                wake_ms = watermark_us // 1000 + 1
+            state.setTimeoutTimestamp(int(wake_ms))
+
+        if out:
+            frame = pd.DataFrame(
+                out,
+                columns=["userid", "modulename", "start_logid", "end_logid", "start_time", "end_time", "resume_count"],
+            )
+            frame["start_time"] = pd.to_datetime(frame["start_time"], unit="us", utc=True)
+            frame["end_time"] = pd.to_datetime(frame["end_time"], unit="us", utc=True)
+            frame["userid"] = frame["userid"].astype("Int64")
+            frame["start_logid"] = frame["start_logid"].astype("Int64")
+            frame["end_logid"] = frame["end_logid"].astype("Int64")
+            yield frame
+
+    return match_user
