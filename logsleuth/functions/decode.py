@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsleuth.functions.event_time import INTEGER_TEXT, parse_event_time
+from logsleuth.session import spread
 from logsleuth.schema import (
     AUDIT_COLUMNS,
     INT32_FIELDS,
@@ -129,6 +130,8 @@ def decode_messages(
 ) -> DataFrame:
     """Classify and decode topic records; ``reason`` is NULL for decoded rows."""
     value = F.col(value_col)
+    if not messages.isStreaming:
+        messages = spread(messages)
     return decode_json_column(
         messages,
         value.cast("string"),
@@ -149,6 +152,8 @@ def decode_lines(lines: DataFrame, *, line_col: str = "line", wide_moduletype: b
     A leading byte-order mark and surrounding white space are ignored; a line that is
     empty after that is ``blank``.
     """
+    if not lines.isStreaming:
+        lines = spread(lines)
     body = strip_line(F.col(line_col))
     blank = F.when(body.rlike(r"^\s*$"), F.lit(BLANK))
     return decode_json_column(lines, body, wide_moduletype=wide_moduletype, pre_reason=blank)

@@ -27,8 +27,8 @@ MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
 
-def _group(raw: Column, idx: int) -> Column:
-    return F.regexp_extract(raw, ISO_TEXT, idx)
+def _part(raw: Column, pos: int, length: int) -> Column:
+    return F.substring(raw, pos, length).cast("int")
 
 
 def parse_event_time(raw: Column) -> Column:
@@ -37,24 +37,32 @@ def parse_event_time(raw: Column) -> Column:
     in_range = as_long.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS))
     from_millis = F.when(raw.rlike(INTEGER_TEXT) & in_range, F.timestamp_millis(as_long))
 
-    fraction = _group(raw, 7)
+    # Date and time fields sit at fixed positions once the text matches ISO_TEXT; only the
+    # optional fraction and zone need the pattern's groups.
+    tail = F.substring(raw, 20, 64)
+    fraction = F.regexp_extract(tail, r"^(\.[0-9]+)?", 1)
+    zone = F.regexp_extract(tail, r"(Z|[+-][0-9]{2}:[0-9]{2})?$", 1)
     # Seconds with up to six fractional digits; further digits are below microseconds.
     secs = F.concat(
-        _group(raw, 6),
+        F.substring(raw, 18, 2),
         F.lit("."),
         F.rpad(F.substring(F.coalesce(F.nullif(fraction, F.lit("")), F.lit(".0")), 2, 6), 6, "0"),
     ).cast("decimal(8,6)")
-    zone = F.coalesce(F.nullif(_group(raw, 8), F.lit("")), F.lit("UTC"))
-    from_text = F.when(
-        raw.rlike(ISO_TEXT),
-        F.try_make_timestamp(
-            _group(raw, 1).cast("int"),
-            _group(raw, 2).cast("int"),
-            _group(raw, 3).cast("int"),
-            _group(raw, 4).cast("int"),
-            _group(raw, 5).cast("int"),
-            secs,
-            zone,
-        ),
+    # Build the wall-clock time in UTC, then subtract the zone offset (Z or none: 0).
+    offset_us = F.when(
+        zone.rlike("^[+-]"),
+        F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+        * (_part(zone, 2, 2) * 3600 + _part(zone, 5, 2) * 60).cast("long")
+        * F.lit(1_000_000),
+    ).otherwise(F.lit(0).cast("long"))
+    wall = F.try_make_timestamp(
+        _part(raw, 1, 4),
+        _part(raw, 6, 2),
+        _part(raw, 9, 2),
+        _part(raw, 12, 2),
+        _part(raw, 15, 2),
+        secs,
+        F.lit("UTC"),
     )
+    from_text = F.when(raw.rlike(ISO_TEXT), F.timestamp_micros(F.unix_micros(wall) - offset_us))
     return F.coalesce(from_millis, from_text)

@@ -77,3 +77,17 @@ def is_local_path(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def spread(df, min_partitions: int | None = None):
+    """Round-robin ``df`` over the cluster when its scan yields too few partitions.
+
+    Per-row parsing (JSON, timestamps) is CPU-bound and runs before any shuffle; a large
+    input already arrives in many splits and is left alone, while a small number of big
+    unsplittable files would otherwise be parsed by a handful of tasks.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
