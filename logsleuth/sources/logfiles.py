@@ -30,11 +30,10 @@ def read_log_files(spark: SparkSession, path: str, base: str | None = None) -> D
     session's ``ignoreCorruptFiles`` and ``ignoreMissingFiles`` settings are forced off.
     """
     files = (
-        spark.read.option("wholetext", "true")
-        .option("ignoreCorruptFiles", "false")
+        spark.read.option("ignoreCorruptFiles", "false")
         .option("ignoreMissingFiles", "false")
         .option("recursiveFileLookup", "true")
-        .text(path)
+        .text(path, wholetext=True)
         .select(F.input_file_name().alias("_path"), F.col("value"))
     )
     name = F.col("_path")
