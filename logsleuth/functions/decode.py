@@ -159,12 +159,24 @@ def decode_lines(lines: DataFrame, *, line_col: str = "line", wide_moduletype: b
     return decode_json_column(lines, body, wide_moduletype=wide_moduletype, pre_reason=blank)
 
 
+def _split(decoded: DataFrame, keep: Column) -> DataFrame:
+    """Rows of ``decoded`` where ``keep`` holds, without re-running the decoder.
+
+    A plain filter on ``reason`` would be pushed by the optimizer below the decoding
+    projections, inlining the whole decoder into the filter and evaluating it twice (and,
+    below a repartition, in fewer tasks).  Emitting each row as a zero- or one-element
+    array through ``inline`` gives the same rows with the decoder evaluated once.
+    """
+    row = F.struct(*[F.col(c) for c in decoded.columns])
+    return decoded.select(F.inline(F.when(keep, F.array(row))))
+
+
 def valid_rows(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col(REASON).isNull())
+    return _split(decoded, F.col(REASON).isNull())
 
 
 def rejected_rows(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col(REASON).isNotNull())
+    return _split(decoded, F.col(REASON).isNotNull())
 
 
 def fail_on_rejects(decoded: DataFrame, describe: list[str]) -> None:

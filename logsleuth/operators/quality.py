@@ -25,6 +25,7 @@ from logsleuth.functions.decode import (
     NULL_VALUE,
     REASON,
     WIRE,
+    valid_rows,
 )
 from logsleuth.functions.timecols import MICROS_PER_HOUR, floor_to
 from logsleuth.schema import JSON_FIELDS, LITERALS
@@ -138,7 +139,7 @@ def missing_field_report(decoded: DataFrame) -> DataFrame:
     ``decoded`` must come from a decoder run with ``keep_wire``.  One partial aggregate
     computes all 26 counters in a single pass; the small result is then unpivoted.
     """
-    valid = decoded.where(F.col(REASON).isNull())
+    valid = valid_rows(decoded)
     aggs = [F.count(F.lit(1)).alias("records")]
     for name in JSON_FIELDS:
         present = F.array_contains(F.col(KEYS), F.lit(name))
