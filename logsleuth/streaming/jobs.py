@@ -54,15 +54,6 @@ END_OF_INPUT = dt.datetime(2200, 1, 1, 0, 0, 0)
 SourceFactory = Callable[[], DataFrame]
 
 
-def _read_folder_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def _run_available_now(writer) -> None:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -99,7 +90,6 @@ def run_admission(
     wide: bool,
     reject_columns: tuple[str, ...],
     fail_on_rejects: bool = False,
-    max_files_per_trigger: int | None = None,
 ) -> None:
     """Stage 1: decode, quarantine rejects and drop late rows, micro-batch by micro-batch."""
     admit = f"{run_dir}/admit"
@@ -108,28 +98,28 @@ def run_admission(
     )
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        decoded = decode_batch(batch_df).persist()
-        try:
-            rejects = decode.rejected_rows(decoded)
-            if fail_on_rejects:
-                decode.fail_on_rejects(decoded, list(reject_columns))
-            rejects.select(*reject_columns, decode.REASON).write.mode("overwrite").parquet(
-                f"{admit}/rejects/batch={batch_id}"
-            )
-            valid = decode.valid_rows(decoded).select(*AUDIT_COLUMNS, F.col(arrival).alias("_arrival"))
-            progress = _read_folder_or_empty(spark, f"{admit}/progress", progress_schema)
+        prior = None
+        if _exists(spark, f"{admit}/progress"):
+            progress = spark.read.parquet(f"{admit}/progress")
             prior = progress.where(F.col("batch") < batch_id).agg(F.max("max_evt")).first()[0]
-            marked = mark_late(valid, delay, time="createdate1", arrival="_arrival", prior_max_us=prior)
-            marked.where(~F.col("_late")).select(*ADMITTED_COLUMNS).write.mode("overwrite").parquet(
-                f"{admit}/rows/batch={batch_id}"
-            )
-            batch_max = valid.agg(F.max(micros("createdate1"))).first()[0]
-            seen = max(x for x in (prior, batch_max) if x is not None) if (prior is not None or batch_max is not None) else None
-            spark.createDataFrame([(batch_id, seen)], progress_schema).write.mode("overwrite").parquet(
-                f"{admit}/progress/batch_id={batch_id}"
-            )
-        finally:
-            decoded.unpersist()
+        # Decoding is a narrow projection of the micro-batch's files; re-reading them for
+        # each output is cheaper than caching the decoded rows.
+        decoded = decode_batch(batch_df)
+        if fail_on_rejects:
+            decode.fail_on_rejects(decoded, list(reject_columns))
+        decode.rejected_rows(decoded).select(*reject_columns, decode.REASON).write.mode("overwrite").parquet(
+            f"{admit}/rejects/batch={batch_id}"
+        )
+        valid = decode.valid_rows(decoded).select(*AUDIT_COLUMNS, F.col(arrival).alias("_arrival"))
+        marked = mark_late(valid, delay, time="createdate1", arrival="_arrival", prior_max_us=prior)
+        marked.where(~F.col("_late")).select(*ADMITTED_COLUMNS).write.mode("overwrite").parquet(
+            f"{admit}/rows/batch={batch_id}"
+        )
+        # The greatest event time so far, for the next micro-batch's lateness test.
+        seen = valid.agg(F.greatest(F.max(micros("createdate1")), F.lit(prior).cast("long"))).first()[0]
+        spark.createDataFrame([(batch_id, seen)], progress_schema).write.mode("overwrite").parquet(
+            f"{admit}/progress/batch_id={batch_id}"
+        )
 
     stream = source()
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{admit}/checkpoint")
@@ -242,7 +232,6 @@ def run_minute_counts(
     reject_columns: tuple[str, ...],
     delay: str = "10 minutes",
     finish: bool = True,
-    max_files_per_trigger: int | None = None,
 ) -> FolderTable:
     """Registrations per one-minute window, emitted once when the watermark closes it.
 
@@ -255,7 +244,7 @@ def run_minute_counts(
     )
     run_admission(
         spark, source, run_dir, decode_batch=decode_batch, arrival=arrival, delay=delay, wide=False,
-        reject_columns=reject_columns, max_files_per_trigger=max_files_per_trigger,
+        reject_columns=reject_columns,
     )
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
@@ -293,14 +282,13 @@ def run_sequence_matcher(
     delay: str = "1 minute",
     finish: bool = True,
     print_limit: int = 20,
-    max_files_per_trigger: int | None = None,
 ) -> FolderTable:
     """Login → résumé run → other action matches, appended as they are found."""
     within_us = parse_duration_micros(within)
     out = FolderTable(f"{run_dir}/out", MATCH_TABLE_SCHEMA)
     run_admission(
         spark, source, run_dir, decode_batch=decode_batch, arrival=arrival, delay=delay, wide=wide,
-        reject_columns=reject_columns, max_files_per_trigger=max_files_per_trigger,
+        reject_columns=reject_columns,
     )
     matcher = sequence_state.make_matcher(DESKTOP_LOGIN, RESUME_PROCESSING, within_us)
 
