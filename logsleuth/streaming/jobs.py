@@ -155,13 +155,17 @@ def _write_marker(spark: SparkSession, run_dir: str, wide: bool, n: int) -> None
 
 
 def _run_main(spark: SparkSession, run_dir: str, build: Callable[[], object], finish: bool, wide: bool) -> None:
-    _run_available_now(build())
     if finish:
-        # The first marker moves the watermark past every real event; the second gives
-        # the query a micro-batch in which that watermark closes windows and fires timeouts.
-        for n in (1, 2):
-            _write_marker(spark, run_dir, wide, n)
-            _run_available_now(build())
+        # The marker moves the watermark past every real event.  Spark then runs a
+        # micro-batch without data in which that watermark closes the remaining windows
+        # and fires the remaining timeouts; where such micro-batches are switched off, a
+        # second marker provides one.
+        _write_marker(spark, run_dir, wide, 1)
+    _run_available_now(build())
+    no_data_batches = spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled", "true")
+    if finish and no_data_batches.lower() == "false":
+        _write_marker(spark, run_dir, wide, 2)
+        _run_available_now(build())
 
 
 # --------------------------------------------------------------------------- decoders
