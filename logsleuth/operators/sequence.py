@@ -90,7 +90,7 @@ def _hot_keys(base: DataFrame, part: list[str], hot_min_rows: int, max_hot_keys:
     )
 
 
-def find_sequences(
+def sequence_row_stage(
     df: DataFrame,
     *,
     keys: list[str],
@@ -104,17 +104,13 @@ def find_sequences(
     hot_min_rows: int = DEFAULT_HOT_MIN_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     hot_bucket: str | int = DEFAULT_HOT_BUCKET,
-) -> SequenceResult:
-    """All candidates of ``START REPEAT+ END`` per key, flagged ``consumed`` or not.
+) -> tuple[DataFrame, list[str], list[str], dict]:
+    """The row-level stage: the only step that reads and shuffles every input row.
 
-    Returned candidate columns: the key columns, ``start_time``, ``end_time``,
-    ``start_<c>`` and ``end_<c>`` for every payload column ``c``, ``resume_count`` (repeat
-    rows between start and end) and ``consumed`` (true when the no-overlap rule suppresses
-    the candidate; the others are the matches).  The tails frame has, per key, the last
-    non-repeat row (``tail_is_start``, ``tail_time``, ``tail_<c>``), the repeat rows after
-    it (``tail_repeats``) and its global position, for open-run reports.
+    Returns the reduced rows (local candidates, start rows reaching their bucket's end and
+    one summary row per bucket) as a lazy DataFrame, with the internal key, payload names
+    and input types.  :func:`find_sequences` checkpoints it and works on it from there.
     """
-    spark = df.sparkSession
     within_us = parse_duration_micros(within)
     bucket_us = parse_duration_micros(hot_bucket)
     payload = list(dict.fromkeys(payload))
@@ -177,6 +173,41 @@ def find_sequences(
         (start_row & (F.col("_nxt").isNull() | local_ok)).alias("_is_start"),
         (F.col("_rn") == 1).alias("_is_rep"),
     )
+    return kept, part, pls, dtypes
+
+
+def find_sequences(
+    df: DataFrame,
+    *,
+    keys: list[str],
+    time: str,
+    tiebreaks: list[str],
+    start: Column,
+    repeat: Column,
+    end: Column,
+    within: str | int,
+    payload: list[str] = (),
+    hot_min_rows: int = DEFAULT_HOT_MIN_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    hot_bucket: str | int = DEFAULT_HOT_BUCKET,
+) -> SequenceResult:
+    """All candidates of ``START REPEAT+ END`` per key, flagged ``consumed`` or not.
+
+    Returned candidate columns: the key columns, ``start_time``, ``end_time``,
+    ``start_<c>`` and ``end_<c>`` for every payload column ``c``, ``resume_count`` (repeat
+    rows between start and end) and ``consumed`` (true when the no-overlap rule suppresses
+    the candidate; the others are the matches).  The tails frame has, per key, the last
+    non-repeat row (``tail_is_start``, ``tail_time``, ``tail_<c>``), the repeat rows after
+    it (``tail_repeats``) and its global position, for open-run reports.
+    """
+    spark = df.sparkSession
+    within_us = parse_duration_micros(within)
+    payload = list(dict.fromkeys(payload))
+    kept, part, pls, dtypes = sequence_row_stage(
+        df, keys=keys, time=time, tiebreaks=tiebreaks, start=start, repeat=repeat, end=end,
+        within=within, payload=payload, hot_min_rows=hot_min_rows, max_hot_keys=max_hot_keys,
+        hot_bucket=hot_bucket,
+    )
     checkpoint_root(spark)
     kept = kept.checkpoint(eager=True)
 

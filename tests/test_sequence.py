@@ -126,3 +126,22 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = registrations_per_minute(events)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(modulename), EqualTo(modulename,注册), IsNotNull(createdate1)]" in plan
     assert "ReadSchema: struct<createdate1:timestamp,modulename:string>" in plan
+
+
+def test_row_stage_shuffles_input_once(spark, sf001):
+    """Every input row crosses one hash exchange on (user, bucket); hot keys are broadcast."""
+    from logsleuth.operators.sequence import sequence_row_stage
+
+    events = spark.read.parquet(f"{sf001}/audit_events.parquet")
+    action = F.col("modulename")
+    kept, _, _, _ = sequence_row_stage(
+        events, keys=["userid"], time="createdate1", tiebreaks=["logid", "modulename"],
+        start=action == LOGIN, repeat=action == RESUME, end=action.isNotNull() & (action != RESUME),
+        within="60 minutes", payload=["logid", "modulename", "orgid"],
+    )
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    main_path = plan.split("BroadcastExchange")[0]
+    assert main_path.count("Exchange hashpartitioning(_k0") == 1
+    assert "BroadcastExchange" in plan
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    assert "ReadSchema: struct<createdate1:timestamp,logid:bigint,modulename:string,orgid:bigint,userid:bigint>" in plan
