@@ -125,6 +125,10 @@ class FolderTable:
         conformed = conform_by_position(rows, self.schema)
         conformed.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/batch={batch}")
 
+    def read_batch(self, spark: SparkSession, batch: str) -> DataFrame:
+        """The rows one write added."""
+        return spark.read.schema(self.schema).parquet(f"{self.path.rstrip('/')}/batch={batch}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         try:
             return spark.read.parquet(self.path).select(*[f.name for f in self.schema.fields])

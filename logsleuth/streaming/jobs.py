@@ -90,8 +90,14 @@ def run_admission(
     wide: bool,
     reject_columns: tuple[str, ...],
     fail_on_rejects: bool = False,
+    cache_decoded: bool = True,
 ) -> None:
-    """Stage 1: decode, quarantine rejects and drop late rows, micro-batch by micro-batch."""
+    """Stage 1: decode, quarantine rejects and drop late rows, micro-batch by micro-batch.
+
+    ``cache_decoded`` keeps the decoded micro-batch in memory (spilling to disk) while its
+    outputs are written; turn it off when decoding is cheaper than caching, as for rows
+    that are already typed.
+    """
     admit = f"{run_dir}/admit"
     progress_schema = T.StructType(
         [T.StructField("batch", T.LongType()), T.StructField("max_evt", T.LongType())]
@@ -105,18 +111,26 @@ def run_admission(
         # Decoding is a narrow projection of the micro-batch's files; re-reading them for
         # each output is cheaper than caching the decoded rows.
         decoded = decode_batch(batch_df)
-        if fail_on_rejects:
-            decode.fail_on_rejects(decoded, list(reject_columns))
-        decode.rejected_rows(decoded).select(*reject_columns, decode.REASON).write.mode("overwrite").parquet(
-            f"{admit}/rejects/batch={batch_id}"
-        )
-        valid = decode.valid_rows(decoded).select(*AUDIT_COLUMNS, F.col(arrival).alias("_arrival"))
-        marked = mark_late(valid, delay, time="createdate1", arrival="_arrival", prior_max_us=prior)
-        marked.where(~F.col("_late")).select(*ADMITTED_COLUMNS).write.mode("overwrite").parquet(
-            f"{admit}/rows/batch={batch_id}"
-        )
-        # The greatest event time so far, for the next micro-batch's lateness test.
-        seen = valid.agg(F.greatest(F.max(micros("createdate1")), F.lit(prior).cast("long"))).first()[0]
+        if cache_decoded:
+            decoded = decoded.persist()
+        try:
+            if fail_on_rejects:
+                decode.fail_on_rejects(decoded, list(reject_columns))
+            decode.rejected_rows(decoded).select(*reject_columns, decode.REASON).write.mode("overwrite").parquet(
+                f"{admit}/rejects/batch={batch_id}"
+            )
+            valid = decode.valid_rows(decoded).select(*AUDIT_COLUMNS, F.col(arrival).alias("_arrival"))
+            marked = mark_late(valid, delay, time="createdate1", arrival="_arrival", prior_max_us=prior)
+            rows_path = f"{admit}/rows/batch={batch_id}"
+            marked.where(~F.col("_late")).select(*ADMITTED_COLUMNS).write.mode("overwrite").parquet(rows_path)
+        finally:
+            if cache_decoded:
+                decoded.unpersist()
+        # The greatest event time so far, for the next micro-batch's lateness test.  The row
+        # holding a micro-batch's greatest event time is never late, so the admitted rows
+        # have it.
+        batch_max = spark.read.parquet(rows_path).agg(F.max(micros("createdate1"))).first()[0]
+        seen = max((x for x in (prior, batch_max) if x is not None), default=None)
         spark.createDataFrame([(batch_id, seen)], progress_schema).write.mode("overwrite").parquet(
             f"{admit}/progress/batch_id={batch_id}"
         )
@@ -248,7 +262,7 @@ def run_minute_counts(
     )
     run_admission(
         spark, source, run_dir, decode_batch=decode_batch, arrival=arrival, delay=delay, wide=False,
-        reject_columns=reject_columns,
+        reject_columns=reject_columns, cache_decoded=decode_batch is not typed_events_decoder,
     )
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
@@ -292,17 +306,15 @@ def run_sequence_matcher(
     out = FolderTable(f"{run_dir}/out", MATCH_TABLE_SCHEMA)
     run_admission(
         spark, source, run_dir, decode_batch=decode_batch, arrival=arrival, delay=delay, wide=wide,
-        reject_columns=reject_columns,
+        reject_columns=reject_columns, cache_decoded=decode_batch is not typed_events_decoder,
     )
     matcher = sequence_state.make_matcher(DESKTOP_LOGIN, RESUME_PROCESSING, within_us)
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.persist()
-        try:
-            print_rows(batch_df.select("userid", "modulename"), print_limit, "match")
-            out.append(batch_df, batch=str(batch_id))
-        finally:
-            batch_df.unpersist()
+        # Write first, then print from what was written: the stateful output is computed
+        # once, and the console shows exactly the appended rows.
+        out.append(batch_df, batch=str(batch_id))
+        print_rows(out.read_batch(spark, str(batch_id)).select("userid", "modulename"), print_limit, "match")
 
     def build():
         events = admitted_stream(spark, run_dir, wide).withWatermark("createdate1", delay)
