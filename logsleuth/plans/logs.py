@@ -44,7 +44,7 @@ def log_line_rejects(spark: SparkSession, folder: str, rejects_path: str | None
     """Lines that do not decode, with their first reason, written to their own folder."""
     rejects = decode.rejected_rows(decoded_lines(spark, folder)).select(*LINE_KEY, "line", decode.REASON)
     path = rejects_path or new_run_dir(spark, "log-line-rejects")
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -76,7 +76,7 @@ def audit_decode_rejects(spark: SparkSession, folder: str, rejects_path: str | N
     """Records that fail decoding with their first reason, written to their own folder."""
     rejects = message_rejects(decoded_messages(spark, folder))
     path = rejects_path or new_run_dir(spark, "audit-decode-rejects")
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

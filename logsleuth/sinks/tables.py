@@ -8,7 +8,7 @@ as int to bigint).  Only then are rows written, under the sink's names.
 Two table kinds are provided:
 
 * :class:`FolderTable` - a Parquet table in a (shared) folder; each micro-batch or job run
-  writes its own sub-folder, replaced on retry, so a retried write is not duplicated;
+  writes its own sub-folder once, so a replayed micro-batch is not duplicated;
 * :class:`JdbcTable` - a relational table reached through Spark's JDBC writer with a plain
   append (at least once: a retried batch can insert its rows again).  Connection details
   come from the caller.
@@ -114,16 +114,35 @@ def split_by_fit(result: DataFrame, sink: T.StructType) -> tuple[DataFrame, Data
     return fitting, result.where(~ok)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def write_batch_once(rows: DataFrame, path: str) -> None:
+    """Write one micro-batch's rows to ``path`` exactly once.
+
+    A completed write (marked by ``_SUCCESS``) is left alone, so a replayed micro-batch adds
+    nothing; a folder without the marker can only be an unfinished attempt of this same
+    batch by this job, and is replaced.
+    """
+    if path_exists(rows.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
+        return
+    rows.write.mode("overwrite").parquet(path)
+
+
 @dataclass
 class FolderTable:
-    """A Parquet table in a folder; each write replaces its own sub-folder."""
+    """A Parquet table in a folder; each batch is written once, to its own sub-folder."""
 
     path: str
     schema: T.StructType
 
     def append(self, rows: DataFrame, batch: str) -> None:
         conformed = conform_by_position(rows, self.schema)
-        conformed.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/batch={batch}")
+        write_batch_once(conformed, f"{self.path.rstrip('/')}/batch={batch}")
 
     def read_batch(self, spark: SparkSession, batch: str) -> DataFrame:
         """The rows one write added."""

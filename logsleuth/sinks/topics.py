@@ -41,5 +41,5 @@ def write_to_kafka(records: DataFrame, bootstrap_servers: str, options: dict[str
 
 
 def write_to_folder(records: DataFrame, path: str) -> None:
-    """Write records as Parquet into ``path`` (replacing what a previous try left there)."""
-    records.write.mode("overwrite").parquet(path)
+    """Write records as Parquet into ``path``, which must not exist yet."""
+    records.write.mode("errorifexists").parquet(path)

@@ -43,7 +43,7 @@ from logsleuth.functions.timecols import micros, parse_duration_micros
 from logsleuth.operators.lateness import mark_late
 from logsleuth.operators.registrations import as_retract_rows, is_registration, select_registrations
 from logsleuth.schema import AUDIT_COLUMNS, DESKTOP_LOGIN, RESUME_PROCESSING, audit_schema
-from logsleuth.sinks.tables import FolderTable
+from logsleuth.sinks.tables import FolderTable, path_exists, write_batch_once
 from logsleuth.sources.topics import scan_topic
 from logsleuth.streaming import sequence_state
 
@@ -105,7 +105,7 @@ def run_admission(
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         prior = None
-        if _exists(spark, f"{admit}/progress"):
+        if path_exists(spark, f"{admit}/progress"):
             progress = spark.read.parquet(f"{admit}/progress")
             prior = progress.where(F.col("batch") < batch_id).agg(F.max("max_evt")).first()[0]
         # Decoding is a narrow projection of the micro-batch's files; re-reading them for
@@ -116,13 +116,14 @@ def run_admission(
         try:
             if fail_on_rejects:
                 decode.fail_on_rejects(decoded, list(reject_columns))
-            decode.rejected_rows(decoded).select(*reject_columns, decode.REASON).write.mode("overwrite").parquet(
-                f"{admit}/rejects/batch={batch_id}"
+            write_batch_once(
+                decode.rejected_rows(decoded).select(*reject_columns, decode.REASON),
+                f"{admit}/rejects/batch={batch_id}",
             )
             valid = decode.valid_rows(decoded).select(*AUDIT_COLUMNS, F.col(arrival).alias("_arrival"))
             marked = mark_late(valid, delay, time="createdate1", arrival="_arrival", prior_max_us=prior)
             rows_path = f"{admit}/rows/batch={batch_id}"
-            marked.where(~F.col("_late")).select(*ADMITTED_COLUMNS).write.mode("overwrite").parquet(rows_path)
+            write_batch_once(marked.where(~F.col("_late")).select(*ADMITTED_COLUMNS), rows_path)
         finally:
             if cache_decoded:
                 decoded.unpersist()
@@ -131,8 +132,8 @@ def run_admission(
         # have it.
         batch_max = spark.read.parquet(rows_path).agg(F.max(micros("createdate1"))).first()[0]
         seen = max((x for x in (prior, batch_max) if x is not None), default=None)
-        spark.createDataFrame([(batch_id, seen)], progress_schema).write.mode("overwrite").parquet(
-            f"{admit}/progress/batch_id={batch_id}"
+        write_batch_once(
+            spark.createDataFrame([(batch_id, seen)], progress_schema), f"{admit}/progress/batch_id={batch_id}"
         )
 
     stream = source()
@@ -145,27 +146,18 @@ def admitted_stream(spark: SparkSession, run_dir: str, wide: bool) -> DataFrame:
     schema = _admitted_schema(wide)
     rows = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{run_dir}/admit/rows")
     control_path = f"{run_dir}/control"
-    if not _exists(spark, control_path):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(control_path)
+    if not path_exists(spark, control_path):
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(control_path)
     control = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(control_path)
     return rows.withColumn("_ctl", F.lit(False)).unionByName(control.withColumn("_ctl", F.lit(True)))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _write_marker(spark: SparkSession, run_dir: str, wide: bool, n: int) -> None:
     schema = _admitted_schema(wide)
     values = [None] * len(schema.fields)
     values[0] = END_OF_INPUT
     values[-1] = END_OF_INPUT
-    spark.createDataFrame([tuple(values)], schema).write.mode("overwrite").parquet(
-        f"{run_dir}/control/marker={n}"
-    )
+    write_batch_once(spark.createDataFrame([tuple(values)], schema), f"{run_dir}/control/marker={n}")
 
 
 def _run_main(spark: SparkSession, run_dir: str, build: Callable[[], object], finish: bool, wide: bool) -> None:
@@ -226,9 +218,10 @@ def run_registration_feed(
         try:
             if fail_on_rejects:
                 decode.fail_on_rejects(batch_df, ["topic", "kafka_partition", "kafka_offset"])
-            decode.rejected_rows(batch_df).select(
+            rejects = decode.rejected_rows(batch_df).select(
                 "topic", "kafka_partition", "kafka_offset", "value", decode.REASON
-            ).write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
+            )
+            write_batch_once(rejects, f"{rejects_path}/batch={batch_id}")
             feed = select_registrations(decode.valid_rows(batch_df))
             print_rows(as_retract_rows(feed), print_limit, "ihr_register +")
             sink.append(feed, batch=str(batch_id))

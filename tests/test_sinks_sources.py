@@ -31,7 +31,7 @@ def test_values_that_do_not_fit_are_rejected_not_truncated(spark, sf001):
         assert not (-(2**31) <= r.moduletype < 2**31)
 
 
-def test_folder_table_replaces_a_retried_batch(spark, tmp_path):
+def test_folder_table_writes_a_replayed_batch_once(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1)], "symbol string, lastPrice bigint")
     table = FolderTable(str(tmp_path / "t"), BOOK_SINK_SCHEMA)
     table.append(rows, batch="7")
