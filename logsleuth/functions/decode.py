@@ -184,3 +184,35 @@ def fail_on_rejects(decoded: DataFrame, describe: list[str]) -> None:
     bad = rejected_rows(decoded).select(*describe, REASON).limit(1).collect()
     if bad:
         raise DecodeError(f"invalid audit record: {bad[0].asDict()}")
+
+
+FAIL = "fail"
+REJECTS = "rejects"
+DROP = "drop"
+
+
+def keep_valid(
+    decoded: DataFrame,
+    describe: list[str],
+    *,
+    on_invalid: str = FAIL,
+    rejects_path: str | None = None,
+    reject_columns: list[str] | None = None,
+) -> DataFrame:
+    """The valid rows of ``decoded``, after dealing with the invalid ones.
+
+    ``on_invalid``: ``fail`` raises :class:`DecodeError` naming the first invalid record
+    (``describe`` columns); ``rejects`` writes the invalid records (``reject_columns`` and
+    the reason) to ``rejects_path``, which must not exist yet; ``drop`` ignores them.
+    """
+    if on_invalid == FAIL:
+        fail_on_rejects(decoded, describe)
+    elif on_invalid == REJECTS:
+        if not rejects_path:
+            raise ValueError("rejects_path is required when invalid records go to a rejects output")
+        rejected_rows(decoded).select(*(reject_columns or describe), REASON).write.mode("errorifexists").parquet(
+            rejects_path
+        )
+    elif on_invalid != DROP:
+        raise ValueError(f"on_invalid must be {FAIL!r}, {REJECTS!r} or {DROP!r}, got {on_invalid!r}")
+    return valid_rows(decoded)

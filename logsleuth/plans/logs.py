@@ -35,9 +35,24 @@ def decoded_lines(spark: SparkSession, folder: str) -> DataFrame:
     return decode.decode_lines(log_file_scan(spark, folder))
 
 
-def log_line_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """The 13 typed audit columns of every valid log line."""
-    return decode.valid_rows(decoded_lines(spark, folder)).select(*LINE_KEY, *AUDIT_COLUMNS)
+def log_line_decode(
+    spark: SparkSession, folder: str, on_invalid: str = decode.REJECTS, rejects_path: str | None = None
+) -> DataFrame:
+    """The 13 typed audit columns of every valid log line.
+
+    Invalid lines are written with file name, line number and reason to a rejects folder
+    (``on_invalid="fail"`` fails the job instead, ``"drop"`` skips them).
+    """
+    if on_invalid == decode.REJECTS and not rejects_path:
+        rejects_path = new_run_dir(spark, "log-line-rejects")
+    valid = decode.keep_valid(
+        decoded_lines(spark, folder),
+        list(LINE_KEY),
+        on_invalid=on_invalid,
+        rejects_path=rejects_path,
+        reject_columns=[*LINE_KEY, "line"],
+    )
+    return valid.select(*LINE_KEY, *AUDIT_COLUMNS)
 
 
 def log_line_rejects(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:

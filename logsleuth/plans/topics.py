@@ -54,18 +54,34 @@ def decoded_messages(spark: SparkSession, folder: str, wide: bool = False, keep_
     return decode.decode_messages(audit_messages(spark, folder), wide_moduletype=wide, keep_wire=keep_wire)
 
 
-def _decoded_columns(decoded: DataFrame) -> DataFrame:
-    return decode.valid_rows(decoded).select(*KEY_COLUMNS, *AUDIT_COLUMNS)
+def _decoded_columns(spark: SparkSession, decoded: DataFrame, on_invalid: str, rejects_path: str | None) -> DataFrame:
+    if on_invalid == decode.REJECTS and not rejects_path:
+        rejects_path = new_run_dir(spark, "audit-decode-rejects")
+    valid = decode.keep_valid(
+        decoded,
+        list(KEY_COLUMNS),
+        on_invalid=on_invalid,
+        rejects_path=rejects_path,
+        reject_columns=[*KEY_COLUMNS, "value"],
+    )
+    return valid.select(*KEY_COLUMNS, *AUDIT_COLUMNS)
 
 
-def audit_message_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """The 13 typed audit columns of every valid record (32-bit moduletype)."""
-    return _decoded_columns(decoded_messages(spark, folder))
+def audit_message_decode(
+    spark: SparkSession, folder: str, on_invalid: str = decode.REJECTS, rejects_path: str | None = None
+) -> DataFrame:
+    """The 13 typed audit columns of every valid record (32-bit moduletype).
 
+    Invalid records go to a rejects folder here; ``on_invalid="fail"`` fails the job.
+    """
+    return _decoded_columns(spark, decoded_messages(spark, folder), on_invalid, rejects_path)
 
-def audit_message_decode_wide(spark: SparkSession, folder: str) -> DataFrame:
+
+def audit_message_decode_wide(
+    spark: SparkSession, folder: str, on_invalid: str = decode.REJECTS, rejects_path: str | None = None
+) -> DataFrame:
     """The 13 typed audit columns of every valid record (64-bit moduletype)."""
-    return _decoded_columns(decoded_messages(spark, folder, wide=True))
+    return _decoded_columns(spark, decoded_messages(spark, folder, wide=True), on_invalid, rejects_path)
 
 
 def message_rejects(decoded: DataFrame) -> DataFrame:
@@ -117,7 +133,7 @@ FROM audit_messages GROUP BY 1, 2
 
 def partition_disorder_report(spark: SparkSession, folder: str, block: int = 1_000_000) -> DataFrame:
     """How far event time runs backwards in offset order, per topic partition."""
-    return lateness.partition_disorder(audit_message_decode(spark, folder), block=block)
+    return lateness.partition_disorder(audit_message_decode(spark, folder, on_invalid=decode.DROP), block=block)
 
 
 def book_sink_insert(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,3 +126,17 @@ def test_event_time_forms(spark, sf001):
         from reference_impl import parse_time
 
         assert _naive(r.createdate1) == parse_time(r.createdate_raw)
+
+
+def test_invalid_records_fail_by_default_or_go_to_rejects(spark, tmp_path):
+    rows = [("t", 0, 0, b'{"createdate":1704067200000}'), ("t", 0, 1, b"[1]")]
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset bigint, value binary")
+    decoded = decode.decode_messages(df)
+    with pytest.raises(decode.DecodeError, match="kafka_offset': 1"):
+        decode.keep_valid(decoded, ["topic", "kafka_partition", "kafka_offset"])
+    path = str(tmp_path / "rejects")
+    valid = decode.keep_valid(
+        decoded, ["topic", "kafka_partition", "kafka_offset"], on_invalid="rejects", rejects_path=path
+    )
+    assert [r.kafka_offset for r in valid.collect()] == [0]
+    assert [(r.kafka_offset, r.reason) for r in spark.read.parquet(path).collect()] == [(1, "not_object")]

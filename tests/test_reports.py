@@ -131,6 +131,7 @@ def test_literal_near_misses(spark):
 
 
 def test_missing_field_report_counts(spark):
+    # Made-up topic records with absent and null members.
     rows = [
         ("a", 0, 0, b'{"createdate":1704067200000,"ip":null}'),
         ("a", 0, 1, b'{"createdate":1704067200000,"ip":"x","userid":null}'),

@@ -41,6 +41,7 @@ def test_folder_table_writes_a_replayed_batch_once(spark, tmp_path):
 
 
 def test_read_log_files_keeps_lines(spark, tmp_path):
+    # Made-up log lines: a byte-order mark, CRLF endings, a blank and a prefixed line.
     folder = tmp_path / "collector"
     folder.mkdir()
     (folder / "2024030100").write_bytes('﻿{"a":1}\r\n\r\n  \t\r\nINFO {"b":2}\r\n'.encode())
