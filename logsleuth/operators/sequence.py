@@ -338,6 +338,31 @@ def find_sequences(
     return SequenceResult(candidates=candidates, tails=tails)
 
 
+def match_sequence(
+    df: DataFrame,
+    *,
+    keys: list[str],
+    time: str,
+    tiebreaks: list[str],
+    start: Column,
+    repeat: Column,
+    end: Column,
+    within: str | int,
+    measures: list[str],
+    **options,
+) -> DataFrame:
+    """One row per match of ``START REPEAT+ END``: the key columns, then the measures.
+
+    Measures are columns read from the start row and keep their names.  ``options`` are
+    passed to :func:`find_sequences` (hot-key splitting settings).
+    """
+    result = find_sequences(
+        df, keys=keys, time=time, tiebreaks=tiebreaks, start=start, repeat=repeat, end=end,
+        within=within, payload=list(measures), **options,
+    )
+    return matches_of(result).select(*keys, *[F.col(f"start_{m}").alias(m) for m in measures])
+
+
 def internal_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("_")]
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from logsleuth.functions.timecols import MICROS_PER_HOUR, floor_to
 from logsleuth.operators import lateness, quality, registrations, windows
 from logsleuth.schema import REGISTER_SINK_SCHEMA
-from logsleuth.sinks.tables import conform_by_position, split_by_fit
+from logsleuth.session import new_run_dir
+from logsleuth.sinks.tables import FolderTable, split_by_fit
 from logsleuth.sources.tables import audit_events
 
 # Shared DuckDB fragment: the feed columns in their sink order.
@@ -240,14 +241,17 @@ def late_registrations(spark: SparkSession, folder: str, delay: str = REGISTRATI
 LATE_REGISTRATIONS_SQL = _late_rows_sql(600_000_000, True)
 
 
-def positional_insert_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Registration rows conformed to the ``ihr_register`` declaration by position.
+def positional_insert_check(spark: SparkSession, folder: str, table: FolderTable | None = None) -> DataFrame:
+    """Registration rows inserted by position into the ``ihr_register`` declaration.
 
     Rows whose moduletype does not fit the sink's 32-bit column are rejected before the
-    insert; the remaining rows pass the arity and type check and take the sink's names.
+    insert; the remaining rows pass the arity and type check, are written under the sink's
+    names, and the stored rows are returned.  ``table`` defaults to a fresh folder table.
     """
     fitting, _rejected = split_by_fit(registration_select(spark, folder), REGISTER_SINK_SCHEMA)
-    return conform_by_position(fitting, REGISTER_SINK_SCHEMA)
+    sink = table or FolderTable(new_run_dir(spark, "ihr_register"), REGISTER_SINK_SCHEMA)
+    sink.append(fitting, batch="insert")
+    return sink.read(spark)
 
 
 POSITIONAL_INSERT_CHECK_SQL = """

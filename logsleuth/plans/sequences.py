@@ -1,8 +1,9 @@
 """Login → résumé run → other action sequences over history, and reports built on them.
 
-Each function takes (spark, folder) and reads ``audit_events``.  ``SEQUENCE_MATCHES_SQL``
+Each function takes (spark, folder) and reads ``audit_events``.  ``SEQUENCE_CANDIDATES_SQL``
 states the matching rule in DuckDB SQL (a recursive walk over the candidates, independent
-of the window-based plan) and is the reference the tests compare against.
+of the window-based plan); the ``*_SQL`` constants built on it are what the tests compare
+the reports with.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from logsleuth.functions.timecols import MICROS_PER_HOUR, floor_to, utc_day
 from logsleuth.operators import login_resume
 from logsleuth.operators.quality import top_k_groups
-from logsleuth.operators.sequence import find_sequences
+from logsleuth.operators.sequence import match_sequence
 from logsleuth.schema import DESKTOP_LOGIN, RESUME_PROCESSING
 from logsleuth.sources.tables import audit_events
 
@@ -54,7 +55,7 @@ def sequence_match_generic(spark: SparkSession, folder: str) -> DataFrame:
     """The generic ``START REPEAT+ END`` matcher, stated for the audit sequence."""
     events = audit_events(spark, folder)
     action = F.col("modulename")
-    result = find_sequences(
+    return match_sequence(
         events,
         keys=["userid"],
         time="createdate1",
@@ -63,10 +64,7 @@ def sequence_match_generic(spark: SparkSession, folder: str) -> DataFrame:
         repeat=action == F.lit(RESUME_PROCESSING),
         end=action != F.lit(RESUME_PROCESSING),
         within=WITHIN,
-        payload=["modulename"],
-    )
-    return result.candidates.where(~F.col("consumed")).select(
-        "userid", F.col("start_modulename").alias("modulename")
+        measures=["modulename"],
     )
 
 
