@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsleuth.functions.event_time import INTEGER_TEXT, parse_event_time
-from logsleuth.session import spread
+from logsleuth.session import checkpoint_root, spread
 from logsleuth.schema import (
     AUDIT_COLUMNS,
     INT32_FIELDS,
@@ -210,6 +210,9 @@ def keep_valid(
     elif on_invalid == REJECTS:
         if not rejects_path:
             raise ValueError("rejects_path is required when invalid records go to a rejects output")
+        # Decode once: both outputs are read from the checkpointed result.
+        checkpoint_root(decoded.sparkSession)
+        decoded = decoded.checkpoint(eager=True)
         rejected_rows(decoded).select(*(reject_columns or describe), REASON).write.mode("errorifexists").parquet(
             rejects_path
         )
