@@ -14,7 +14,7 @@ from logsleuth.functions.event_time import parse_event_time
 from logsleuth.operators import lateness, quality
 from logsleuth.operators.login_resume import login_resume_sequences, match_ids
 from logsleuth.schema import AUDIT_COLUMNS, BOOK_SINK_SCHEMA, REGISTRATION_TOPIC, SEQUENCE_TOPIC
-from logsleuth.session import new_run_dir
+from logsleuth.session import checkpoint_root, new_run_dir
 from logsleuth.sinks.tables import FolderTable, SinkSchemaError, check_positional
 from logsleuth.sources.tables import audit_messages
 from logsleuth.sources.topics import scan_topic, scan_topic_after
@@ -133,7 +133,12 @@ FROM audit_messages GROUP BY 1, 2
 
 def partition_disorder_report(spark: SparkSession, folder: str, block: int = 1_000_000) -> DataFrame:
     """How far event time runs backwards in offset order, per topic partition."""
-    return lateness.partition_disorder(audit_message_decode(spark, folder, on_invalid=decode.DROP), block=block)
+    decoded = audit_message_decode(spark, folder, on_invalid=decode.DROP).select(
+        "topic", "kafka_partition", "kafka_offset", "createdate1"
+    )
+    # The disorder measure reads its input twice (block maxima, then rows); decode once.
+    checkpoint_root(spark)
+    return lateness.partition_disorder(decoded.checkpoint(eager=True), block=block)
 
 
 def book_sink_insert(spark: SparkSession, folder: str) -> DataFrame:
