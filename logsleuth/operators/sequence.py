@@ -363,10 +363,6 @@ def match_sequence(
     return matches_of(result).select(*keys, *[F.col(f"start_{m}").alias(m) for m in measures])
 
 
-def internal_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c.startswith("_")]
-
-
 def matches_of(result: SequenceResult) -> DataFrame:
     """Emitted matches: candidates not suppressed by the no-overlap rule."""
     return result.candidates.where(~F.col("consumed"))

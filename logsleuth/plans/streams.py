@@ -9,7 +9,6 @@ table.  To resume a stopped job, call the ``run_*`` functions of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logsleuth.operators.registrations import FEED_COLUMNS
 from logsleuth.schema import REGISTER_SINK_SCHEMA, REGISTRATION_TOPIC, SEQUENCE_TOPIC
@@ -72,17 +71,10 @@ def login_resume_match_stream(spark: SparkSession, folder: str, run_dir: str | N
     run_dir = run_dir or new_run_dir(spark, "login-resume-stream")
     out = jobs.run_sequence_matcher(
         spark,
-        lambda: stream_table(spark, folder, AUDIT_EVENTS).drop("_unused"),
+        lambda: stream_table(spark, folder, AUDIT_EVENTS),
         run_dir,
         decode_batch=jobs.typed_events_decoder,
         arrival="ingest_ts",
         reject_columns=("logid",),
     )
     return out.read(spark).select("userid", "modulename", "start_logid", "end_logid")
-
-
-def matches_without_lateness(events: DataFrame) -> DataFrame:
-    """Helper for comparisons: the batch matcher's ids over the same rows."""
-    from logsleuth.operators.login_resume import login_resume_sequences, match_ids
-
-    return match_ids(login_resume_sequences(events.where(F.col("createdate1").isNotNull())))

@@ -58,26 +58,6 @@ def check_positional(result: T.StructType, sink: T.StructType) -> None:
             )
 
 
-def positional_fit_report(result: T.StructType, sink: T.StructType) -> list[tuple]:
-    """Per position: result column and type, sink column and type, and whether it fits."""
-    rows = []
-    for pos in range(max(len(result.fields), len(sink.fields))):
-        have = result.fields[pos] if pos < len(result.fields) else None
-        want = sink.fields[pos] if pos < len(sink.fields) else None
-        fits = have is not None and want is not None and storable(have.dataType, want.dataType)
-        rows.append(
-            (
-                pos + 1,
-                have.name if have else None,
-                have.dataType.simpleString() if have else None,
-                want.name if want else None,
-                want.dataType.simpleString() if want else None,
-                fits,
-            )
-        )
-    return rows
-
-
 def conform_by_position(result: DataFrame, sink: T.StructType) -> DataFrame:
     """Check ``result`` against ``sink`` and rename (and widen) its columns to the sink's."""
     check_positional(result.schema, sink)

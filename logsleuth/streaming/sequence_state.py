@@ -47,10 +47,6 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-# Columns the stateful function receives, in order.
-INPUT_COLUMNS = ("userid", "_ctl", "_t", "logid", "modulename")
-
-
 def make_matcher(start_action: str, repeat_action: str, within_us: int):
     """Build the per-user state function for ``applyInPandasWithState``."""
 
