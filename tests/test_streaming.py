@@ -144,3 +144,32 @@ def test_registration_feed_keeps_every_registration(spark, sf0001, tmp_path):
     valid = decode.valid_rows(decode.decode_messages(scan_topic(messages, "CepIhrTopic")))
     assert got.count() == valid.where(F.col("modulename") == "注册").count()
     assert FolderTable(str(tmp_path / "feed" / "ihr_register"), REGISTER_SINK_SCHEMA).read(spark).columns[0] == "createdate"
+
+
+def _drain(df, path, checkpoint):
+    query = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    query = query.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def test_topic_scan_as_stream_equals_batch(spark, sf0001, tmp_path):
+    from logsleuth.sources.tables import stream_table
+    from logsleuth.sources.topics import scan_topic
+
+    _drain(scan_topic(stream_table(spark, sf0001, "audit_messages"), "order_sql"),
+           str(tmp_path / "out"), str(tmp_path / "ck"))
+    streamed = collections.Counter(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    batch = scan_topic(spark.read.parquet(f"{sf0001}/audit_messages.parquet"), "order_sql")
+    assert streamed == collections.Counter(tuple(r) for r in batch.collect())
+
+
+def test_view_over_a_stream_gives_the_table_rows(spark, sf0001, tmp_path):
+    from logsleuth.operators.registrations import audit_view
+    from logsleuth.sources.tables import stream_table
+
+    audit_view(stream_table(spark, sf0001, "audit_events"), "TickerStream")
+    _drain(spark.sql("SELECT * FROM TickerStream WHERE modulename = '注册'"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    streamed = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    batch = audit_view(spark.read.parquet(f"{sf0001}/audit_events.parquet"), "TickerBatch")
+    expected = sorted(tuple(r) for r in batch.where(F.col("modulename") == "注册").collect())
+    assert streamed == expected
