@@ -68,3 +68,12 @@ def test_line_records(spark):
     assert [(r.topic, r.key, bytes(r.value)) for r in keyless] == [("order_sql", None, b"x"), ("order_sql", None, b"")]
     keyed = line_records(lines, "t", key="k").collect()
     assert all(bytes(r.key) == b"k" for r in keyed)
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from logsleuth.__main__ import available_jobs, main
+
+    assert {"login_resume_match_batch", "registration_feed_job", "log_line_decode"} <= set(available_jobs())
+    out = str(tmp_path / "regs")
+    main(["registrations_per_minute", sf0001, out])
+    assert spark.read.parquet(out).columns == ["tumble_start", "amt"]
