@@ -8,8 +8,8 @@ unpartitioned window would compute in one task.  Here it is computed in two leve
 1. rows are grouped into arrival buckets (``bucket``, default one minute) and each bucket's
    greatest event time is taken with a partial aggregate;
 2. a prefix maximum over the bucket table gives, for every bucket, the greatest event time
-   of all earlier buckets; that table has one row per bucket, so its size depends on the
-   time span covered, not on the number of rows;
+   of all earlier buckets; it is itself taken in two levels (within runs of buckets, then
+   across runs), so no step orders more than a small table in one place;
 3. within a bucket, a window ordered by arrival time with a frame ending strictly before
    the current arrival instant adds the rows of the same bucket that came earlier.
 
@@ -42,15 +42,26 @@ def _prefix_max_before(
     order_col: str,
     value_col: str,
     out_col: str,
+    fanout: int = 1024,
 ) -> DataFrame:
     """Greatest ``value_col`` among rows of the same group with a smaller ``order_col``.
 
     ``bucket_col`` must be a monotone function of ``order_col``.  ``order_col`` is a long;
-    rows with equal ``order_col`` do not see each other.
+    rows with equal ``order_col`` do not see each other.  Bucket maxima are combined in two
+    levels (within runs of ``fanout`` buckets, then across runs), so the only table ordered
+    as a whole has one row per ``fanout`` buckets.
     """
-    buckets = rows.groupBy(*group, bucket_col).agg(F.max(value_col).alias("_bmax"))
-    wb = Window.partitionBy(*group).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_before", F.max("_bmax").over(wb)).drop("_bmax")
+    buckets = rows.groupBy(*group, bucket_col).agg(F.max(value_col).alias("_bmax")).withColumn(
+        "_run", F.floor(F.col(bucket_col) / F.lit(fanout)).cast("long")
+    )
+    within_run = Window.partitionBy(*group, "_run").orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_in_run", F.max("_bmax").over(within_run))
+    runs = buckets.groupBy(*group, "_run").agg(F.max("_bmax").alias("_rmax"))
+    across = Window.partitionBy(*group).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_runs_before", F.max("_rmax").over(across)).drop("_rmax")
+    buckets = buckets.join(runs, on=group + ["_run"], how="inner").select(
+        *group, bucket_col, F.greatest(F.col("_in_run"), F.col("_runs_before")).alias("_before")
+    )
     joined = rows.join(buckets, on=group + [bucket_col], how="inner")
     wr = (
         Window.partitionBy(*group, bucket_col)

@@ -46,3 +46,18 @@ def test_partition_disorder_blocks_do_not_change_result(spark, sf001):
             best = t if best is None else max(best, t)
         expected.append((topic, part, len(items), sum(b > 60e6 for b in backs), sum(b > 600e6 for b in backs), max(backs) // 1000))
     assert whole == sorted(expected)
+
+
+def test_prefix_levels_do_not_change_late_rows(spark, sf0001):
+    events = spark.read.parquet(f"{sf0001}/audit_events.parquet")
+    rows = [r.asDict() for r in events.select("logid", "createdate1", "ingest_ts").collect()]
+    expected = collections.Counter(brute_late(rows, 60_000_000))
+    staged = events.select(
+        "logid", "createdate1", "ingest_ts",
+        F.unix_micros("ingest_ts").alias("_arr"), F.unix_micros("createdate1").alias("_evt"),
+        F.floor(F.unix_micros("ingest_ts") / F.lit(1_000_000)).cast("long").alias("_ab"),
+    ).where(F.col("createdate1").isNotNull())
+    for fanout in (1, 7, 1024):
+        marked = lateness._prefix_max_before(staged, [], "_ab", "_arr", "_evt", "_m", fanout=fanout)
+        got = [r.logid for r in marked.where(F.col("_evt") <= F.col("_m") - 60_000_000).collect()]
+        assert collections.Counter(got) == expected
