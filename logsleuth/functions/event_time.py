@@ -64,5 +64,7 @@ def parse_event_time(raw: Column) -> Column:
         secs,
         F.lit("UTC"),
     )
-    from_text = F.when(raw.rlike(ISO_TEXT), F.timestamp_micros(F.unix_micros(wall) - offset_us))
+    # make_timestamp would roll second 60 over into the next minute; it is not a valid time.
+    valid_text = raw.rlike(ISO_TEXT) & (_part(raw, 18, 2) < 60)
+    from_text = F.when(valid_text, F.timestamp_micros(F.unix_micros(wall) - offset_us))
     return F.coalesce(from_millis, from_text)

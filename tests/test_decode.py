@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from logsleuth.functions import decode
 from logsleuth.plans import logs, topics
@@ -140,3 +141,41 @@ def test_invalid_records_fail_by_default_or_go_to_rejects(spark, tmp_path):
     )
     assert [r.kafka_offset for r in valid.collect()] == [0]
     assert [(r.kafka_offset, r.reason) for r in spark.read.parquet(path).collect()] == [(1, "not_object")]
+
+
+def random_time_texts(seed, n=2000):
+    """Made-up createdate values: every accepted form, edge dates, and malformed text."""
+    import random
+
+    rng = random.Random(seed)
+    out = []
+    for _ in range(n):
+        y, mo, d = rng.choice([1970, 1999, 2024, 2100, 9999, 1]), rng.randint(0, 13), rng.randint(0, 32)
+        h, mi, s = rng.randint(0, 24), rng.randint(0, 60), rng.randint(0, 60)
+        text = f"{y:04d}-{mo:02d}-{d:02d}{rng.choice('T ')}{h:02d}:{mi:02d}:{s:02d}"
+        if rng.random() < 0.6:
+            text += "." + "".join(rng.choice("0123456789") for _ in range(rng.randint(1, 9)))
+        zone = rng.choice(["", "Z", "+08:00", "-05:30", "+14:00", "+0800", "z", " Z"])
+        text += zone
+        form = rng.random()
+        if form < 0.2:
+            text = str(rng.randint(-10**13, 10**13))
+        elif form < 0.25:
+            text = rng.choice(["junk", "", "0000-00-00 00:00:00", "null", "2024-03-01", " 1709274563467", "1e12", "-0"])
+        out.append(text)
+    return out
+
+
+@pytest.mark.parametrize("seed", [7, 11, 13])
+def test_event_time_parser_against_reference(spark, seed):
+    from logsleuth.functions.event_time import parse_event_time
+    from reference_impl import parse_time
+
+    texts = random_time_texts(seed)
+    df = spark.createDataFrame([(t,) for t in texts], "raw string")
+    got = [_naive(r.t) for r in df.select(parse_event_time(F.col("raw")).alias("t")).collect()]
+    for text, value in zip(texts, got):
+        expected = parse_time(text)
+        if expected is not None and not (dt.datetime(1, 1, 1, tzinfo=UTC) <= expected <= dt.datetime(9999, 12, 31, 23, 59, 59, 999999, tzinfo=UTC)):
+            expected = None
+        assert value == expected, text
