@@ -66,5 +66,7 @@ def parse_event_time(raw: Column) -> Column:
     )
     # make_timestamp would roll second 60 over into the next minute; it is not a valid time.
     valid_text = raw.rlike(ISO_TEXT) & (_part(raw, 18, 2) < 60)
-    from_text = F.when(valid_text, F.timestamp_micros(F.unix_micros(wall) - offset_us))
+    instant_us = F.unix_micros(wall) - offset_us
+    in_span = instant_us.between(F.lit(MIN_EPOCH_MS * 1000), F.lit(MAX_EPOCH_MS * 1000 + 999))
+    from_text = F.when(valid_text & in_span, F.timestamp_micros(instant_us))
     return F.coalesce(from_millis, from_text)

@@ -44,7 +44,7 @@ def parse_time(v):
         tz = dt.timezone(sign * dt.timedelta(hours=int(z[1:3]), minutes=int(z[4:6])))
     try:
         return dt.datetime(y, mo, d, h, mi, se, int(frac), tzinfo=tz).astimezone(UTC)
-    except ValueError:
+    except (ValueError, OverflowError):
         return None
 
 

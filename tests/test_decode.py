@@ -173,9 +173,12 @@ def test_event_time_parser_against_reference(spark, seed):
 
     texts = random_time_texts(seed)
     df = spark.createDataFrame([(t,) for t in texts], "raw string")
-    got = [_naive(r.t) for r in df.select(parse_event_time(F.col("raw")).alias("t")).collect()]
+    # Compared as epoch microseconds: Python cannot hold every instant Spark can.
+    got = [r.us for r in df.select(F.unix_micros(parse_event_time(F.col("raw"))).alias("us")).collect()]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
     for text, value in zip(texts, got):
         expected = parse_time(text)
         if expected is not None and not (dt.datetime(1, 1, 1, tzinfo=UTC) <= expected <= dt.datetime(9999, 12, 31, 23, 59, 59, 999999, tzinfo=UTC)):
             expected = None
-        assert value == expected, text
+        expected_us = None if expected is None else (expected - epoch) // dt.timedelta(microseconds=1)
+        assert value == expected_us, text
