@@ -130,7 +130,12 @@ class FolderTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         try:
-            return spark.read.parquet(self.path).select(*[f.name for f in self.schema.fields])
+            return (
+                spark.read.schema(self.schema)
+                .option("recursiveFileLookup", "true")
+                .parquet(self.path)
+                .select(*[f.name for f in self.schema.fields])
+            )
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return spark.createDataFrame([], self.schema)

@@ -23,7 +23,8 @@ Spark's own late-row filter removes nothing more.
 Both stages write each micro-batch to a sub-folder named after its batch id, replaced on
 retry, so a replayed micro-batch after a failure or restart does not duplicate output.
 Each call of a ``run_*`` function is one run: it resumes from the checkpoints if they
-exist, processes everything available, and stops.  ``finish=True`` appends an
+exist, processes everything available, and stops.  With ``runner=ContinuousRun(interval)``
+the same queries are started with a processing-time trigger and keep running instead.  ``finish=True`` appends an
 end-of-input marker (an event far in the future on a control stream) so the watermark
 passes every buffered row and window, as at the end of a bounded replay.
 """
@@ -54,11 +55,36 @@ END_OF_INPUT = dt.datetime(2200, 1, 1, 0, 0, 0)
 SourceFactory = Callable[[], DataFrame]
 
 
-def _run_available_now(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+class BoundedRun:
+    """Run each query to the end of the input available now, then stop (the default)."""
+
+    def __call__(self, writer) -> None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+
+
+class ContinuousRun:
+    """Start each query with a processing-time trigger and leave it running.
+
+    The started queries are kept in ``queries``; stop them with ``stop()``.  A job's
+    checkpoints let a later run resume where these queries stopped.
+    """
+
+    def __init__(self, interval: str = "18 seconds"):
+        self.interval = interval
+        self.queries = []
+
+    def __call__(self, writer) -> None:
+        self.queries.append(writer.trigger(processingTime=self.interval).start())
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+_run_available_now = BoundedRun()
 
 
 def print_rows(df: DataFrame, limit: int, label: str) -> None:
@@ -91,6 +117,7 @@ def run_admission(
     reject_columns: tuple[str, ...],
     fail_on_rejects: bool = False,
     cache_decoded: bool = True,
+    runner=None,
 ) -> None:
     """Stage 1: decode, quarantine rejects and drop late rows, micro-batch by micro-batch.
 
@@ -138,12 +165,14 @@ def run_admission(
 
     stream = source()
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{admit}/checkpoint")
-    _run_available_now(writer)
+    (runner or _run_available_now)(writer)
 
 
 def admitted_stream(spark: SparkSession, run_dir: str, wide: bool) -> DataFrame:
     """Stage 2 input: admitted rows plus the control stream, with a ``_ctl`` flag."""
     schema = _admitted_schema(wide)
+    if not path_exists(spark, f"{run_dir}/admit/rows"):
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(f"{run_dir}/admit/rows")
     rows = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{run_dir}/admit/rows")
     control_path = f"{run_dir}/control"
     if not path_exists(spark, control_path):
@@ -160,7 +189,12 @@ def _write_marker(spark: SparkSession, run_dir: str, wide: bool, n: int) -> None
     write_batch_once(spark.createDataFrame([tuple(values)], schema), f"{run_dir}/control/marker={n}")
 
 
-def _run_main(spark: SparkSession, run_dir: str, build: Callable[[], object], finish: bool, wide: bool) -> None:
+def _run_main(
+    spark: SparkSession, run_dir: str, build: Callable[[], object], finish: bool, wide: bool, runner=None
+) -> None:
+    if runner is not None:
+        runner(build())
+        return
     if finish:
         # The marker moves the watermark past every real event.  Spark then runs a
         # micro-batch without data in which that watermark closes the remaining windows
@@ -204,6 +238,7 @@ def run_registration_feed(
     delay: str = "10 minutes",
     fail_on_rejects: bool = True,
     print_limit: int = 20,
+    runner=None,
 ) -> None:
     """Registration feed: decode, keep registrations, print as a retract stream, append to the sink.
 
@@ -230,7 +265,7 @@ def run_registration_feed(
 
     decoded = decode.decode_messages(scan_topic(source(), topic))
     stream = decoded.withWatermark("createdate1", delay)
-    _run_available_now(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
+    (runner or _run_available_now)(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
 
 
 def run_minute_counts(
@@ -243,6 +278,7 @@ def run_minute_counts(
     reject_columns: tuple[str, ...],
     delay: str = "10 minutes",
     finish: bool = True,
+    runner=None,
 ) -> FolderTable:
     """Registrations per one-minute window, emitted once when the watermark closes it.
 
@@ -256,6 +292,7 @@ def run_minute_counts(
     run_admission(
         spark, source, run_dir, decode_batch=decode_batch, arrival=arrival, delay=delay, wide=False,
         reject_columns=reject_columns, cache_decoded=decode_batch is not typed_events_decoder,
+        runner=runner,
     )
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
@@ -273,7 +310,7 @@ def run_minute_counts(
             .option("checkpointLocation", f"{run_dir}/main/checkpoint")
         )
 
-    _run_main(spark, run_dir, build, finish, wide=False)
+    _run_main(spark, run_dir, build, finish and runner is None, wide=False, runner=runner)
     return out
 
 
@@ -293,6 +330,7 @@ def run_sequence_matcher(
     delay: str = "1 minute",
     finish: bool = True,
     print_limit: int = 20,
+    runner=None,
 ) -> FolderTable:
     """Login → résumé run → other action matches, appended as they are found."""
     within_us = parse_duration_micros(within)
@@ -300,6 +338,7 @@ def run_sequence_matcher(
     run_admission(
         spark, source, run_dir, decode_batch=decode_batch, arrival=arrival, delay=delay, wide=wide,
         reject_columns=reject_columns, cache_decoded=decode_batch is not typed_events_decoder,
+        runner=runner,
     )
     matcher = sequence_state.make_matcher(DESKTOP_LOGIN, RESUME_PROCESSING, within_us)
 
@@ -327,5 +366,5 @@ def run_sequence_matcher(
             .option("checkpointLocation", f"{run_dir}/main/checkpoint")
         )
 
-    _run_main(spark, run_dir, build, finish, wide)
+    _run_main(spark, run_dir, build, finish and runner is None, wide, runner=runner)
     return out

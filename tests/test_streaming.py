@@ -173,3 +173,28 @@ def test_view_over_a_stream_gives_the_table_rows(spark, sf0001, tmp_path):
     batch = audit_view(spark.read.parquet(f"{sf0001}/audit_events.parquet"), "TickerBatch")
     expected = sorted(tuple(r) for r in batch.where(F.col("modulename") == "注册").collect())
     assert streamed == expected
+
+
+def test_continuous_run_finds_matches_while_running(spark, root):
+    import time
+
+    feed = Batches(spark, root)
+    feed.add([message(1, 0, "L", 1), message(2, 1, "R", 1), message(3, 2, "X", 1)])
+    feed.add([message(4, 200, "X", 2)])
+    runner = jobs.ContinuousRun("1 second")
+    try:
+        out = jobs.run_sequence_matcher(
+            spark, feed.source(), f"{root}/run", decode_batch=jobs.message_decoder("order_sql", wide=True),
+            arrival="kafka_ts", reject_columns=("topic", "kafka_partition", "kafka_offset", "value"),
+            print_limit=0, runner=runner,
+        )
+        found = []
+        deadline = time.time() + 120
+        while time.time() < deadline and not found:
+            time.sleep(2)
+            if os.path.isdir(f"{root}/run/out"):
+                found = [(r.userid, r.start_logid, r.end_logid) for r in out.read(spark).collect()]
+        assert found == [(1, 1, 3)]
+        assert all(q.isActive for q in runner.queries)
+    finally:
+        runner.stop()
