@@ -10,8 +10,9 @@ unpartitioned window would compute in one task.  Here it is computed in two leve
 2. a prefix maximum over the bucket table gives, for every bucket, the greatest event time
    of all earlier buckets; it is itself taken in two levels (within runs of buckets, then
    across runs), so no step orders more than a small table in one place;
-3. within a bucket, a window ordered by arrival time with a frame ending strictly before
-   the current arrival instant adds the rows of the same bucket that came earlier.
+3. within a bucket, a window over the distinct arrival instants (one row per instant,
+   after a partial aggregate) adds the instants of the same bucket that came earlier, and
+   the result is joined back to the rows by instant.
 
 The same scheme, with offset blocks instead of time buckets, measures disorder inside topic
 partitions.
@@ -47,11 +48,17 @@ def _prefix_max_before(
     """Greatest ``value_col`` among rows of the same group with a smaller ``order_col``.
 
     ``bucket_col`` must be a monotone function of ``order_col``.  ``order_col`` is a long;
-    rows with equal ``order_col`` do not see each other.  Bucket maxima are combined in two
-    levels (within runs of ``fanout`` buckets, then across runs), so the only table ordered
-    as a whole has one row per ``fanout`` buckets.
+    rows with equal ``order_col`` do not see each other.
+
+    Rows are first reduced to one row per distinct ``order_col`` value (an "instant") with a
+    partial aggregate, so a burst of rows sharing an instant costs one row from then on.
+    Bucket maxima are combined in two levels (within runs of ``fanout`` buckets, then
+    across runs); inside a bucket a window runs over its instants, whose number is bounded
+    by the bucket's span, not by the number of rows.  The result is joined back to the rows
+    on the instant.
     """
-    buckets = rows.groupBy(*group, bucket_col).agg(F.max(value_col).alias("_bmax")).withColumn(
+    instants = rows.groupBy(*group, bucket_col, order_col).agg(F.max(value_col).alias("_imax"))
+    buckets = instants.groupBy(*group, bucket_col).agg(F.max("_imax").alias("_bmax")).withColumn(
         "_run", F.floor(F.col(bucket_col) / F.lit(fanout)).cast("long")
     )
     within_run = Window.partitionBy(*group, "_run").orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -62,15 +69,11 @@ def _prefix_max_before(
     buckets = buckets.join(runs, on=group + ["_run"], how="inner").select(
         *group, bucket_col, F.greatest(F.col("_in_run"), F.col("_runs_before")).alias("_before")
     )
-    joined = rows.join(buckets, on=group + [bucket_col], how="inner")
-    wr = (
-        Window.partitionBy(*group, bucket_col)
-        .orderBy(order_col)
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    return joined.withColumn(out_col, F.greatest(F.col("_before"), F.max(value_col).over(wr))).drop(
-        "_before"
+    earlier = Window.partitionBy(*group, bucket_col).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    instants = instants.join(buckets, on=group + [bucket_col], how="inner").select(
+        *group, order_col, F.greatest(F.col("_before"), F.max("_imax").over(earlier)).alias(out_col)
     )
+    return rows.join(instants, on=group + [order_col], how="inner")
 
 
 def mark_late(
