@@ -66,18 +66,16 @@ def _bands(shingles: Column) -> Column:
 
 
 def window_bands(text: Column) -> Column:
-    """The bands of all windows of a text; windows under five words have none."""
-    sentences = F.transform(F.split(F.lower(text), r"[\r\n]+|(?<=[.!?:;])\s+"), _words)
+    """The bands of all windows of a text; sentences under five words have none."""
+    sentences = F.split(F.lower(text), r"[\r\n]+|(?<=[.!?:;])\s+")
+    alone = F.transform(sentences, lambda sentence: _bound(_shingles(_words(sentence)), _bands))
 
-    def of_windows(words: Column) -> Column:
-        def of_window(own: Column, i: Column) -> Column:
-            both = F.concat(own, F.coalesce(F.get(words, i + 1), F.array().cast("array<string>")))
-            alone = F.greatest(F.size(own) - WORDS + 1, F.lit(0))
-            return _bound(_shingles(both), lambda h: F.concat(_bands(F.slice(h, F.lit(1), alone)), _bands(h)))
+    def with_next(bands: Column) -> Column:
+        # The bands of two sentences' shingles are the smaller of their own bands.
+        pairs = F.transform(bands, lambda own, i: F.zip_with(own, F.get(bands, i + 1), lambda a, b: F.least(a, b)))
+        return F.concat(F.flatten(bands), F.flatten(F.filter(pairs, lambda pair: pair.isNotNull())))
 
-        return F.flatten(F.transform(words, of_window))
-
-    return F.array_compact(_bound(sentences, of_windows))
+    return F.array_compact(_bound(alone, with_next))
 
 
 def _template_table(spark: SparkSession, templates) -> DataFrame:
@@ -101,7 +99,8 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     hits = F.array_distinct(F.filter(window_bands(F.col("text")), lambda band: band.isin(list(holders))))
     by_band = known.sparkSession.createDataFrame([(b, t) for b, ts in holders.items() for t in ts], "band long, template int")
-    found = rows.select("key", "text", F.explode(hits).alias("band")).join(F.broadcast(by_band), "band")
+    # The outer form spares a filter on the hits, which would compute the bands again.
+    found = rows.select("key", "text", F.explode_outer(hits).alias("band")).join(F.broadcast(by_band), "band")
     found = found.groupBy("key", F.xxhash64("text").alias("row")).agg(F.first("text").alias("text"), F.collect_set("template").alias("templates"))
     own = found.select("key", F.array_distinct(_shingles(_words(F.lower("text")))).alias("own"), F.explode("templates").alias("template"))
     shared = F.size(F.array_intersect("own", "shingles")) / F.size("shingles")
