@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+import sys
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 from logsleuth.llm.segments import SegmentCache
 
 #: A space that follows a visible character: the tokenizer's splitting rule always starts a new word there.
@@ -33,7 +32,10 @@ class ByteEncoder:
         self.spaced = SegmentCache(lambda segment: self._encode(" " + segment))
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
