@@ -13,6 +13,12 @@ from logsleuth.llm.segments import SegmentCache
 #: A space that follows a visible character: the tokenizer's splitting rule always starts a new word there.
 WORD_START = re.compile(r"(?<=\S)(?= )")
 SPACE_RUN = re.compile(r"\s ")
+_WORD, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[!-&(-/:-@\[-`{-~]*"
+#: A word with closing marks, perhaps a line break and the next line's first word: the rule splits it at these places.
+WORD_AND_MARKS = re.compile(f"({_WORD})({_MARKS})(?:\n({_WORD})({_MARKS}))?")
+#: The vocabulary writes visible Latin-1 bytes as their own characters and the others, in order, from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_NAMES = {byte: chr(0x100 + i) for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 class ByteEncoder:
@@ -29,13 +35,34 @@ class ByteEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.spaced = SegmentCache(lambda segment: self._encode(" " + segment))
+        self.model = self.tokenizer.model
+        self.spaced = SegmentCache(self._encode_spaced)
+        self.openings = SegmentCache(self._encode_word)
+        self.marks = SegmentCache(self._encode)
+        self.line_break = self._encode("\n")
 
     def _encode(self, text: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if sys.byteorder == "big":
-            ids.byteswap()
-        return ids.tobytes()
+        return _to_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of letters that the rule keeps together, with or without a space before them."""
+        named = word.replace(" ", BYTE_NAMES[0x20]) if word.isascii() else word.encode().decode("latin-1").translate(BYTE_NAMES)
+        return _to_bytes([token.id for token in self.model.tokenize(named)])
+
+    def _encode_spaced(self, segment: str) -> bytes:
+        """Ids of a space and the segment after it."""
+        parts = WORD_AND_MARKS.fullmatch(segment)
+        if parts is None:
+            return self._encode(" " + segment)
+        word, marks, opening, more = parts.groups()
+        ids = self._encode_word(" " + word) if word == segment else self.spaced[word]
+        if marks:
+            ids += self.marks[marks]
+        if opening:
+            ids += self.line_break + self.openings[opening]
+            if more:
+                ids += self.marks[more]
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -46,6 +73,13 @@ class ByteEncoder:
         return self._encode(first) + b"".join(map(self.spaced.__getitem__, rest))
 
 
+def _to_bytes(ids: list[int]) -> bytes:
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
 @lru_cache(maxsize=2)
 def byte_encoder(tokenizer_file: str) -> ByteEncoder:
     """The worker's encoder for a file; its table of segments lasts as long as the worker."""
