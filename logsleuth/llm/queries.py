@@ -88,7 +88,7 @@ def held_out(key: str = "doc_id") -> Column:
 def document_grammar(docs: DataFrame, folder: str) -> toxicity.Grammar:
     """The toxicity grammar learned from the labelled documents that are not held out."""
     labels = read_table(docs.sparkSession, folder, "labels").select("doc_id", "toxic").where(~held_out())
-    return toxicity.learn_grammar(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.learn_grammar(docs, labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -160,17 +160,19 @@ def _fit(features: np.ndarray, toxic: np.ndarray, penalty: float = 1.0) -> np.nd
     return weights
 
 
-def learn_grammar(labelled: DataFrame, text: str = "text", label: str = "toxic", order: str = "doc_id", sample_rows: int = SAMPLE_ROWS) -> Grammar:
-    """Learn from rows with a text and a label of 0 or 1; at most ``sample_rows`` of them are used.
+def learn_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> Grammar:
+    """Learn from the texts of ``docs`` that ``labels`` marks with 0 or 1.
 
-    Rows with a null text or label are left out.  Without any toxic row the grammar is empty and every
-    text scores near 0.
+    At most ``sample_rows`` labels are used, so they are small enough to send to every task.  Rows with a
+    null key, text or label are left out.  Without any toxic text every text scores near 0.
     """
-    sample = (
-        labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"), F.xxhash64(order).alias("row"))
-        .where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-        .orderBy("row").limit(sample_rows).repartition(labelled.sparkSession.sparkContext.defaultParallelism, "row").checkpoint()
-    )
+    spark = docs.sparkSession
+    row = F.xxhash64("key").alias("row")
+    chosen = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
+    chosen = chosen.orderBy(row, "toxic").limit(sample_rows)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").isNotNull())
+    sample = texts.join(F.broadcast(chosen), "key").select("text", "toxic", row)
+    sample = sample.repartition(spark.sparkContext.defaultParallelism, "row").checkpoint()
     insults = [*INSULTS.split(), *_lexicon(sample)]
     grammar = Grammar(frozenset(insults))
 
