@@ -40,7 +40,7 @@ def drop_site_lines(
     without a host form one site.  Every row counts as a page, repeated ones too.  Returns ``key``, ``host``,
     ``n_lines``, ``n_dropped`` and ``text`` (the lines that stay).
     """
-    lines = F.filter(F.transform(F.split(F.coalesce(F.col(text), F.lit("")), r"[\r\n]+"), F.trim), lambda line: line != "")
+    lines = F.filter(F.transform(F.split(F.coalesce(F.col(text), F.lit("")), r"[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
     rows = pages.select(F.col(key).alias("key"), F.coalesce(F.col(host), F.lit("")).alias("site"), lines.alias("lines"))
     held = F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))))
     counts = rows.select("site", held.alias("line")).groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)

@@ -85,8 +85,8 @@ class Grammar:
 
     def __post_init__(self):
         self.classes = {w: c for c, words in (("t", TARGETS), ("n", NEGATIONS), ("r", REPORTS), ("k", THREATS)) for w in words.split()}
-        self.words = SegmentCache(self._class_of)
-        self.clauses = SegmentCache(clause_outcomes)
+        self.words = SegmentCache(self._class_of, 300_000)
+        self.clauses = SegmentCache(clause_outcomes, 100_000)
 
     def __reduce__(self):
         return Grammar, (self.insults, self.weights, self.bias)
