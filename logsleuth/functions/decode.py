@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logsleuth.functions.event_time import INTEGER_TEXT, parse_event_time
 from logsleuth.session import checkpoint_root, spread
@@ -75,12 +76,13 @@ def decode_json_column(
     pre = pre_reason if pre_reason is not None else F.lit(None).cast("string")
     staged = df.withColumn("_pre", pre).withColumn("_text", text)
     parsable = F.col("_pre").isNull()
-    staged = staged.withColumn(
-        KEYS, F.when(parsable & F.col("_text").rlike(_ONE_OBJECT), F.json_object_keys("_text"))
-    )
-    staged = staged.withColumn(
-        WIRE, F.when(F.col(KEYS).isNotNull(), F.from_json("_text", wire_schema()))
+    # Read as the only element of an array, so that anything after the object makes it invalid.
+    one_object = F.from_json(
+        F.concat(F.lit("["), F.col("_text"), F.lit("]")), T.ArrayType(wire_schema()), {"allowSingleQuotes": "false"}
     )
+    staged = staged.withColumn("_objects", F.when(parsable & F.col("_text").rlike(_ONE_OBJECT), one_object))
+    staged = staged.withColumn(WIRE, F.when(F.size("_objects") == 1, F.get("_objects", F.lit(0))))
+    staged = staged.withColumn(KEYS, F.when(F.col(WIRE).isNotNull(), F.json_object_keys("_text")))
     wire = F.col(WIRE)
     event_time = parse_event_time(wire["createdate"])
     staged = staged.withColumn("_createdate1", event_time)

@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsleuth.operators.sequence import (
-    DEFAULT_HOT_BUCKET,
-    DEFAULT_HOT_MIN_ROWS,
-    DEFAULT_MAX_HOT_KEYS,
+    DEFAULT_BUCKET,
     SequenceResult,
     find_sequences,
     matches_of,
@@ -34,9 +32,7 @@ def login_resume_sequences(
     events: DataFrame,
     within: str | int = DEFAULT_WITHIN,
     *,
-    hot_min_rows: int = DEFAULT_HOT_MIN_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    hot_bucket: str | int = DEFAULT_HOT_BUCKET,
+    bucket: str | int = DEFAULT_BUCKET,
 ) -> SequenceResult:
     """Candidates and tails of the sequence over typed audit rows."""
     action = F.col("modulename")
@@ -50,9 +46,7 @@ def login_resume_sequences(
         end=action.isNotNull() & (action != F.lit(RESUME_PROCESSING)),
         within=within,
         payload=["logid", "modulename", "orgid"],
-        hot_min_rows=hot_min_rows,
-        max_hot_keys=max_hot_keys,
-        hot_bucket=hot_bucket,
+        bucket=bucket,
     )
 
 

@@ -19,9 +19,7 @@ the 1st, 3rd, 5th ... candidate of each chain.
 
 Execution plan, built for skewed keys:
 
-1. Count rows per key (map-side combined) and take at most ``max_hot_keys`` keys with at
-   least ``hot_min_rows`` rows; that bounded set is broadcast.  Rows of hot keys are split
-   into time buckets of ``hot_bucket``; every other key is one bucket.
+1. The rows of every key are split into time buckets of ``bucket``.
 2. One shuffle on (key, bucket).  A window numbers the rows, computes whole-bucket
    aggregates and, over the non-repeat rows, the next non-repeat row.  Only local
    candidates, start rows that reach the bucket's end and one summary row per bucket are
@@ -31,7 +29,7 @@ Execution plan, built for skewed keys:
    non-repeat row after each bucket.  Chain parity is resolved per bucket and carried
    across buckets the same way.
 
-No step gathers a key's rows into one task unless the key is small, and nothing is
+No step gathers a key's rows into one task beyond one bucket, and nothing is
 collected to the driver.
 """
 
@@ -46,9 +44,8 @@ from pyspark.sql import types as T
 from logsleuth.functions.timecols import micros, parse_duration_micros
 from logsleuth.session import checkpoint_root
 
-DEFAULT_HOT_MIN_ROWS = 200_000
-DEFAULT_MAX_HOT_KEYS = 10_000
-DEFAULT_HOT_BUCKET = "10 minutes"
+#: Time span of a bucket; a task gets one key's rows of one bucket.
+DEFAULT_BUCKET = "1 hour"
 
 
 class PatternDefinitionError(ValueError):
@@ -79,17 +76,6 @@ def _fill_value(dtype: T.DataType) -> Column:
     raise TypeError(f"unsupported key type {dtype.simpleString()}")
 
 
-def _hot_keys(base: DataFrame, part: list[str], hot_min_rows: int, max_hot_keys: int) -> DataFrame:
-    """At most ``max_hot_keys`` keys with at least ``hot_min_rows`` rows (size-bounded)."""
-    counts = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_cnt"))
-    return (
-        counts.where(F.col("_cnt") >= hot_min_rows)
-        .orderBy(F.col("_cnt").desc())
-        .limit(max_hot_keys)
-        .select(*part, F.lit(True).alias("_hot"))
-    )
-
-
 def sequence_row_stage(
     df: DataFrame,
     *,
@@ -101,9 +87,7 @@ def sequence_row_stage(
     end: Column,
     within: str | int,
     payload: list[str] = (),
-    hot_min_rows: int = DEFAULT_HOT_MIN_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    hot_bucket: str | int = DEFAULT_HOT_BUCKET,
+    bucket: str | int = DEFAULT_BUCKET,
 ) -> tuple[DataFrame, list[str], list[str], dict]:
     """The row-level stage: the only step that reads and shuffles every input row.
 
@@ -112,7 +96,7 @@ def sequence_row_stage(
     and input types.  :func:`find_sequences` checkpoints it and works on it from there.
     """
     within_us = parse_duration_micros(within)
-    bucket_us = parse_duration_micros(hot_bucket)
+    bucket_us = parse_duration_micros(bucket)
     payload = list(dict.fromkeys(payload))
     dtypes = dict((f.name, f.dataType) for f in df.schema.fields)
 
@@ -138,14 +122,8 @@ def sequence_row_stage(
         ).alias("_check"),
     )
 
-    # 1. Split hot keys into time buckets; the broadcast side is bounded by max_hot_keys.
-    hot = _hot_keys(base, part, hot_min_rows, max_hot_keys)
-    base = base.join(F.broadcast(hot), on=part, how="left").withColumn(
-        "_b",
-        F.when(F.col("_hot"), F.floor(micros("_t") / F.lit(bucket_us)).cast("long")).otherwise(
-            F.lit(0).cast("long")
-        ),
-    )
+    # 1. Split every key's rows into time buckets, so that no key has to fit in one task.
+    base = base.withColumn("_b", F.floor(micros("_t") / F.lit(bucket_us)).cast("long"))
 
     # 2. One shuffle on (key, bucket): row numbers, bucket aggregates, next non-repeat row.
     order = [F.col("_t").asc()] + [F.col(c).asc_nulls_first() for c in tbs]
@@ -187,9 +165,7 @@ def find_sequences(
     end: Column,
     within: str | int,
     payload: list[str] = (),
-    hot_min_rows: int = DEFAULT_HOT_MIN_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    hot_bucket: str | int = DEFAULT_HOT_BUCKET,
+    bucket: str | int = DEFAULT_BUCKET,
 ) -> SequenceResult:
     """All candidates of ``START REPEAT+ END`` per key, flagged ``consumed`` or not.
 
@@ -205,8 +181,7 @@ def find_sequences(
     payload = list(dict.fromkeys(payload))
     kept, part, pls, dtypes = sequence_row_stage(
         df, keys=keys, time=time, tiebreaks=tiebreaks, start=start, repeat=repeat, end=end,
-        within=within, payload=payload, hot_min_rows=hot_min_rows, max_hot_keys=max_hot_keys,
-        hot_bucket=hot_bucket,
+        within=within, payload=payload, bucket=bucket,
     )
     checkpoint_root(spark)
     kept = kept.checkpoint(eager=True)
@@ -354,7 +329,7 @@ def match_sequence(
     """One row per match of ``START REPEAT+ END``: the key columns, then the measures.
 
     Measures are columns read from the start row and keep their names.  ``options`` are
-    passed to :func:`find_sequences` (hot-key splitting settings).
+    passed to :func:`find_sequences` (the bucket size).
     """
     result = find_sequences(
         df, keys=keys, time=time, tiebreaks=tiebreaks, start=start, repeat=repeat, end=end,

@@ -250,7 +250,7 @@ def positional_insert_check(spark: SparkSession, folder: str, table: FolderTable
     """
     fitting, _rejected = split_by_fit(registration_select(spark, folder), REGISTER_SINK_SCHEMA)
     sink = table or FolderTable(new_run_dir(spark, "ihr_register"), REGISTER_SINK_SCHEMA)
-    sink.append(fitting, batch="insert")
+    sink.append(fitting)
     return sink.read(spark)
 
 

@@ -14,7 +14,7 @@ from logsleuth.operators import login_resume, registrations, windows
 from logsleuth.schema import AUDIT_COLUMNS, REGISTER_SINK_SCHEMA, SEQUENCE_TOPIC
 from logsleuth.session import new_run_dir
 from logsleuth.sinks.tables import FolderTable
-from logsleuth.sinks.topics import line_records, write_to_folder
+from logsleuth.sinks.topics import line_records, write_to_folder, write_to_kafka
 from logsleuth.sources.logfiles import scan_log_lines
 from logsleuth.sources.tables import log_lines
 
@@ -84,19 +84,22 @@ def log_history_registration_backfill(
     """
     feed = registrations.select_registrations(log_line_decode(spark, folder))
     sink = table or FolderTable(new_run_dir(spark, "ihr_register"), REGISTER_SINK_SCHEMA)
-    sink.append(feed, batch="backfill")
+    sink.append(feed)
     return sink.read(spark).toDF(*registrations.FEED_COLUMNS)
 
 
 def log_replay_job(
-    spark: SparkSession, folder: str, topic: str = SEQUENCE_TOPIC, target: str | None = None
+    spark: SparkSession, folder: str, topic: str = SEQUENCE_TOPIC, target: str | None = None, brokers: str | None = None
 ) -> DataFrame:
     """Every log line as a keyless record for ``topic``, published to ``target``.
 
-    ``target`` is a folder standing for the topic (a fresh one by default); use
-    :func:`logsleuth.sinks.topics.write_to_kafka` for a live broker.
+    With ``brokers`` the records go to the live topic, with the feeder's producer settings, and are
+    returned.  Otherwise ``target`` is a folder standing for the topic (a fresh one by default).
     """
     records = line_records(log_file_scan(spark, folder), topic)
+    if brokers:
+        write_to_kafka(records, brokers)
+        return records
     path = target or new_run_dir(spark, f"topic-{topic}")
     write_to_folder(records, path)
     return spark.read.parquet(path)
@@ -106,10 +109,14 @@ REPLAY_KEY = "audit-replay"
 
 
 def replay_keyed_records(
-    spark: SparkSession, folder: str, topic: str = SEQUENCE_TOPIC, key: str = REPLAY_KEY, target: str | None = None
+    spark: SparkSession, folder: str, topic: str = SEQUENCE_TOPIC, key: str = REPLAY_KEY, target: str | None = None,
+    brokers: str | None = None,
 ) -> DataFrame:
-    """Every log line as a record with one constant message key, published to ``target``."""
+    """Every log line as a record with one constant message key, published to ``brokers`` or ``target``."""
     records = line_records(log_file_scan(spark, folder), topic, key=key)
+    if brokers:
+        write_to_kafka(records, brokers)
+        return records
     path = target or new_run_dir(spark, f"topic-{topic}-keyed")
     write_to_folder(records, path)
     return spark.read.parquet(path)

@@ -38,7 +38,9 @@ def registration_feed_job(spark: SparkSession, folder: str, run_dir: str | None
     return sink.read(spark).toDF(*FEED_COLUMNS)
 
 
-def registrations_per_minute_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+def registrations_per_minute_job(
+    spark: SparkSession, folder: str, run_dir: str | None = None, fail_on_rejects: bool = False
+) -> DataFrame:
     """Per-minute registration counts as a running stream with a 10-minute watermark."""
     run_dir = run_dir or new_run_dir(spark, "registrations-per-minute")
     out = jobs.run_minute_counts(
@@ -48,11 +50,15 @@ def registrations_per_minute_job(spark: SparkSession, folder: str, run_dir: str
         decode_batch=jobs.message_decoder(REGISTRATION_TOPIC, wide=False),
         arrival="kafka_ts",
         reject_columns=RECORD_KEY,
+        finish=True,
+        fail_on_rejects=fail_on_rejects,
     )
     return out.read(spark)
 
 
-def login_resume_match_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+def login_resume_match_job(
+    spark: SparkSession, folder: str, run_dir: str | None = None, fail_on_rejects: bool = False
+) -> DataFrame:
     """The sequence job end to end over the sequence topic, with a 1-minute watermark."""
     run_dir = run_dir or new_run_dir(spark, "login-resume-match")
     out = jobs.run_sequence_matcher(
@@ -62,6 +68,8 @@ def login_resume_match_job(spark: SparkSession, folder: str, run_dir: str | None
         decode_batch=jobs.message_decoder(SEQUENCE_TOPIC, wide=True),
         arrival="kafka_ts",
         reject_columns=RECORD_KEY,
+        finish=True,
+        fail_on_rejects=fail_on_rejects,
     )
     return out.read(spark).select("userid", "modulename", "start_logid", "end_logid")
 
@@ -76,5 +84,6 @@ def login_resume_match_stream(spark: SparkSession, folder: str, run_dir: str | N
         decode_batch=jobs.typed_events_decoder,
         arrival="ingest_ts",
         reject_columns=("logid",),
+        finish=True,
     )
     return out.read(spark).select("userid", "modulename", "start_logid", "end_logid")

@@ -23,7 +23,7 @@ KEY_COLUMNS = ("topic", "kafka_partition", "kafka_offset")
 
 # The instant standing for the registration job's first start in the stated scan; records
 # that arrived at or before it count as already present.
-LIVE_START = "2024-03-15 00:00:00"
+LIVE_START = "2024-03-15 00:00:00+00:00"
 
 
 def topic_scan_earliest(spark: SparkSession, folder: str, topic: str = SEQUENCE_TOPIC) -> DataFrame:
@@ -46,7 +46,7 @@ def topic_scan_latest(
 
 TOPIC_SCAN_LATEST_SQL = f"""
 SELECT topic, kafka_partition, kafka_offset, make_timestamp(epoch_us(kafka_ts)) AS kafka_ts, msg_key, value
-FROM audit_messages WHERE topic = 'CepIhrTopic' AND kafka_ts > TIMESTAMPTZ '{LIVE_START}+00'
+FROM audit_messages WHERE topic = 'CepIhrTopic' AND kafka_ts > TIMESTAMPTZ '{LIVE_START}'
 """
 
 
@@ -68,17 +68,17 @@ def _decoded_columns(spark: SparkSession, decoded: DataFrame, on_invalid: str, r
 
 
 def audit_message_decode(
-    spark: SparkSession, folder: str, on_invalid: str = decode.REJECTS, rejects_path: str | None = None
+    spark: SparkSession, folder: str, on_invalid: str = decode.FAIL, rejects_path: str | None = None
 ) -> DataFrame:
     """The 13 typed audit columns of every valid record (32-bit moduletype).
 
-    Invalid records go to a rejects folder here; ``on_invalid="fail"`` fails the job.
+    An invalid record fails the job; with ``on_invalid="rejects"`` they go to a rejects folder.
     """
     return _decoded_columns(spark, decoded_messages(spark, folder), on_invalid, rejects_path)
 
 
 def audit_message_decode_wide(
-    spark: SparkSession, folder: str, on_invalid: str = decode.REJECTS, rejects_path: str | None = None
+    spark: SparkSession, folder: str, on_invalid: str = decode.FAIL, rejects_path: str | None = None
 ) -> DataFrame:
     """The 13 typed audit columns of every valid record (64-bit moduletype)."""
     return _decoded_columns(spark, decoded_messages(spark, folder, wide=True), on_invalid, rejects_path)

@@ -16,6 +16,7 @@ Two table kinds are provided:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,7 @@ def check_positional(result: T.StructType, sink: T.StructType) -> None:
     """Raise :class:`SinkSchemaError` naming the first position that does not fit."""
     if len(result.fields) != len(sink.fields):
         raise SinkSchemaError(
+            f"position {min(len(result.fields), len(sink.fields)) + 1}: "
             f"result has {len(result.fields)} columns, sink declares {len(sink.fields)}"
         )
     for pos, (have, want) in enumerate(zip(result.fields, sink.fields), start=1):
@@ -120,9 +122,10 @@ class FolderTable:
     path: str
     schema: T.StructType
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add rows; a named batch that is already there is left alone, an unnamed one is always new."""
         conformed = conform_by_position(rows, self.schema)
-        write_batch_once(conformed, f"{self.path.rstrip('/')}/batch={batch}")
+        write_batch_once(conformed, f"{self.path.rstrip('/')}/batch={batch or uuid.uuid4().hex}")
 
     def read_batch(self, spark: SparkSession, batch: str) -> DataFrame:
         """The rows one write added."""
@@ -151,7 +154,7 @@ class JdbcTable:
     schema: T.StructType
     properties: dict[str, str] = field(default_factory=dict)
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
         conformed = conform_by_position(rows, self.schema)
         conformed.write.jdbc(self.url, self.table, mode="append", properties=dict(self.properties))
 

@@ -8,8 +8,6 @@ because a file stream source needs a directory.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 AUDIT_EVENTS = "audit_events"
@@ -55,7 +53,7 @@ def stream_table(
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and os.path.isdir(local):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory():
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").load(folder)

@@ -23,16 +23,16 @@ Spark's own late-row filter removes nothing more.
 Both stages write each micro-batch to a sub-folder named after its batch id, replaced on
 retry, so a replayed micro-batch after a failure or restart does not duplicate output.
 Each call of a ``run_*`` function is one run: it resumes from the checkpoints if they
-exist, processes everything available, and stops.  With ``runner=ContinuousRun(interval)``
+exist, processes everything available, and stops; open windows and matches wait for the next run.  With ``runner=ContinuousRun(interval)``
 the same queries are started with a processing-time trigger and keep running instead.  ``finish=True`` appends an
 end-of-input marker (an event far in the future on a control stream) so the watermark
-passes every buffered row and window, as at the end of a bounded replay.
+passes every buffered row and window, as at the end of a bounded replay; a finished run takes no more input.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,12 +87,14 @@ class ContinuousRun:
 _run_available_now = BoundedRun()
 
 
-def print_rows(df: DataFrame, limit: int, label: str) -> None:
-    """Print up to ``limit`` rows of a micro-batch (console output is for watching only)."""
-    if limit > 0:
-        rows = df.take(limit)
+def print_rows(df: DataFrame, label: str) -> None:
+    """Print every row of a micro-batch where it is, on the executors."""
+
+    def print_partition(rows) -> None:
         for row in rows:
-            print(f"{label} {tuple(row)}", file=sys.stdout)
+            print(f"{label} {tuple(row)}", flush=True)
+
+    df.foreachPartition(print_partition)
 
 
 # --------------------------------------------------------------------------- stage 1
@@ -130,7 +132,11 @@ def run_admission(
         [T.StructField("batch", T.LongType()), T.StructField("max_evt", T.LongType())]
     )
 
+    finished = path_exists(spark, f"{run_dir}/control/marker=1")
+
     def handle(batch_df: DataFrame, batch_id: int) -> None:
+        if finished and not batch_df.isEmpty():
+            raise RuntimeError(f"{run_dir} was finished with an end-of-input marker; later records need a new run folder")
         prior = None
         if path_exists(spark, f"{admit}/progress"):
             progress = spark.read.parquet(f"{admit}/progress")
@@ -237,7 +243,7 @@ def run_registration_feed(
     topic: str,
     delay: str = "10 minutes",
     fail_on_rejects: bool = True,
-    print_limit: int = 20,
+    show: bool = True,
     runner=None,
 ) -> None:
     """Registration feed: decode, keep registrations, print as a retract stream, append to the sink.
@@ -247,6 +253,8 @@ def run_registration_feed(
     """
     checkpoint = f"{run_dir}/main/checkpoint"
     rejects_path = f"{run_dir}/rejects"
+    # Runs that share a sink keep their batches apart; a resumed run keeps its name.
+    run_name = hashlib.sha256(run_dir.rstrip("/").encode()).hexdigest()[:12]
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         batch_df.persist()
@@ -258,8 +266,9 @@ def run_registration_feed(
             )
             write_batch_once(rejects, f"{rejects_path}/batch={batch_id}")
             feed = select_registrations(decode.valid_rows(batch_df))
-            print_rows(as_retract_rows(feed), print_limit, "ihr_register +")
-            sink.append(feed, batch=str(batch_id))
+            sink.append(feed, batch=f"{run_name}-{batch_id}")
+            if show:
+                print_rows(as_retract_rows(feed), "ihr_register +")
         finally:
             batch_df.unpersist()
 
@@ -277,7 +286,8 @@ def run_minute_counts(
     arrival: str,
     reject_columns: tuple[str, ...],
     delay: str = "10 minutes",
-    finish: bool = True,
+    finish: bool = False,
+    fail_on_rejects: bool = True,
     runner=None,
 ) -> FolderTable:
     """Registrations per one-minute window, emitted once when the watermark closes it.
@@ -292,7 +302,7 @@ def run_minute_counts(
     run_admission(
         spark, source, run_dir, decode_batch=decode_batch, arrival=arrival, delay=delay, wide=False,
         reject_columns=reject_columns, cache_decoded=decode_batch is not typed_events_decoder,
-        runner=runner,
+        runner=runner, fail_on_rejects=fail_on_rejects,
     )
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
@@ -314,7 +324,9 @@ def run_minute_counts(
     return out
 
 
-MATCH_TABLE_SCHEMA = sequence_state.OUTPUT_SCHEMA
+MATCH_TABLE_SCHEMA = T.StructType([
+    T.StructField(f.name, T.TimestampType() if f.name.endswith("_time") else f.dataType) for f in sequence_state.OUTPUT_SCHEMA
+])
 
 
 def run_sequence_matcher(
@@ -328,8 +340,9 @@ def run_sequence_matcher(
     wide: bool = True,
     within: str = "60 minutes",
     delay: str = "1 minute",
-    finish: bool = True,
-    print_limit: int = 20,
+    finish: bool = False,
+    fail_on_rejects: bool = True,
+    show: bool = True,
     runner=None,
 ) -> FolderTable:
     """Login → résumé run → other action matches, appended as they are found."""
@@ -338,7 +351,7 @@ def run_sequence_matcher(
     run_admission(
         spark, source, run_dir, decode_batch=decode_batch, arrival=arrival, delay=delay, wide=wide,
         reject_columns=reject_columns, cache_decoded=decode_batch is not typed_events_decoder,
-        runner=runner,
+        runner=runner, fail_on_rejects=fail_on_rejects,
     )
     matcher = sequence_state.make_matcher(DESKTOP_LOGIN, RESUME_PROCESSING, within_us)
 
@@ -346,13 +359,15 @@ def run_sequence_matcher(
         # Write first, then print from what was written: the stateful output is computed
         # once, and the console shows exactly the appended rows.
         out.append(batch_df, batch=str(batch_id))
-        print_rows(out.read_batch(spark, str(batch_id)).select("userid", "modulename"), print_limit, "match")
+        if show:
+            print_rows(out.read_batch(spark, str(batch_id)).select("userid", "modulename"), "match")
 
     def build():
-        events = admitted_stream(spark, run_dir, wide).withWatermark("createdate1", delay)
-        keyed = events.select(
-            "userid", "_ctl", micros("createdate1").alias("_t"), "logid", "modulename", "createdate1"
-        )
+        # The matcher gets times as microseconds and ids as text, which pandas keeps exactly; the
+        # timestamp itself only drives the watermark and stays in the range that pandas can hold.
+        events = admitted_stream(spark, run_dir, wide).withColumn("_t", micros("createdate1"))
+        events = events.withColumn("createdate1", F.least("createdate1", F.lit(END_OF_INPUT))).withWatermark("createdate1", delay)
+        keyed = events.select("userid", "_ctl", "_t", F.col("logid").cast("string").alias("logid"), "modulename", "createdate1")
         matches = keyed.groupBy("userid", "_ctl").applyInPandasWithState(
             matcher,
             sequence_state.OUTPUT_SCHEMA,
@@ -360,6 +375,9 @@ def run_sequence_matcher(
             "append",
             "EventTimeTimeout",
         )
+        matches = matches.select(
+            *[F.timestamp_micros(f.name).alias(f.name) if f.name.endswith("_time") else f.name for f in MATCH_TABLE_SCHEMA]
+        )
         return (
             matches.writeStream.outputMode("append")
             .foreachBatch(handle)

@@ -28,8 +28,8 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("modulename", T.StringType(), True),
         T.StructField("start_logid", T.LongType(), True),
         T.StructField("end_logid", T.LongType(), True),
-        T.StructField("start_time", T.TimestampType(), True),
-        T.StructField("end_time", T.TimestampType(), True),
+        T.StructField("start_time", T.LongType(), True),
+        T.StructField("end_time", T.LongType(), True),
         T.StructField("resume_count", T.LongType(), True),
     ]
 )
@@ -117,15 +117,9 @@ def make_matcher(start_action: str, repeat_action: str, within_us: int):
             state.setTimeoutTimestamp(int(wake_ms))
 
         if out:
-            frame = pd.DataFrame(
-                out,
-                columns=["userid", "modulename", "start_logid", "end_logid", "start_time", "end_time", "resume_count"],
-            )
-            frame["start_time"] = pd.to_datetime(frame["start_time"], unit="us", utc=True)
-            frame["end_time"] = pd.to_datetime(frame["end_time"], unit="us", utc=True)
-            frame["userid"] = frame["userid"].astype("Int64")
-            frame["start_logid"] = frame["start_logid"].astype("Int64")
-            frame["end_logid"] = frame["end_logid"].astype("Int64")
-            yield frame
+            names = ["userid", "modulename", "start_logid", "end_logid", "start_time", "end_time", "resume_count"]
+            yield pd.DataFrame({
+                name: pd.array(values, dtype="string" if name == "modulename" else "Int64") for name, values in zip(names, zip(*out))
+            })
 
     return match_user

@@ -14,7 +14,7 @@ FIELDS = ["createdate", "importid", "ip", "logid", "moduledesc", "moduleid", "mo
           "moduletype", "orgid", "url", "userid", "username", "usertype"]
 INT32 = ["importid", "moduleid", "moduletype", "usertype"]
 INT64 = ["logid", "orgid", "userid"]
-ISO = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+ISO = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\Z")
 UTC = dt.timezone.utc
 
 

@@ -86,7 +86,7 @@ def test_topic_records_against_reference(spark, sf001, wide):
 
 
 def test_decoded_and_rejected_cover_every_record(spark, sf001):
-    valid = topics.audit_message_decode(spark, sf001).count()
+    valid = topics.audit_message_decode(spark, sf001, on_invalid="rejects").count()
     rejects = topics.audit_decode_rejects(spark, sf001)
     total = spark.read.parquet(f"{sf001}/audit_messages.parquet").count()
     assert valid + rejects.count() == total

@@ -29,7 +29,7 @@ def test_late_rows_small_buckets_match_direct_scan(spark, sf0001):
 
 
 def test_partition_disorder_blocks_do_not_change_result(spark, sf001):
-    decoded = topics.audit_message_decode(spark, sf001)
+    decoded = topics.audit_message_decode(spark, sf001, on_invalid="rejects")
     whole = sorted(tuple(r) for r in lateness.partition_disorder(decoded).collect())
     small = sorted(tuple(r) for r in lateness.partition_disorder(decoded, block=97).collect())
     assert whole == small

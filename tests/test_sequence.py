@@ -50,10 +50,10 @@ GOLDEN = [
 
 
 @pytest.mark.parametrize("spec,expected", GOLDEN)
-@pytest.mark.parametrize("hot_min_rows", [200_000, 1])
-def test_golden_sequences(spark, spec, expected, hot_min_rows):
+@pytest.mark.parametrize("bucket", ["365 days", "1 minute"])
+def test_golden_sequences(spark, spec, expected, bucket):
     events = build(spark, spec)
-    result = login_resume.login_resume_sequences(events, "60 minutes", hot_min_rows=hot_min_rows, hot_bucket="1 minute")
+    result = login_resume.login_resume_sequences(events, "60 minutes", bucket=bucket)
     got = sorted((r.start_logid, r.end_logid) for r in login_resume.match_ids(result).collect())
     assert got == sorted(expected)
     assert all(r.modulename == LOGIN for r in login_resume.match_rows(result).collect())
@@ -101,8 +101,8 @@ def test_random_against_sequential_scan(spark, seed):
     for within in ("60 minutes", "1440 minutes"):
         within_us = int(within.split()[0]) * 60_000_000
         exp_m, exp_c, exp_p = match_sequences(dict_rows, within_us)
-        for hot in (200_000, 20):
-            res = login_resume.login_resume_sequences(events, within, hot_min_rows=hot, hot_bucket="10 minutes")
+        for bucket in ("1 hour", "10 minutes"):
+            res = login_resume.login_resume_sequences(events, within, bucket=bucket)
             got_m = [(r.userid, r.start_logid, r.end_logid, r.resume_count) for r in login_resume.match_details(res).collect()]
             got_c = [tuple(r) for r in login_resume.candidate_rows(res).collect()]
             got_p = [(r.userid, r.start_logid, r.resume_count) for r in login_resume.pending_rows(res, within).collect()]
@@ -115,7 +115,7 @@ def test_table_against_sequential_scan(spark, sf001):
     events = spark.read.parquet(f"{sf001}/audit_events.parquet")
     rows = [r.asDict() for r in events.select("userid", "createdate1", "logid", "modulename").collect()]
     exp_m, _, _ = match_sequences(rows, 60 * 60_000_000)
-    res = login_resume.login_resume_sequences(events, hot_min_rows=500, hot_bucket="1 minute")
+    res = login_resume.login_resume_sequences(events, bucket="1 minute")
     got = [(r.userid, r.start_logid, r.end_logid, r.resume_count) for r in login_resume.match_details(res).collect()]
     assert collections.Counter(got) == collections.Counter(exp_m)
 
@@ -129,7 +129,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 
 
 def test_row_stage_shuffles_input_once(spark, sf001):
-    """Every input row crosses one hash exchange on (user, bucket); hot keys are broadcast."""
+    """Every input row crosses one hash exchange on (user, bucket), and nothing is broadcast."""
     from logsleuth.operators.sequence import sequence_row_stage
 
     events = spark.read.parquet(f"{sf001}/audit_events.parquet")
@@ -140,8 +140,7 @@ def test_row_stage_shuffles_input_once(spark, sf001):
         within="60 minutes", payload=["logid", "modulename", "orgid"],
     )
     plan = kept._jdf.queryExecution().executedPlan().toString()
-    main_path = plan.split("BroadcastExchange")[0]
-    assert main_path.count("Exchange hashpartitioning(_k0") == 1
-    assert "BroadcastExchange" in plan
+    assert plan.count("Exchange hashpartitioning(_k0") == 1
+    assert "BroadcastExchange" not in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "ReadSchema: struct<createdate1:timestamp,logid:bigint,modulename:string,orgid:bigint,userid:bigint>" in plan

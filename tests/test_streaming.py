@@ -52,7 +52,7 @@ def run_matcher(spark, feed, run_dir, finish=True):
     out = jobs.run_sequence_matcher(
         spark, feed.source(), run_dir, decode_batch=jobs.message_decoder("order_sql", wide=True),
         arrival="kafka_ts", reject_columns=("topic", "kafka_partition", "kafka_offset", "value"),
-        finish=finish, print_limit=0,
+        finish=finish, show=False,
     )
     return sorted((r.userid, r.start_logid, r.end_logid) for r in out.read(spark).collect())
 
@@ -107,7 +107,7 @@ def test_window_edges(spark, root):
               reg(3, "2024-03-01 00:01:00.000"), reg(4, "2024-03-01 00:30:00.000", "X")])
     out = jobs.run_minute_counts(
         spark, feed.source(), f"{root}/run", decode_batch=jobs.message_decoder("CepIhrTopic", wide=False),
-        arrival="kafka_ts", reject_columns=("topic", "kafka_partition", "kafka_offset", "value"),
+        arrival="kafka_ts", reject_columns=("topic", "kafka_partition", "kafka_offset", "value"), finish=True,
     )
     got = sorted((r.tumble_start, r.amt) for r in out.read(spark).collect())
     assert got == [(BASE, 2), (BASE + dt.timedelta(minutes=1), 1)]
@@ -186,7 +186,7 @@ def test_continuous_run_finds_matches_while_running(spark, root):
         out = jobs.run_sequence_matcher(
             spark, feed.source(), f"{root}/run", decode_batch=jobs.message_decoder("order_sql", wide=True),
             arrival="kafka_ts", reject_columns=("topic", "kafka_partition", "kafka_offset", "value"),
-            print_limit=0, runner=runner,
+            show=False, runner=runner,
         )
         found = []
         deadline = time.time() + 120
