@@ -80,9 +80,8 @@ def decode_json_column(
     one_object = F.from_json(
         F.concat(F.lit("["), F.col("_text"), F.lit("]")), T.ArrayType(wire_schema()), {"allowSingleQuotes": "false"}
     )
-    staged = staged.withColumn("_objects", F.when(parsable & F.col("_text").rlike(_ONE_OBJECT), one_object))
-    staged = staged.withColumn(WIRE, F.when(F.size("_objects") == 1, F.get("_objects", F.lit(0))))
-    staged = staged.withColumn(KEYS, F.when(F.col(WIRE).isNotNull(), F.json_object_keys("_text")))
+    only = F.transform(F.array(one_object), lambda objects: F.when(F.size(objects) == 1, objects[0]))[0]
+    staged = staged.withColumn(WIRE, F.when(parsable & F.col("_text").rlike(_ONE_OBJECT), only))
     wire = F.col(WIRE)
     event_time = parse_event_time(wire["createdate"])
     staged = staged.withColumn("_createdate1", event_time)
@@ -93,7 +92,7 @@ def decode_json_column(
 
     reason = (
         F.when(F.col("_pre").isNotNull(), F.col("_pre"))
-        .when(F.col(KEYS).isNull(), F.lit(NOT_OBJECT))
+        .when(wire.isNull(), F.lit(NOT_OBJECT))
         .when(F.col("_createdate1").isNull(), F.lit(NO_EVENT_TIME))
         .when(~integers_ok, F.lit(BAD_INTEGER))
     )
@@ -110,7 +109,7 @@ def decode_json_column(
         *[c for c in df.columns],
         F.col(REASON),
         *[F.when(valid, typed[n]).alias(n) for n in AUDIT_COLUMNS],
-        *([wire.alias(WIRE), F.col(KEYS)] if keep_wire else []),
+        *([wire.alias(WIRE), F.when(wire.isNotNull(), F.json_object_keys("_text")).alias(KEYS)] if keep_wire else []),
     )
     return out
 
