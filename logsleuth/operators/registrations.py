@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsleuth.schema import AUDIT_COLUMNS, REGISTRATION, RESUME_PROCESSING
+from logsleuth.functions.timecols import utc_day
+from logsleuth.schema import AUDIT_COLUMNS, DESKTOP_LOGIN, REGISTRATION, RESUME_PROCESSING
 
 # Columns of the registration feed: the audit columns with username renamed to staffname.
 FEED_COLUMNS = tuple("staffname" if c == "username" else c for c in AUDIT_COLUMNS)
@@ -45,3 +46,24 @@ def audit_view(events: DataFrame, name: str = "Ticker") -> DataFrame:
     view = events.select(*AUDIT_COLUMNS)
     view.createOrReplaceTempView(name)
     return view
+
+
+def activation_funnel(events: DataFrame) -> DataFrame:
+    """New users per day of registration, and how many of them went on to log in and to process a résumé.
+
+    Each step is a user's first row of its action at or after the step before.  Only one row per user
+    is kept between steps, so each step is a join with that small side and a map-side combined minimum.
+    """
+    rows = events.where(F.col("userid").isNotNull() & F.col("createdate1").isNotNull()).select("userid", "createdate1", "modulename")
+
+    def first_after(action: str, step: str, before: DataFrame, since: str) -> DataFrame:
+        later = rows.where(F.col("modulename") == action).join(before, "userid").where(F.col("createdate1") >= F.col(since))
+        return later.groupBy("userid").agg(F.min("createdate1").alias(step))
+
+    registered = rows.where(F.col("modulename") == REGISTRATION).groupBy("userid").agg(F.min("createdate1").alias("registered_at"))
+    logged_in = first_after(DESKTOP_LOGIN, "logged_in_at", registered, "registered_at")
+    processed = first_after(RESUME_PROCESSING, "processed_at", logged_in, "logged_in_at")
+    users = registered.join(logged_in, "userid", "left").join(processed, "userid", "left")
+    return users.groupBy(utc_day("registered_at").alias("day")).agg(
+        F.count("*").alias("registered"), F.count("logged_in_at").alias("logged_in"), F.count("processed_at").alias("processed")
+    )

@@ -261,3 +261,22 @@ SELECT make_timestamp(epoch_us(createdate1)) AS createdate, importid, ip, logid,
 FROM audit_events
 WHERE modulename = '注册' AND (moduletype IS NULL OR moduletype BETWEEN -2147483648 AND 2147483647)
 """
+
+
+def registration_activation_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """New accounts per day of registration, followed to their first login and first résumé action."""
+    return registrations.activation_funnel(audit_events(spark, folder))
+
+
+REGISTRATION_ACTIVATION_FUNNEL_SQL = """
+WITH e AS (SELECT userid, epoch_us(createdate1) AS t, modulename FROM audit_events
+           WHERE userid IS NOT NULL AND createdate1 IS NOT NULL),
+r AS (SELECT userid, min(t) AS t FROM e WHERE modulename = '注册' GROUP BY 1),
+l AS (SELECT e.userid, min(e.t) AS t FROM e JOIN r ON e.userid = r.userid AND e.t >= r.t
+      WHERE modulename = 'PC登录' GROUP BY 1),
+p AS (SELECT e.userid, min(e.t) AS t FROM e JOIN l ON e.userid = l.userid AND e.t >= l.t
+      WHERE modulename = '简历处理' GROUP BY 1)
+SELECT CAST(make_timestamp((r.t // 86400000000) * 86400000000) AS DATE) AS day,
+       count(*) AS registered, count(l.t) AS logged_in, count(p.t) AS processed
+FROM r LEFT JOIN l USING (userid) LEFT JOIN p USING (userid) GROUP BY 1
+"""

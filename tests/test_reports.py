@@ -20,6 +20,7 @@ CASES = [
     (history.registrations_per_window, history.REGISTRATIONS_PER_WINDOW_SQL),
     (history.action_counts_per_minute, history.ACTION_COUNTS_PER_MINUTE_SQL),
     (history.registrations_per_org_day, history.REGISTRATIONS_PER_ORG_DAY_SQL),
+    (history.registration_activation_funnel, history.REGISTRATION_ACTIVATION_FUNNEL_SQL),
     (history.busiest_users, history.BUSIEST_USERS_SQL),
     (history.duplicate_delivery_report, history.DUPLICATE_DELIVERY_REPORT_SQL),
     (history.lateness_profile, history.LATENESS_PROFILE_SQL),
