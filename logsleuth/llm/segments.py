@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 #: Segments kept per worker before the table starts afresh (about 200 bytes each).
-CACHE_LIMIT = 1_000_000
+CACHE_LIMIT = 700_000
 
 
 class SegmentCache(dict):
