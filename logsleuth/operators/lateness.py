@@ -6,16 +6,14 @@ before ``r``.  ``M`` is a running maximum over the whole arrival order, which a
 unpartitioned window would compute in one task.  Here it is computed in two levels:
 
 1. rows are grouped into arrival buckets (``bucket``, default one minute) and each bucket's
-   greatest event time is taken with a partial aggregate;
-2. a prefix maximum over the bucket table gives, for every bucket, the greatest event time
-   of all earlier buckets; it is itself taken in two levels (within runs of buckets, then
-   across runs), so no step orders more than a small table in one place;
-3. within a bucket, a window over the distinct arrival instants (one row per instant,
-   after a partial aggregate) adds the instants of the same bucket that came earlier, and
-   the result is joined back to the rows by instant.
-
-The same scheme, with offset blocks instead of time buckets, measures disorder inside topic
-partitions.
+   greatest event time is taken with a partial aggregate; a prefix maximum over this small
+   table gives the greatest event time of all earlier buckets;
+2. a bucket's maxima tell which of its rows can be late at all.  Only for those is the exact
+   maximum looked up, by a window over the arrival instants that matter to them; all other
+   rows pass without a shuffle.
+
+The same bucket table, with offset blocks instead of time buckets, measures disorder inside
+topic partitions.
 """
 
 from __future__ import annotations
@@ -32,48 +30,31 @@ from logsleuth.functions.timecols import (
     parse_duration_micros,
     utc_day,
 )
+from logsleuth.session import new_run_dir
 
 DEFAULT_ARRIVAL_BUCKET = "1 minute"
 
 
-def _prefix_max_before(
-    rows: DataFrame,
-    group: list[str],
-    bucket_col: str,
-    order_col: str,
-    value_col: str,
-    out_col: str,
-    fanout: int = 1024,
-) -> DataFrame:
-    """Greatest ``value_col`` among rows of the same group with a smaller ``order_col``.
+def _bucket_maxima(rows: DataFrame, group: list[str], bucket: str, value: str, fanout: int = 1024) -> DataFrame:
+    """Per bucket its greatest ``value`` (``_top``) and that of all earlier buckets of its group (``_before``).
 
-    ``bucket_col`` must be a monotone function of ``order_col``.  ``order_col`` is a long;
-    rows with equal ``order_col`` do not see each other.
-
-    Rows are first reduced to one row per distinct ``order_col`` value (an "instant") with a
-    partial aggregate, so a burst of rows sharing an instant costs one row from then on.
-    Bucket maxima are combined in two levels (within runs of ``fanout`` buckets, then
-    across runs); inside a bucket a window runs over its instants, whose number is bounded
-    by the bucket's span, not by the number of rows.  The result is joined back to the rows
-    on the instant.
+    Bucket maxima are combined in two levels (within runs of ``fanout`` buckets, then across
+    runs), so no step orders more than a small table in one place.  The result is written to
+    the shared checkpoint folder, so Spark knows its size when it chooses how to join it.
     """
-    instants = rows.groupBy(*group, bucket_col, order_col).agg(F.max(value_col).alias("_imax"))
-    buckets = instants.groupBy(*group, bucket_col).agg(F.max("_imax").alias("_bmax")).withColumn(
-        "_run", F.floor(F.col(bucket_col) / F.lit(fanout)).cast("long")
-    )
-    within_run = Window.partitionBy(*group, "_run").orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_in_run", F.max("_bmax").over(within_run))
-    runs = buckets.groupBy(*group, "_run").agg(F.max("_bmax").alias("_rmax"))
+    buckets = rows.groupBy(*group, bucket).agg(F.max(value).alias("_top"))
+    buckets = buckets.withColumn("_run", F.floor(F.col(bucket) / F.lit(fanout)).cast("long"))
+    within_run = Window.partitionBy(*group, "_run").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_in_run", F.max("_top").over(within_run))
+    runs = buckets.groupBy(*group, "_run").agg(F.max("_top").alias("_run_top"))
     across = Window.partitionBy(*group).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_runs_before", F.max("_rmax").over(across)).drop("_rmax")
-    buckets = buckets.join(runs, on=group + ["_run"], how="inner").select(
-        *group, bucket_col, F.greatest(F.col("_in_run"), F.col("_runs_before")).alias("_before")
+    runs = runs.withColumn("_runs_before", F.max("_run_top").over(across)).drop("_run_top")
+    maxima = buckets.join(runs, on=group + ["_run"]).select(
+        *group, bucket, "_top", F.greatest("_in_run", "_runs_before").alias("_before")
     )
-    earlier = Window.partitionBy(*group, bucket_col).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    instants = instants.join(buckets, on=group + [bucket_col], how="inner").select(
-        *group, order_col, F.greatest(F.col("_before"), F.max("_imax").over(earlier)).alias(out_col)
-    )
-    return rows.join(instants, on=group + [order_col], how="inner")
+    path = new_run_dir(rows.sparkSession, "bucket-maxima")
+    maxima.write.parquet(path)
+    return rows.sparkSession.read.schema(maxima.schema).parquet(path)
 
 
 def mark_late(
@@ -84,15 +65,16 @@ def mark_late(
     arrival: str = "ingest_ts",
     bucket: str | int = DEFAULT_ARRIVAL_BUCKET,
     prior_max_us: int | None = None,
+    fanout: int = 1024,
 ) -> DataFrame:
     """Add ``_late`` and ``_max_before`` (epoch microseconds) to rows with an event time.
 
     ``_max_before`` is the greatest event time among rows that arrived strictly earlier,
     also counting ``prior_max_us`` (the greatest event time of everything seen before these
-    rows, as a stream carries it from one micro-batch to the next).  Rows with NULL event
-    time are dropped.
+    rows, as a stream carries it from one micro-batch to the next); it is NULL on rows that
+    no earlier row of their bucket could make late.  Rows with NULL event time are dropped.
     """
-    delay_us = parse_duration_micros(delay)
+    delay_us = F.lit(parse_duration_micros(delay))
     bucket_us = parse_duration_micros(bucket)
     staged = rows.where(F.col(time).isNotNull() & F.col(arrival).isNotNull()).select(
         "*",
@@ -100,13 +82,21 @@ def mark_late(
         F.floor(micros(arrival) / F.lit(bucket_us)).cast("long").alias("_ab"),
         micros(time).alias("_evt"),
     )
-    with_max = _prefix_max_before(staged, [], "_ab", "_arr", "_evt", "_max_before")
-    if prior_max_us is not None:
-        with_max = with_max.withColumn(
-            "_max_before", F.greatest(F.col("_max_before"), F.lit(prior_max_us).cast("long"))
-        )
-    late = F.col("_max_before").isNotNull() & (F.col("_evt") <= F.col("_max_before") - F.lit(delay_us))
-    return with_max.withColumn("_late", F.coalesce(late, F.lit(False))).drop("_arr", "_ab")
+    maxima = _bucket_maxima(staged.select("_ab", "_evt"), [], "_ab", "_evt", fanout)
+    before = F.greatest(F.col("_before"), F.lit(prior_max_us).cast("long"))
+    known = staged.join(maxima.select("_ab", "_top", before.alias("_before")), "_ab")
+    can_be_late = F.col("_evt") <= F.greatest("_before", "_top") - delay_us
+    raises = F.col("_before").isNull() | (F.col("_evt") > F.col("_before"))
+
+    instants = known.where(can_be_late | raises).groupBy("_ab", "_arr").agg(F.max("_evt").alias("_top"), F.first("_before").alias("_before"))
+    earlier = Window.partitionBy("_ab").orderBy("_arr").rowsBetween(Window.unboundedPreceding, -1)
+    instants = instants.select("_ab", "_arr", F.greatest("_before", F.max("_top").over(earlier)).alias("_max_before"))
+    judged = known.where(can_be_late).join(instants, ["_ab", "_arr"])
+    late = F.coalesce(F.col("_evt") <= F.col("_max_before") - delay_us, F.lit(False))
+    on_time = known.where(~can_be_late)
+    return judged.select(*rows.columns, "_evt", "_max_before", late.alias("_late")).union(
+        on_time.select(*rows.columns, "_evt", F.lit(None).cast("long"), F.lit(False))
+    )
 
 
 def late_rows(
@@ -199,8 +189,10 @@ def partition_disorder(
         F.floor(F.col("kafka_offset") / F.lit(block)).cast("long").alias("_blk"),
         micros(time).alias("_evt"),
     )
-    with_max = _prefix_max_before(rows, group, "_blk", "kafka_offset", "_evt", "_m")
-    lag_back = F.greatest(F.coalesce(F.col("_m") - F.col("_evt"), F.lit(0)), F.lit(0))
+    maxima = _bucket_maxima(rows, group, "_blk", "_evt").drop("_top")
+    earlier = Window.partitionBy(*group, "_blk").orderBy("kafka_offset").rangeBetween(Window.unboundedPreceding, -1)
+    with_max = rows.withColumn("_in_block", F.max("_evt").over(earlier)).join(maxima, [*group, "_blk"])
+    lag_back = F.greatest(F.greatest("_before", "_in_block") - F.col("_evt"), F.lit(0))
     return (
         with_max.select(*group, lag_back.alias("_back"))
         .groupBy(*group)

@@ -79,25 +79,22 @@ def literal_near_misses(events: DataFrame, literals: tuple[str, ...] = LITERALS)
 def duplicate_deliveries(events: DataFrame, key: str = "logid", arrival: str = "ingest_ts") -> DataFrame:
     """Keys held by two or more rows: copies, whether all copies agree, first and last arrival.
 
-    Copies agree when every column except the arrival time is equal, NULLs agreeing; this
-    is tested by comparing the smallest and the largest row of the group, which a partial
-    aggregate computes without gathering the group.
+    Copies agree when every column except the arrival time is equal, NULLs agreeing.  Rows are
+    compared by a 128-bit fingerprint of those columns, so only numbers of fixed width are
+    shuffled, and a partial aggregate combines a key's copies before that.
     """
-    content = [c for c in events.columns if c != arrival]
-    row = F.struct(*[F.col(c) for c in content])
-    grouped = events.where(F.col(key).isNotNull()).groupBy(key).agg(
+    content = [part for c in events.columns if c != arrival for part in (F.col(c), F.col(c).isNull())]
+    prints = {f"_p{seed}": F.xxhash64(F.lit(seed), *content) for seed in (1, 2)}
+    rows = events.where(F.col(key).isNotNull()).select(key, arrival, *[p.alias(name) for name, p in prints.items()])
+    grouped = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(row).alias("_lo"),
-        F.max(row).alias("_hi"),
+        *[of(name).alias(f"{name}_{end}") for name in prints for end, of in (("lo", F.min), ("hi", F.max))],
         F.min(arrival).alias("first_ingest"),
         F.max(arrival).alias("last_ingest"),
     )
+    identical = (F.col("_p1_lo") == F.col("_p1_hi")) & (F.col("_p2_lo") == F.col("_p2_hi"))
     return grouped.where(F.col("copies") >= 2).select(
-        key,
-        "copies",
-        F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
-        "first_ingest",
-        "last_ingest",
+        key, "copies", identical.alias("identical"), "first_ingest", "last_ingest"
     )
 
 

@@ -52,12 +52,13 @@ def test_prefix_levels_do_not_change_late_rows(spark, sf0001):
     events = spark.read.parquet(f"{sf0001}/audit_events.parquet")
     rows = [r.asDict() for r in events.select("logid", "createdate1", "ingest_ts").collect()]
     expected = collections.Counter(brute_late(rows, 60_000_000))
-    staged = events.select(
-        "logid", "createdate1", "ingest_ts",
-        F.unix_micros("ingest_ts").alias("_arr"), F.unix_micros("createdate1").alias("_evt"),
-        F.floor(F.unix_micros("ingest_ts") / F.lit(1_000_000)).cast("long").alias("_ab"),
-    ).where(F.col("createdate1").isNotNull())
     for fanout in (1, 7, 1024):
-        marked = lateness._prefix_max_before(staged, [], "_ab", "_arr", "_evt", "_m", fanout=fanout)
-        got = [r.logid for r in marked.where(F.col("_evt") <= F.col("_m") - 60_000_000).collect()]
-        assert collections.Counter(got) == expected
+        marked = lateness.mark_late(events, "1 minute", bucket="1 second", fanout=fanout)
+        assert marked.count() == sum(r["createdate1"] is not None for r in rows)
+        assert collections.Counter(r.logid for r in marked.where("_late").collect()) == expected
+
+
+def test_disorder_shuffles_rows_once(spark, sf0001):
+    decoded = topics.audit_message_decode(spark, sf0001, on_invalid="rejects")
+    plan = lateness.partition_disorder(decoded)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(topic") == 2  # the rows by block, then one partial result per task
