@@ -160,7 +160,7 @@ def decode_lines(lines: DataFrame, *, line_col: str = "line", wide_moduletype: b
     return decode_json_column(lines, body, wide_moduletype=wide_moduletype, pre_reason=blank)
 
 
-def _split(decoded: DataFrame, keep: Column) -> DataFrame:
+def select_rows(decoded: DataFrame, keep: Column) -> DataFrame:
     """Rows of ``decoded`` where ``keep`` holds, without re-running the decoder.
 
     A plain filter on ``reason`` would be pushed by the optimizer below the decoding
@@ -173,11 +173,11 @@ def _split(decoded: DataFrame, keep: Column) -> DataFrame:
 
 
 def valid_rows(decoded: DataFrame) -> DataFrame:
-    return _split(decoded, F.col(REASON).isNull())
+    return select_rows(decoded, F.col(REASON).isNull())
 
 
 def rejected_rows(decoded: DataFrame) -> DataFrame:
-    return _split(decoded, F.col(REASON).isNotNull())
+    return select_rows(decoded, F.col(REASON).isNotNull())
 
 
 def fail_on_rejects(decoded: DataFrame, describe: list[str]) -> None:
@@ -199,8 +199,9 @@ def keep_valid(
     on_invalid: str = FAIL,
     rejects_path: str | None = None,
     reject_columns: list[str] | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """The valid rows of ``decoded``, after dealing with the invalid ones.
+    """The valid rows of ``decoded`` (only ``columns``, where given), after dealing with the invalid ones.
 
     ``on_invalid``: ``fail`` raises :class:`DecodeError` naming the first invalid record
     (``describe`` columns); ``rejects`` writes the invalid records (``reject_columns`` and
@@ -211,12 +212,15 @@ def keep_valid(
     elif on_invalid == REJECTS:
         if not rejects_path:
             raise ValueError("rejects_path is required when invalid records go to a rejects output")
-        # Decode once: both outputs are read from the checkpointed result.
+        # Decode once: both outputs are read from the checkpointed result.  Valid rows need only
+        # their own columns there, so the raw record is kept for invalid ones alone.
         checkpoint_root(decoded.sparkSession)
-        decoded = decoded.checkpoint(eager=True)
-        rejected_rows(decoded).select(*(reject_columns or describe), REASON).write.mode("errorifexists").parquet(
-            rejects_path
-        )
+        columns = columns or decoded.columns
+        rejected = F.when(F.col(REASON).isNotNull(), F.struct(*(reject_columns or describe), REASON)).alias("_rejected")
+        split = decoded.select(*columns, rejected).checkpoint(eager=True)
+        split.where(F.col("_rejected").isNotNull()).select("_rejected.*").write.mode("errorifexists").parquet(rejects_path)
+        return split.where(F.col("_rejected").isNull()).select(*columns)
     elif on_invalid != DROP:
         raise ValueError(f"on_invalid must be {FAIL!r}, {REJECTS!r} or {DROP!r}, got {on_invalid!r}")
-    return valid_rows(decoded)
+    valid = valid_rows(decoded)
+    return valid.select(*columns) if columns else valid

@@ -8,9 +8,11 @@ reported with file name and line number through :func:`log_line_rejects`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsleuth.functions import decode
 from logsleuth.operators import login_resume, registrations, windows
+from logsleuth.plans.topics import audit_message_decode_wide
 from logsleuth.schema import AUDIT_COLUMNS, REGISTER_SINK_SCHEMA, SEQUENCE_TOPIC
 from logsleuth.session import new_run_dir
 from logsleuth.sinks.tables import FolderTable
@@ -36,23 +38,24 @@ def decoded_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_line_decode(
-    spark: SparkSession, folder: str, on_invalid: str = decode.REJECTS, rejects_path: str | None = None
+    spark: SparkSession, folder: str, on_invalid: str = decode.REJECTS, rejects_path: str | None = None,
+    columns: tuple[str, ...] = (*LINE_KEY, *AUDIT_COLUMNS), wide: bool = False,
 ) -> DataFrame:
-    """The 13 typed audit columns of every valid log line.
+    """The 13 typed audit columns of every valid log line, or those that ``columns`` names.
 
     Invalid lines are written with file name, line number and reason to a rejects folder
     (``on_invalid="fail"`` fails the job instead, ``"drop"`` skips them).
     """
     if on_invalid == decode.REJECTS and not rejects_path:
         rejects_path = new_run_dir(spark, "log-line-rejects")
-    valid = decode.keep_valid(
-        decoded_lines(spark, folder),
+    return decode.keep_valid(
+        decode.decode_lines(log_file_scan(spark, folder), wide_moduletype=wide),
         list(LINE_KEY),
         on_invalid=on_invalid,
         rejects_path=rejects_path,
         reject_columns=[*LINE_KEY, "line"],
+        columns=list(columns),
     )
-    return valid.select(*LINE_KEY, *AUDIT_COLUMNS)
 
 
 def log_line_rejects(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
@@ -65,13 +68,13 @@ def log_line_rejects(spark: SparkSession, folder: str, rejects_path: str | None
 
 def log_history_match_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Sequence matches (60 minutes) recomputed from the archived log lines."""
-    events = log_line_decode(spark, folder)
+    events = log_line_decode(spark, folder, columns=("userid", "createdate1", "logid", "modulename", "orgid"))
     return login_resume.match_ids(login_resume.login_resume_sequences(events))
 
 
 def log_history_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations per minute recomputed from the archived log lines."""
-    return windows.registrations_per_minute(log_line_decode(spark, folder))
+    return windows.registrations_per_minute(log_line_decode(spark, folder, columns=("createdate1", "modulename")))
 
 
 def log_history_registration_backfill(
@@ -82,12 +85,28 @@ def log_history_registration_backfill(
     Returns the rows in the feed layout (createdate1 ... staffname, usertype); the table
     holds the same rows under its own names.  ``table`` defaults to a fresh folder table.
     """
-    feed = registrations.select_registrations(log_line_decode(spark, folder))
+    feed = registrations.select_registrations(log_line_decode(spark, folder, columns=AUDIT_COLUMNS))
     sink = table or FolderTable(new_run_dir(spark, "ihr_register"), REGISTER_SINK_SCHEMA)
     sink.append(feed)
     return sink.read(spark).toDF(*registrations.FEED_COLUMNS)
 
 
+def audit_history_build(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """One history table from both topics and the log files, written to ``path``; each record once.
+
+    Deliveries are the same record when all 13 fields agree, NULLs agreeing.  Their numbers are kept
+    as ``topic_deliveries`` and ``file_deliveries``.  Records that do not decode go to rejects folders.
+    """
+    topic = audit_message_decode_wide(spark, folder, on_invalid=decode.REJECTS).select(*AUDIT_COLUMNS, F.lit(1).alias("_topic"))
+    files = log_line_decode(spark, folder, columns=AUDIT_COLUMNS, wide=True).withColumn("_topic", F.lit(0))
+    history = topic.union(files).groupBy(*AUDIT_COLUMNS).agg(
+        F.sum("_topic").alias("topic_deliveries"), F.sum(1 - F.col("_topic")).alias("file_deliveries")
+    )
+    path = path or new_run_dir(spark, "audit-history")
+    history.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def log_replay_job(
     spark: SparkSession, folder: str, topic: str = SEQUENCE_TOPIC, target: str | None = None, brokers: str | None = None
 ) -> DataFrame:

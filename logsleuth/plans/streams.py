@@ -2,20 +2,25 @@
 
 Each call reads the table as a file stream, runs the job to the end of the available input
 in a fresh run folder under the shared checkpoint folder, and returns the job's output
-table.  To resume a stopped job, call the ``run_*`` functions of
-:mod:`logsleuth.streaming.jobs` again with the same run folder.
+table.  The jobs that keep state get the table in arrival-ordered slices (``slices``; by
+default as many as its size asks for).  To resume a stopped job, call it again with the same
+``run_dir``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsleuth.operators.registrations import FEED_COLUMNS
+from logsleuth.plans.sequences import login_resume_match_detail
 from logsleuth.schema import REGISTER_SINK_SCHEMA, REGISTRATION_TOPIC, SEQUENCE_TOPIC
 from logsleuth.session import new_run_dir
 from logsleuth.sinks.tables import FolderTable
-from logsleuth.sources.tables import AUDIT_EVENTS, AUDIT_MESSAGES, stream_table
+from logsleuth.sources.tables import AUDIT_MESSAGES, audit_events, audit_messages, stream_table
+from logsleuth.sources.topics import scan_topic
 from logsleuth.streaming import jobs
+from logsleuth.streaming.replay import Replay
 
 RECORD_KEY = ("topic", "kafka_partition", "kafka_offset", "value")
 
@@ -39,51 +44,71 @@ def registration_feed_job(spark: SparkSession, folder: str, run_dir: str | None
 
 
 def registrations_per_minute_job(
-    spark: SparkSession, folder: str, run_dir: str | None = None, fail_on_rejects: bool = False
+    spark: SparkSession, folder: str, run_dir: str | None = None, fail_on_rejects: bool = False, slices: int | None = None
 ) -> DataFrame:
     """Per-minute registration counts as a running stream with a 10-minute watermark."""
     run_dir = run_dir or new_run_dir(spark, "registrations-per-minute")
-    out = jobs.run_minute_counts(
+    replay = Replay(spark, scan_topic(audit_messages(spark, folder), REGISTRATION_TOPIC), "kafka_ts", f"{run_dir}/replay", slices)
+    out = replay.run(lambda last: jobs.run_minute_counts(
         spark,
-        lambda: stream_table(spark, folder, AUDIT_MESSAGES),
+        replay.source,
         run_dir,
         decode_batch=jobs.message_decoder(REGISTRATION_TOPIC, wide=False),
         arrival="kafka_ts",
         reject_columns=RECORD_KEY,
-        finish=True,
+        finish=last,
         fail_on_rejects=fail_on_rejects,
-    )
+    ))
     return out.read(spark)
 
 
 def login_resume_match_job(
-    spark: SparkSession, folder: str, run_dir: str | None = None, fail_on_rejects: bool = False
+    spark: SparkSession, folder: str, run_dir: str | None = None, fail_on_rejects: bool = False, slices: int | None = None
 ) -> DataFrame:
     """The sequence job end to end over the sequence topic, with a 1-minute watermark."""
     run_dir = run_dir or new_run_dir(spark, "login-resume-match")
-    out = jobs.run_sequence_matcher(
+    replay = Replay(spark, scan_topic(audit_messages(spark, folder), SEQUENCE_TOPIC), "kafka_ts", f"{run_dir}/replay", slices)
+    out = replay.run(lambda last: jobs.run_sequence_matcher(
         spark,
-        lambda: stream_table(spark, folder, AUDIT_MESSAGES),
+        replay.source,
         run_dir,
         decode_batch=jobs.message_decoder(SEQUENCE_TOPIC, wide=True),
         arrival="kafka_ts",
         reject_columns=RECORD_KEY,
-        finish=True,
+        finish=last,
         fail_on_rejects=fail_on_rejects,
-    )
+    ))
     return out.read(spark).select("userid", "modulename", "start_logid", "end_logid")
 
 
-def login_resume_match_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+def login_resume_match_stream(
+    spark: SparkSession, folder: str, run_dir: str | None = None, slices: int | None = None
+) -> DataFrame:
     """The sequence matcher over typed audit rows read as a stream in arrival order."""
     run_dir = run_dir or new_run_dir(spark, "login-resume-stream")
-    out = jobs.run_sequence_matcher(
+    replay = Replay(spark, audit_events(spark, folder), "ingest_ts", f"{run_dir}/replay", slices)
+    out = replay.run(lambda last: jobs.run_sequence_matcher(
         spark,
-        lambda: stream_table(spark, folder, AUDIT_EVENTS),
+        replay.source,
         run_dir,
         decode_batch=jobs.typed_events_decoder,
         arrival="ingest_ts",
         reject_columns=("logid",),
-        finish=True,
-    )
+        finish=last,
+    ))
     return out.read(spark).select("userid", "modulename", "start_logid", "end_logid")
+
+
+def match_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches that the stream missed or wrongly reported because it dropped late rows.
+
+    One row per match that the stream (``streamed``) and the whole history (``actual``) hold a different
+    number of times; applying the differences to the streamed matches gives the actual ones.
+    """
+    match = ["userid", "start_logid", "end_logid"]
+    streamed = login_resume_match_stream(spark, folder).select(*match, F.lit(1).alias("_streamed"))
+    actual = login_resume_match_detail(spark, folder).select(*match, F.lit(0).alias("_streamed"))
+    counts = streamed.union(actual).groupBy(*match).agg(
+        F.sum("_streamed").alias("streamed"), F.sum(1 - F.col("_streamed")).alias("actual")
+    )
+    return counts.where(F.col("streamed") != F.col("actual"))

@@ -57,14 +57,14 @@ def decoded_messages(spark: SparkSession, folder: str, wide: bool = False, keep_
 def _decoded_columns(spark: SparkSession, decoded: DataFrame, on_invalid: str, rejects_path: str | None) -> DataFrame:
     if on_invalid == decode.REJECTS and not rejects_path:
         rejects_path = new_run_dir(spark, "audit-decode-rejects")
-    valid = decode.keep_valid(
+    return decode.keep_valid(
         decoded,
         list(KEY_COLUMNS),
         on_invalid=on_invalid,
         rejects_path=rejects_path,
         reject_columns=[*KEY_COLUMNS, "value"],
+        columns=[*KEY_COLUMNS, *AUDIT_COLUMNS],
     )
-    return valid.select(*KEY_COLUMNS, *AUDIT_COLUMNS)
 
 
 def audit_message_decode(
@@ -101,7 +101,7 @@ def event_time_parse(spark: SparkSession, folder: str) -> DataFrame:
     decoded = decoded_messages(spark, folder, keep_wire=True)
     has_member = F.col(decode.KEYS).isNotNull() & F.array_contains(F.col(decode.KEYS), "createdate")
     raw = F.col(decode.WIRE)["createdate"]
-    return decoded.where(has_member).select(
+    return decode.select_rows(decoded, has_member).select(
         *KEY_COLUMNS, raw.alias("createdate_raw"), parse_event_time(raw).alias("createdate1")
     )
 

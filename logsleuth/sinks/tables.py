@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logsleuth.storage import write_once
+
 
 class SinkSchemaError(ValueError):
     """The result does not fit the sink declaration; nothing was written."""
@@ -96,25 +98,6 @@ def split_by_fit(result: DataFrame, sink: T.StructType) -> tuple[DataFrame, Data
     return fitting, result.where(~ok)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Hadoop can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def write_batch_once(rows: DataFrame, path: str) -> None:
-    """Write one micro-batch's rows to ``path`` exactly once.
-
-    A completed write (marked by ``_SUCCESS``) is left alone, so a replayed micro-batch adds
-    nothing; a folder without the marker can only be an unfinished attempt of this same
-    batch by this job, and is replaced.
-    """
-    if path_exists(rows.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
-        return
-    rows.write.mode("overwrite").parquet(path)
-
-
 @dataclass
 class FolderTable:
     """A Parquet table in a folder; each batch is written once, to its own sub-folder."""
@@ -125,7 +108,7 @@ class FolderTable:
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows; a named batch that is already there is left alone, an unnamed one is always new."""
         conformed = conform_by_position(rows, self.schema)
-        write_batch_once(conformed, f"{self.path.rstrip('/')}/batch={batch or uuid.uuid4().hex}")
+        write_once(conformed, f"{self.path.rstrip('/')}/batch={batch or uuid.uuid4().hex}")
 
     def read_batch(self, spark: SparkSession, batch: str) -> DataFrame:
         """The rows one write added."""

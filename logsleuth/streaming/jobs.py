@@ -4,7 +4,8 @@ Layout of a job run folder (``run_dir``, on the shared checkpoint storage)::
 
     run_dir/
       admit/checkpoint      stage 1 query checkpoint (decode + lateness)
-      admit/progress/       greatest event time seen after each micro-batch
+      admit/progress/       greatest event time admitted after each micro-batch
+      admit/held/           rows of each micro-batch's last arrival instant
       admit/rows/           decoded, on-time rows, one sub-folder per micro-batch
       admit/rejects/        records that fail decoding, one sub-folder per micro-batch
       control/              end-of-input markers
@@ -15,17 +16,20 @@ Stage 1 is a ``foreachBatch`` query over the raw records: it decodes each micro-
 routes invalid records to ``rejects`` (or fails), and drops rows that are late for the
 job's delay by the per-row rule "event time at or before the greatest earlier event time
 minus the delay" (arrival order = the arrival column).  The greatest event time is carried
-from one micro-batch to the next in ``progress``, so the rule holds however the input is
-split.  Stage 2 reads the admitted rows as a file stream, declares the watermark with the
+from one micro-batch to the next in ``progress``.  More rows of a micro-batch's last arrival
+instant may follow in the next one, and they must not make each other late; so these rows are
+held until a later record arrives or the run is finished.  The rule thus holds however the
+input is split.  Stage 2 reads the admitted rows as a file stream, declares the watermark with the
 same delay and runs the stateful operator; because stage 1 already removed every late row,
 Spark's own late-row filter removes nothing more.
 
-Both stages write each micro-batch to a sub-folder named after its batch id, replaced on
-retry, so a replayed micro-batch after a failure or restart does not duplicate output.
+Both stages write each micro-batch to a sub-folder named after its batch id, which appears
+when it is complete and is left alone on a retry.  So stage 2 never reads half a micro-batch,
+and one replayed after a failure or restart does not duplicate output.
 Each call of a ``run_*`` function is one run: it resumes from the checkpoints if they
-exist, processes everything available, and stops; open windows and matches wait for the next run.  With ``runner=ContinuousRun(interval)``
-the same queries are started with a processing-time trigger and keep running instead.  ``finish=True`` appends an
-end-of-input marker (an event far in the future on a control stream) so the watermark
+exist, processes everything available, and stops; open windows and matches wait for the next
+run.  With ``runner=ContinuousRun(interval)`` the same queries are started with a
+processing-time trigger and keep running instead.  ``finish=True`` appends an end-of-input marker (an event far in the future on a control stream) so the watermark
 passes every buffered row and window, as at the end of a bounded replay; a finished run takes no more input.
 """
 
@@ -44,8 +48,9 @@ from logsleuth.functions.timecols import micros, parse_duration_micros
 from logsleuth.operators.lateness import mark_late
 from logsleuth.operators.registrations import as_retract_rows, is_registration, select_registrations
 from logsleuth.schema import AUDIT_COLUMNS, DESKTOP_LOGIN, RESUME_PROCESSING, audit_schema
-from logsleuth.sinks.tables import FolderTable, path_exists, write_batch_once
+from logsleuth.sinks.tables import FolderTable
 from logsleuth.sources.topics import scan_topic
+from logsleuth.storage import make_folder, path_exists, subfolders, write_once
 from logsleuth.streaming import sequence_state
 
 # Event time of the end-of-input marker: later than any real event, and still inside the
@@ -128,61 +133,75 @@ def run_admission(
     that are already typed.
     """
     admit = f"{run_dir}/admit"
-    progress_schema = T.StructType(
-        [T.StructField("batch", T.LongType()), T.StructField("max_evt", T.LongType())]
-    )
-
     finished = path_exists(spark, f"{run_dir}/control/marker=1")
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         if finished and not batch_df.isEmpty():
             raise RuntimeError(f"{run_dir} was finished with an end-of-input marker; later records need a new run folder")
-        prior = None
-        if path_exists(spark, f"{admit}/progress"):
-            progress = spark.read.parquet(f"{admit}/progress")
-            prior = progress.where(F.col("batch") < batch_id).agg(F.max("max_evt")).first()[0]
-        # Decoding is a narrow projection of the micro-batch's files; re-reading them for
-        # each output is cheaper than caching the decoded rows.
         decoded = decode_batch(batch_df)
         if cache_decoded:
             decoded = decoded.persist()
         try:
             if fail_on_rejects:
                 decode.fail_on_rejects(decoded, list(reject_columns))
-            write_batch_once(
+            write_once(
                 decode.rejected_rows(decoded).select(*reject_columns, decode.REASON),
                 f"{admit}/rejects/batch={batch_id}",
             )
-            valid = decode.valid_rows(decoded).select(*AUDIT_COLUMNS, F.col(arrival).alias("_arrival"))
-            marked = mark_late(valid, delay, time="createdate1", arrival="_arrival", prior_max_us=prior)
-            rows_path = f"{admit}/rows/batch={batch_id}"
-            write_batch_once(marked.where(~F.col("_late")).select(*ADMITTED_COLUMNS), rows_path)
+            rows = decode.valid_rows(decoded).select(*AUDIT_COLUMNS, F.col(arrival).alias("_arrival"))
+            prior, held = None, f"{admit}/held/batch={batch_id - 1}"
+            if batch_id > 0:
+                prior = _greatest_admitted(spark, run_dir, batch_id - 1)
+                rows = rows.union(spark.read.schema(_admitted_schema(wide)).parquet(held))
+            last = rows.agg(F.max(micros("_arrival"))).first()[0]
+            is_last = micros("_arrival") == F.lit(last).cast("long")
+            write_once(rows.where(is_last), f"{admit}/held/batch={batch_id}")
+            _admit(rows.where(~is_last), run_dir, str(batch_id), delay, prior)
         finally:
             if cache_decoded:
                 decoded.unpersist()
-        # The greatest event time so far, for the next micro-batch's lateness test.  The row
-        # holding a micro-batch's greatest event time is never late, so the admitted rows
-        # have it.
-        batch_max = spark.read.parquet(rows_path).agg(F.max(micros("createdate1"))).first()[0]
-        seen = max((x for x in (prior, batch_max) if x is not None), default=None)
-        write_batch_once(
-            spark.createDataFrame([(batch_id, seen)], progress_schema), f"{admit}/progress/batch_id={batch_id}"
-        )
 
     stream = source()
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{admit}/checkpoint")
     (runner or _run_available_now)(writer)
 
 
+def _greatest_admitted(spark: SparkSession, run_dir: str, batch_id: int) -> int | None:
+    """Greatest event time (epoch microseconds) of everything admitted up to a micro-batch."""
+    return spark.read.schema("max_evt long").parquet(f"{run_dir}/admit/progress/batch={batch_id}").first()[0]
+
+
+def _admit(rows: DataFrame, run_dir: str, batch: str, delay: str, prior: int | None) -> None:
+    """Write the on-time rows of a micro-batch for stage 2, then the greatest event time so far."""
+    spark = rows.sparkSession
+    path = f"{run_dir}/admit/rows/batch={batch}"
+    marked = mark_late(rows, delay, time="createdate1", arrival="_arrival", prior_max_us=prior)
+    write_once(marked.where(~F.col("_late")).select(*ADMITTED_COLUMNS), path)
+    # The row with the greatest event time is never late, so the admitted rows have it.
+    greatest = spark.read.schema(rows.schema).parquet(path).agg(F.max(micros("createdate1")).alias("max_evt"))
+    write_once(greatest.select(F.greatest("max_evt", F.lit(prior).cast("long")).alias("max_evt")), f"{run_dir}/admit/progress/batch={batch}")
+
+
+def _release_held(spark: SparkSession, run_dir: str, wide: bool, delay: str) -> None:
+    """Admit the rows still held when the input has ended; they arrived together, so one limit holds for all."""
+    batches = [int(name.partition("=")[2]) for name in subfolders(spark, f"{run_dir}/admit/held", "batch=")]
+    if batches:
+        rows = spark.read.schema(_admitted_schema(wide)).parquet(f"{run_dir}/admit/held/batch={max(batches)}")
+        greatest = _greatest_admitted(spark, run_dir, max(batches))
+        limit = F.lit(None if greatest is None else greatest - parse_duration_micros(delay)).cast("long")
+        on_time = F.col("createdate1").isNotNull() & (limit.isNull() | (micros("createdate1") > limit))
+        write_once(rows.where(on_time), f"{run_dir}/admit/rows/batch=end")
+
+
 def admitted_stream(spark: SparkSession, run_dir: str, wide: bool) -> DataFrame:
     """Stage 2 input: admitted rows plus the control stream, with a ``_ctl`` flag."""
     schema = _admitted_schema(wide)
     if not path_exists(spark, f"{run_dir}/admit/rows"):
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(f"{run_dir}/admit/rows")
+        make_folder(spark, f"{run_dir}/admit/rows")
     rows = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{run_dir}/admit/rows")
     control_path = f"{run_dir}/control"
     if not path_exists(spark, control_path):
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(control_path)
+        make_folder(spark, control_path)
     control = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(control_path)
     return rows.withColumn("_ctl", F.lit(False)).unionByName(control.withColumn("_ctl", F.lit(True)))
 
@@ -192,11 +211,11 @@ def _write_marker(spark: SparkSession, run_dir: str, wide: bool, n: int) -> None
     values = [None] * len(schema.fields)
     values[0] = END_OF_INPUT
     values[-1] = END_OF_INPUT
-    write_batch_once(spark.createDataFrame([tuple(values)], schema), f"{run_dir}/control/marker={n}")
+    write_once(spark.createDataFrame([tuple(values)], schema), f"{run_dir}/control/marker={n}")
 
 
 def _run_main(
-    spark: SparkSession, run_dir: str, build: Callable[[], object], finish: bool, wide: bool, runner=None
+    spark: SparkSession, run_dir: str, build: Callable[[], object], finish: bool, wide: bool, delay: str, runner=None
 ) -> None:
     if runner is not None:
         runner(build())
@@ -207,6 +226,8 @@ def _run_main(
         # and fires the remaining timeouts; where such micro-batches are switched off, a
         # second marker provides one.
         _write_marker(spark, run_dir, wide, 1)
+    if path_exists(spark, f"{run_dir}/control/marker=1"):
+        _release_held(spark, run_dir, wide, delay)
     _run_available_now(build())
     no_data_batches = spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled", "true")
     if finish and no_data_batches.lower() == "false":
@@ -264,7 +285,7 @@ def run_registration_feed(
             rejects = decode.rejected_rows(batch_df).select(
                 "topic", "kafka_partition", "kafka_offset", "value", decode.REASON
             )
-            write_batch_once(rejects, f"{rejects_path}/batch={batch_id}")
+            write_once(rejects, f"{rejects_path}/batch={batch_id}")
             feed = select_registrations(decode.valid_rows(batch_df))
             sink.append(feed, batch=f"{run_name}-{batch_id}")
             if show:
@@ -320,7 +341,7 @@ def run_minute_counts(
             .option("checkpointLocation", f"{run_dir}/main/checkpoint")
         )
 
-    _run_main(spark, run_dir, build, finish and runner is None, wide=False, runner=runner)
+    _run_main(spark, run_dir, build, finish and runner is None, wide=False, delay=delay, runner=runner)
     return out
 
 
@@ -384,5 +405,5 @@ def run_sequence_matcher(
             .option("checkpointLocation", f"{run_dir}/main/checkpoint")
         )
 
-    _run_main(spark, run_dir, build, finish and runner is None, wide, runner=runner)
+    _run_main(spark, run_dir, build, finish and runner is None, wide, delay, runner=runner)
     return out

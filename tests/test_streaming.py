@@ -97,6 +97,24 @@ def test_restart_keeps_open_run(spark, root):
     assert run_matcher(spark, feed, f"{root}/run") == [(1, 1, 3)]
 
 
+def test_equal_arrival_times_can_be_split_over_batches(spark, root):
+    rows = [message(1, 0, "L", 1, 30), message(2, 1, "R", 1, 30), message(4, 29, "X", 2, 30), message(3, 2, "X", 1, 30)]
+    for n, parts in enumerate(([rows], [rows[2:], rows[:2]])):
+        feed = Batches(spark, f"{root}/{n}")
+        for part in parts:
+            feed.add(part)
+        assert run_matcher(spark, feed, f"{root}/{n}/run") == [(1, 1, 3)]
+
+
+def test_slices_bound_what_a_batch_holds_and_not_the_result(spark, sf0001, tmp_path):
+    whole = collections.Counter(tuple(r) for r in streams.login_resume_match_stream(spark, sf0001).collect())
+    sliced = streams.login_resume_match_stream(spark, sf0001, str(tmp_path / "run"), slices=4)
+    assert collections.Counter(tuple(r) for r in sliced.collect()) == whole
+    rows = spark.read.parquet(str(tmp_path / "run" / "admit" / "rows" / "batch=*"))
+    sizes = [r["count"] for r in rows.groupBy(F.regexp_extract(F.input_file_name(), "batch=[^/]*", 0)).count().collect()]
+    assert len(sizes) >= 4 and max(sizes) < 0.4 * sum(sizes)
+
+
 def test_window_edges(spark, root):
     def reg(offset, ts, code="G"):
         body = {"createdate": ts, "logid": offset, "modulename": ACTION[code], "userid": 9}
@@ -181,6 +199,7 @@ def test_continuous_run_finds_matches_while_running(spark, root):
     feed = Batches(spark, root)
     feed.add([message(1, 0, "L", 1), message(2, 1, "R", 1), message(3, 2, "X", 1)])
     feed.add([message(4, 200, "X", 2)])
+    feed.add([message(5, 201, "X", 2)])  # the latest arrival instant waits for a later record
     runner = jobs.ContinuousRun("1 second")
     try:
         out = jobs.run_sequence_matcher(
