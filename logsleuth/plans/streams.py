@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from logsleuth.operators.registrations import FEED_COLUMNS
 from logsleuth.plans.sequences import login_resume_match_detail
+from logsleuth.plans.topics import LIVE_START
 from logsleuth.schema import REGISTER_SINK_SCHEMA, REGISTRATION_TOPIC, SEQUENCE_TOPIC
 from logsleuth.session import new_run_dir
 from logsleuth.sinks.tables import FolderTable
 from logsleuth.sources.tables import AUDIT_MESSAGES, audit_events, audit_messages, stream_table
-from logsleuth.sources.topics import scan_topic
+from logsleuth.sources.topics import scan_topic, scan_topic_after
+from logsleuth.storage import write_once
 from logsleuth.streaming import jobs
 from logsleuth.streaming.replay import Replay
 
@@ -43,6 +45,30 @@ def registration_feed_job(spark: SparkSession, folder: str, run_dir: str | None
     return sink.read(spark).toDF(*FEED_COLUMNS)
 
 
+def registration_feed_live(
+    spark: SparkSession, folder: str, run_dir: str | None = None, start_instant: str = LIVE_START, slices: int = 2
+) -> DataFrame:
+    """The registration feed that skips what the topic holds at its first start, stopped after each slice.
+
+    ``start_instant`` counts at the first start only: it is kept in ``run_dir``, and a later start goes on
+    where the last run ended.  Invalid records go to the run's rejects folder.
+    """
+    run_dir = run_dir or new_run_dir(spark, "registration-live")
+    write_once(spark.createDataFrame([(start_instant,)], "start_instant string"), f"{run_dir}/first-start")
+    first_start = spark.read.parquet(f"{run_dir}/first-start").first()[0]
+    replay = Replay(spark, audit_messages(spark, folder), "kafka_ts", f"{run_dir}/replay", slices)
+    sink = FolderTable(f"{run_dir}/ihr_register", REGISTER_SINK_SCHEMA)
+    replay.run(lambda last: jobs.run_registration_feed(
+        spark,
+        lambda: scan_topic_after(replay.source(), REGISTRATION_TOPIC, first_start),
+        run_dir,
+        sink,
+        topic=REGISTRATION_TOPIC,
+        fail_on_rejects=False,
+    ))
+    return sink.read(spark).toDF(*FEED_COLUMNS)
+
+
 def registrations_per_minute_job(
     spark: SparkSession, folder: str, run_dir: str | None = None, fail_on_rejects: bool = False, slices: int | None = None
 ) -> DataFrame:
@@ -99,6 +125,15 @@ def login_resume_match_stream(
     return out.read(spark).select("userid", "modulename", "start_logid", "end_logid")
 
 
+def stream_job_bad_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that the sequence job and the per-minute job set aside because they do not decode, with the reason."""
+    sequence, minutes = new_run_dir(spark, "login-resume-match"), new_run_dir(spark, "registrations-per-minute")
+    login_resume_match_job(spark, folder, sequence)
+    registrations_per_minute_job(spark, folder, minutes)
+    rejects = spark.read.schema("topic string, kafka_partition int, kafka_offset long, value binary, reason string")
+    return rejects.option("recursiveFileLookup", "true").parquet(f"{sequence}/admit/rejects", f"{minutes}/admit/rejects")
+
+
 def match_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Matches that the stream missed or wrongly reported because it dropped late rows.
 

@@ -1,4 +1,4 @@
-"""The history table and late corrections against direct counts."""
+"""The history table, the live feed, bad records and late corrections against direct counts."""
 
 import collections
 
@@ -37,3 +37,19 @@ def test_corrections_turn_streamed_matches_into_actual_ones(spark, data_root, si
         assert was != should_be and streamed[tuple(key)] == was
         streamed[tuple(key)] = should_be
     assert +streamed == actual
+
+
+@pytest.mark.parametrize("slices", [1, 3])
+def test_live_feed_delivers_what_arrives_after_the_first_start(spark, sf0001, slices):
+    later = topics.topic_scan_latest(spark, sf0001)
+    rows = decode.valid_rows(decode.decode_messages(later)).where("modulename = '注册'")
+    expected = counted(rows, AUDIT_COLUMNS)
+    live = streams.registration_feed_live(spark, sf0001, slices=slices)
+    assert counted(live.withColumnRenamed("staffname", "username"), AUDIT_COLUMNS) == expected and expected
+
+
+def test_jobs_set_every_bad_record_aside(spark, sf0001):
+    columns = ["topic", "kafka_partition", "kafka_offset", "value", "reason"]
+    wide = topics.message_rejects(topics.decoded_messages(spark, sf0001, wide=True)).where("topic = 'order_sql'")
+    narrow = topics.message_rejects(topics.decoded_messages(spark, sf0001)).where("topic = 'CepIhrTopic'")
+    assert counted(streams.stream_job_bad_records(spark, sf0001), columns) == counted(wide.union(narrow), columns)
