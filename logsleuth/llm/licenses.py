@@ -1,25 +1,19 @@
-"""License notices in texts, found by MinHash over windows and confirmed by shingle containment.
+"""License notices in texts, found by the word sequences that they share with known notices.
 
-A window is a sentence or line, alone and with the one after it.  Each window has one band per hash
-function: the smallest value over its five-word shingles.  A window that shares a proportion s of its
-shingles with a template's window meets it in at least one of b bands with probability 1 - (1 - s)**b,
-which is certain for a notice that stands there unchanged and 98 % at one half.  Templates found so are
-confirmed when the text holds at least 80 % of their shingles.
+Every run of five words of a text, across sentences and lines, is looked up among those of the notices
+("shingles").  Around each shared one, a window of about the notice's own length is checked: it must hold
+at least 80 % of the notice's shingles.  A lookup misses nothing, wherever a notice stands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CONTAINED = 0.8
 WORDS = 5
-#: One random mask per band; a band's hash function is the shingle's hash under exclusive or with it.
-BAND_MASKS = (
-    0x1B873593CC9E2D51, 0x5851F42D4C957F2D, 0x2545F4914F6CDD1D, 0x7FB5D329728EA185, 0x3C6EF372FE94F82B, 0x62A9D9ED799705F5,
-)
 
 #: Notices by license, as their publishers word them: short notices and opening paragraphs.
 TEMPLATES = (
@@ -51,36 +45,22 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")
 
 
-def _shingles(words: Column) -> Column:
-    """Hashes of all runs of five words; none for fewer words."""
-
-    def of(own: Column) -> Column:
-        starts = F.when(F.size(own) >= WORDS, F.sequence(F.lit(0), F.size(own) - WORDS)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(own, i + n) for n in range(WORDS)]))
-
-    return _bound(words, of)
-
-
-def _bands(shingles: Column) -> Column:
-    return F.array(*[F.array_min(F.transform(shingles, lambda h: h.bitwiseXOR(F.lit(mask)))) for mask in BAND_MASKS])
-
-
-def window_bands(text: Column) -> Column:
-    """The bands of all windows of a text; sentences under five words have none."""
-    sentences = F.split(F.lower(text), r"[\r\n]+|(?<=[.!?:;])\s+")
-    alone = F.transform(sentences, lambda sentence: _bound(_shingles(_words(sentence)), _bands))
+def _shingle(words: Column, start: Column) -> Column:
+    return F.xxhash64(*[F.get(words, start + n) for n in range(WORDS)])
 
-    def with_next(bands: Column) -> Column:
-        # The bands of two sentences' shingles are the smaller of their own bands.
-        pairs = F.transform(bands, lambda own, i: F.zip_with(own, F.get(bands, i + 1), lambda a, b: F.least(a, b)))
-        return F.concat(F.flatten(bands), F.flatten(F.filter(pairs, lambda pair: pair.isNotNull())))
 
-    return F.array_compact(_bound(alone, with_next))
+def _starts(words: Column) -> Column:
+    """Where the runs of five words start; none for fewer words."""
+    return F.when(F.size(words) >= WORDS, F.sequence(F.lit(0), F.size(words) - WORDS)).otherwise(F.array().cast("array<int>"))
 
 
-def _template_table(spark: SparkSession, templates) -> DataFrame:
+def _template_shingles(spark: SparkSession, templates) -> DataFrame:
+    """One row per template and distinct shingle, with the number of them all."""
     rows = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)], "template int, license string, notice string")
-    return rows.withColumn("shingles", F.array_distinct(_shingles(_words(F.lower("notice")))))
+    shingles = _bound(_words(F.lower("notice")), lambda own: F.array_distinct(F.transform(_starts(own), lambda i: _shingle(own, i))))
+    return rows.select("template", "license", shingles.alias("shingles")).select(
+        "template", "license", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", templates=TEMPLATES) -> DataFrame:
@@ -88,21 +68,25 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
 
     ``templates`` are pairs of a license and a notice of five words or more; they are few and are sent to
     every task.  Returns one row per key and license: ``key``, ``license``, ``contained`` (the largest share
-    of a notice's shingles in the text) and ``notices`` (how many notices match).  Null texts count as
-    empty; texts without a notice have no row; rows repeated under one key give one.
+    of a notice's shingles in one place of the text) and ``notices`` (how many notices match).  Null texts
+    count as empty; texts without a notice have no row; rows repeated under one key give one.
     """
-    known = _template_table(docs.sparkSession, templates)
-    bands = known.select("template", F.explode(F.array_distinct(window_bands(F.col("notice")))).alias("band")).collect()
-    holders: dict[int, list[int]] = {}
-    for row in bands:
-        holders.setdefault(row["band"], []).append(row["template"])
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    hits = F.array_distinct(F.filter(window_bands(F.col("text")), lambda band: band.isin(list(holders))))
-    by_band = known.sparkSession.createDataFrame([(b, t) for b, ts in holders.items() for t in ts], "band long, template int")
-    # The outer form spares a filter on the hits, which would compute the bands again.
-    found = rows.select("key", "text", F.explode_outer(hits).alias("band")).join(F.broadcast(by_band), "band")
-    found = found.groupBy("key", F.xxhash64("text").alias("row")).agg(F.first("text").alias("text"), F.collect_set("template").alias("templates"))
-    own = found.select("key", F.array_distinct(_shingles(_words(F.lower("text")))).alias("own"), F.explode("templates").alias("template"))
-    shared = F.size(F.array_intersect("own", "shingles")) / F.size("shingles")
-    checked = own.join(F.broadcast(known), "template").select("key", "license", shared.alias("contained")).where(F.col("contained") >= CONTAINED)
-    return checked.groupBy(F.col("key").alias(key), "license").agg(F.max("contained").alias("contained"), F.count("*").alias("notices"))
+    spark = docs.sparkSession
+    rows = _template_shingles(spark, templates).collect()
+    known = spark.createDataFrame(rows, "template int, license string, size int, shingle long")
+    wanted = list({row["shingle"] for row in rows})
+
+    def shared(own: Column) -> Column:
+        found = F.filter(_starts(own), lambda i: _shingle(own, i).isin(wanted))
+        return F.transform(found, lambda i: F.struct(i.alias("start"), _shingle(own, i).alias("shingle")))
+
+    content = F.coalesce(F.col(text), F.lit(""))
+    # The outer form spares a filter on the shared shingles, which would look them up again.
+    hits = docs.select(F.col(key).alias("key"), F.xxhash64(content).alias("row"), F.explode_outer(_bound(_words(F.lower(content)), shared)).alias("hit"))
+    hits = hits.select("key", "row", "hit.start", "hit.shingle").join(F.broadcast(known), "shingle")
+    # Starts are counted in lengths of the notice, with room for as many other words as may be missing.
+    at = F.col("start") * CONTAINED / F.col("size")
+    window = Window.partitionBy("key", "row", "template").orderBy(at).rangeBetween(0, 1)
+    held = F.size(F.collect_set("shingle").over(window)) / F.col("size")
+    checked = hits.select("key", "license", "template", held.alias("contained")).where(F.col("contained") >= CONTAINED)
+    return checked.groupBy(F.col("key").alias(key), "license").agg(F.max("contained").alias("contained"), F.countDistinct("template").alias("notices"))
