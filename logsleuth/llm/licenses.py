@@ -2,7 +2,8 @@
 
 Every run of five words of a text, across sentences and lines, is looked up among those of the notices
 ("shingles").  Around each shared one, a window of about the notice's own length is checked: it must hold
-at least 80 % of the notice's shingles.  A lookup misses nothing, wherever a notice stands.
+at least 80 % of the notice's shingles, and among them some with the license's name and version, which
+is all that tells the notices of related licenses apart.  A lookup misses nothing, wherever a notice stands.
 """
 
 from __future__ import annotations
@@ -25,6 +26,13 @@ TEMPLATES = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -35,6 +43,13 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 )
 
+#: Names and versions that tell related licenses apart.  Where a notice has one, the text must have it in the same place.
+TELLING = (
+    "apache license version 2", "gnu general public license", "gnu affero general public license", "gnu lesser general public license",
+    "version 3", "version 2", "version 2 1", "mozilla public license", "v 2 0", "attribution 4 0", "attribution noncommercial 4 0",
+    "by 4 0", "by sa 4 0", "by nc 4 0",
+)
+
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once."""
@@ -55,12 +70,19 @@ def _starts(words: Column) -> Column:
 
 
 def _template_shingles(spark: SparkSession, templates) -> DataFrame:
-    """One row per template and distinct shingle, with the number of them all."""
+    """One row per template and distinct shingle: how many the template has, and bits for the telling names in both."""
     rows = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)], "template int, license string, notice string")
-    shingles = _bound(_words(F.lower("notice")), lambda own: F.array_distinct(F.transform(_starts(own), lambda i: _shingle(own, i))))
-    return rows.select("template", "license", shingles.alias("shingles")).select(
-        "template", "license", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
+
+    def told(words: Column) -> Column:
+        spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+        return sum((F.when(F.contains(spaced, F.lit(f" {name} ")), 1 << bit).otherwise(0) for bit, name in enumerate(TELLING)), F.lit(0))
+
+    def shingles(own: Column) -> Column:
+        return F.array_distinct(F.transform(_starts(own), lambda i: F.struct(_shingle(own, i).alias("shingle"), told(F.slice(own, i + 1, WORDS)).alias("told"))))
+
+    split = rows.select("template", "license", _words(F.lower("notice")).alias("words"))
+    split = split.select("template", "license", told(F.col("words")).alias("must_tell"), shingles(F.col("words")).alias("shingles"))
+    return split.select("template", "license", "must_tell", F.size("shingles").alias("size"), F.inline("shingles"))
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", templates=TEMPLATES) -> DataFrame:
@@ -73,7 +95,7 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     """
     spark = docs.sparkSession
     rows = _template_shingles(spark, templates).collect()
-    known = spark.createDataFrame(rows, "template int, license string, size int, shingle long")
+    known = spark.createDataFrame(rows, "template int, license string, must_tell int, size int, shingle long, told int")
     wanted = list({row["shingle"] for row in rows})
 
     def shared(own: Column) -> Column:
@@ -88,5 +110,6 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     at = F.col("start") * CONTAINED / F.col("size")
     window = Window.partitionBy("key", "row", "template").orderBy(at).rangeBetween(0, 1)
     held = F.size(F.collect_set("shingle").over(window)) / F.col("size")
-    checked = hits.select("key", "license", "template", held.alias("contained")).where(F.col("contained") >= CONTAINED)
+    told = F.bit_or("told").over(window) == F.col("must_tell")
+    checked = hits.select("key", "license", "template", held.alias("contained"), told.alias("told")).where((F.col("contained") >= CONTAINED) & F.col("told"))
     return checked.groupBy(F.col("key").alias(key), "license").agg(F.max("contained").alias("contained"), F.countDistinct("template").alias("notices"))
