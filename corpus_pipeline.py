@@ -35,8 +35,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _kept(docs, near_copies.near_copies(docs))
+    """Keep one document of each group of near copies, which share 80 % of their shingles or more."""
+    return _kept(docs, near_copies.near_copies(docs, similar=80))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Near-duplicate texts by MinHash signatures and an exact check of their shingles.
 
 A text's set of five-word shingles is sketched by the smallest values of several hash functions,
-a few bits of each.  Texts that are similar enough differ in at most ``MOST_DIFFERENT`` places of
-the sketch, except with a probability under one in a thousand at the threshold itself.  The sketch is
-split into parts so that two such sketches must agree in one part but for the errors allowed there;
-each way to leave those places out gives a key, and texts that share a key are compared.
+a few bits of each.  The sketch is split into parts, and sketches of texts that are similar enough agree
+in one part but for a single place, except with a probability under one in a thousand at the threshold
+itself; a lower threshold takes more parts.  Each way to leave one place of a part out gives a key, and
+texts that share a key are compared.
 
 Comparing keeps groups and not pairs: texts are joined to a group by one link each, so a thousand
 copies give a thousand rows.  The groups of close sketches are then taken apart again by comparing the
@@ -13,6 +13,7 @@ full shingle sets of their members.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +28,8 @@ from logsleuth.llm.components import connected_components
 from logsleuth.session import checkpoint_root, new_run_dir
 
 WORDS = 5
-#: Links need ``100 * shared >= SIMILAR * all`` shingles.
-SIMILAR = 85
-#: Places of a sketch, and how many of them may differ between texts that are compared.
-PLACES, MOST_DIFFERENT = 32, 13
-#: Parts of the sketch.  With one error allowed in each, 2 * 7 > 13, so some part always fits.
-PARTS = np.array_split(np.arange(PLACES), 7)
+#: Places of a sketch, and the largest share of pairs at the threshold that its comparison may miss.
+PLACES, MISSED = 32, 0.001
 #: Sketches compared by one task at a time, and shingles that a task holds for the exact check.
 BLOCK_ROWS, BLOCK_SHINGLES = 65_536, 4_000_000
 
@@ -74,10 +71,20 @@ def sketch(own: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(48)).astype(np.uint16)
 
 
-def part_keys(sketches: np.ndarray) -> np.ndarray:
+def parts_for(similar: int) -> int:
+    """Parts that a sketch needs for texts that share ``similar`` percent of their shingles.
+
+    Sketches that differ in fewer than two places a part always have a part with one difference at most.
+    """
+    share = similar / 100
+    chances = [math.comb(PLACES, n) * (1 - share) ** n * share ** (PLACES - n) for n in range(PLACES + 1)]
+    return next(parts for parts in range(1, PLACES) if sum(chances[2 * parts :]) < MISSED)
+
+
+def part_keys(sketches: np.ndarray, parts: int) -> np.ndarray:
     """A row of keys per sketch: each part of it with each of its places left out."""
     keys = []
-    for number, part in enumerate(PARTS):
+    for number, part in enumerate(np.array_split(np.arange(PLACES), parts)):
         for left_out in part:
             key = np.full(len(sketches), number * PLACES + left_out + 1, np.uint64)
             for place in part[part != left_out]:
@@ -87,7 +94,7 @@ def part_keys(sketches: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1).astype(np.int64)
 
 
-def _sketched(docs: DataFrame) -> DataFrame:
+def _sketched(docs: DataFrame, parts: int) -> DataFrame:
     """Per text: ``id``, number of shingles, digest of the whole set, low bytes of the sketch, and keys."""
     schema = T.StructType([
         T.StructField("id", T.LongType()), T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType()),
@@ -103,7 +110,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None)
                 if len(own):
                     sketches[row] = sketch(own)
-            keys = part_keys(sketches)
+            keys = part_keys(sketches, parts)
             offsets = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
             low = sketches.astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
@@ -142,8 +149,8 @@ def spanning_links(ids: np.ndarray, near, start: np.ndarray | None = None) -> li
     return links
 
 
-def _close_sketches(members: DataFrame) -> DataFrame:
-    """Links between texts that share a key and have close sketches.
+def _close_sketches(members: DataFrame, parts: int) -> DataFrame:
+    """Links between texts that share a key and have close sketches, with fewer than two differences a part.
 
     Keys with very many texts are cut into blocks, and every two blocks meet in a task of their own.
     """
@@ -184,14 +191,14 @@ def _close_sketches(members: DataFrame) -> DataFrame:
             first = np.repeat(starts, sizes)
             several = np.repeat(sizes, sizes) > 1
             close = several.copy()
-            close[several] = (sketches[several] != sketches[first[several]]).sum(axis=1) <= MOST_DIFFERENT
+            close[several] = (sketches[several] != sketches[first[several]]).sum(axis=1) < 2 * parts
             # Most groups hold texts that are all close to the first; only the others need more comparisons.
             linked = close & (np.arange(len(ids)) != first)
             links = [np.stack([ids[first[linked]], ids[linked]], axis=1)]
             for start in np.unique(first[several & ~close]):
                 rows = slice(start, start + sizes[np.searchsorted(starts, start)])
                 own = sketches[rows]
-                near = lambda row, others: (own[others] != own[row]).sum(axis=1) <= MOST_DIFFERENT
+                near = lambda row, others: (own[others] != own[row]).sum(axis=1) < 2 * parts
                 links.append(np.array(spanning_links(ids[rows], near), np.int64).reshape(-1, 2))
             a, b = np.unique(np.concatenate(links), axis=0).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -205,7 +212,7 @@ def _joined(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray
     return ids, sketches, np.concatenate([[0], changes])
 
 
-def _similar_texts(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def _similar_texts(docs: DataFrame, groups: DataFrame, similar: int) -> DataFrame:
     """Links between texts of one group whose full shingle sets are similar enough.
 
     ``groups`` has ``id``, ``component`` and ``n_shingles``.  Small groups share a task; large ones are cut
@@ -233,7 +240,7 @@ def _similar_texts(docs: DataFrame, groups: DataFrame) -> DataFrame:
             starts = np.concatenate([[0], np.cumsum(sizes)])
 
             def near(row: int, others: np.ndarray) -> np.ndarray:
-                could = 100 * np.minimum(sizes[others], sizes[row]) >= SIMILAR * np.maximum(sizes[others], sizes[row])
+                could = 100 * np.minimum(sizes[others], sizes[row]) >= similar * np.maximum(sizes[others], sizes[row])
                 found = np.zeros(len(others), bool)
                 if could.any():
                     some = others[could]
@@ -242,7 +249,7 @@ def _similar_texts(docs: DataFrame, groups: DataFrame) -> DataFrame:
                         shared = hits[starts[some + 1]] - hits[starts[some]]
                     else:
                         shared = np.array([_held(sets[i], sets[row]).sum() for i in some])
-                    found[could] = 100 * shared >= SIMILAR * (sizes[some] + sizes[row] - shared)
+                    found[could] = 100 * shared >= similar * (sizes[some] + sizes[row] - shared)
                 return found
 
             links += spanning_links(group["id"].to_numpy(), near)
@@ -256,9 +263,11 @@ def _held(values: np.ndarray, own: np.ndarray) -> np.ndarray:
     return own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
 
 
-def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", similar: int = 85) -> DataFrame:
     """Group texts that chains of near copies connect.
 
+    Near copies have at least ``similar`` percent of all their shingles in common.
+
     Returns one row per input row: ``key``, ``n_shingles``, ``component_id`` (the smallest key in its
     group, its own where it stands alone) and ``kept`` (whether it is that key).  Null texts count as empty; texts
     without words are linked with nothing, not even each other.  A null key stands alone with a null
@@ -266,16 +275,17 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     checkpoint_root(docs.sparkSession)
-    sketched = _sketched(rows).checkpoint()
+    parts = parts_for(similar)
+    sketched = _sketched(rows, parts).checkpoint()
     filled = sketched.where("id is not null and n_shingles > 0")
     # Equal sets need no comparison: the smallest key of each goes on for all.
     same = filled.groupBy("digest").agg(F.min("id").alias("first"))
     copies = filled.join(same, "digest").select("id", "first").where("id != first")
     members = filled.join(same.withColumnRenamed("first", "id"), ["digest", "id"], "left_semi").dropDuplicates(["id"])
-    groups = connected_components(_close_sketches(members))
+    groups = connected_components(_close_sketches(members, parts))
     candidates = groups.select(F.col("node").alias("id"), "component").union(groups.select(F.col("component").alias("id"), "component").distinct())
     candidates = candidates.join(sketched.select("id", "n_shingles").dropDuplicates(["id"]), "id")
-    links = _similar_texts(rows, candidates)
+    links = _similar_texts(rows, candidates, similar)
     found = connected_components(links.union(copies.toDF("a", "b")))
     return (
         sketched.select("id", "n_shingles").join(found.withColumnRenamed("node", "id"), "id", "left")
