@@ -13,7 +13,7 @@ from logsleuth.llm import exact_copies, near_copies, packing, queries, secrets,
 from logsleuth.session import checkpoint_root, new_run_dir
 from logsleuth.sources.tables import read_table
 
-_SCORE = "_toxicity"
+_SCORE, _ROW = "_toxicity", "_row"
 
 
 def _kept(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -30,8 +30,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _kept(docs, exact_copies.exact_copies(docs))
+    """Keep one document of each text, and one row of it where it was delivered repeatedly."""
+    kept = exact_copies.exact_copies(docs).where("kept").select(F.concat_ws(":", "doc_id", "text_sha256").alias(_ROW)).distinct()
+    # Equal rows are combined within each task first, so many of them never meet in one.
+    rows = docs.withColumn(_ROW, F.concat_ws(":", "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256))).dropDuplicates([_ROW])
+    return rows.join(kept, _ROW, "left_semi").drop(_ROW)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
