@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsleuth.llm import exact_copies, licenses, near_copies, nearest, packing, piece_codec, secrets, site_lines, toxicity
+from logsleuth.llm import exact_copies, licenses, near_copies, nearest, packing, phrases, piece_codec, secrets, site_lines, toxicity
 from logsleuth.session import checkpoint_root
 from logsleuth.sources.tables import read_table
 
@@ -30,7 +30,6 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.nearest(vectors, F.col("vec_id") % 50 == 0)
 
 
-
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document and the text they decode to, as counts and digests."""
     encoded = piece_codec.encode_texts(read_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
@@ -97,3 +96,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     scored = toxicity.score_texts(docs, document_grammar(docs, folder))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
