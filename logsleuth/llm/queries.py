@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsleuth.llm import exact_copies, licenses, near_copies, nearest, packing, phrases, piece_codec, secrets, site_lines, toxicity
+from logsleuth.llm import exact_copies, licenses, near_copies, nearest, packing, passages, phrases, piece_codec, secrets, site_lines, toxicity
 from logsleuth.session import checkpoint_root
 from logsleuth.sources.tables import read_table
 
@@ -101,3 +101,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that an earlier one has, as counts and a digest."""
+    cleaned = passages.drop_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
