@@ -27,6 +27,8 @@ SHARD_BYTES = 64_000_000
 BITS = 27
 #: A longer phrase that holds this percentage of a phrase's occurrences replaces it.
 COVERED = 80
+#: Parts of a language that are ranked apart at first.
+PARTS = 32
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -186,7 +188,10 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", suppor
     covered = phrases.where("length > 2").select("lang", F.explode(inner).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     kept = scored.join(covered, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < COVERED * F.col("a")))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    # The best of each part of a language come first, so that no task ranks all its phrases.
+    order = F.desc("cut.score"), F.desc("a"), "phrase"
+    rank = lambda *parts: F.row_number().over(Window.partitionBy("lang", *parts).orderBy(*order))
+    parted = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).withColumn("rank", rank("part")).where(F.col("rank") <= best)
+    ranked = parted.withColumn("rank", rank()).where(F.col("rank") <= best)
     total = counts.where("phrase = ''").select("lang", F.col("a").alias("n"))
     return ranked.join(total, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
