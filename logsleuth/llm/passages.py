@@ -188,6 +188,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     # Whole texts that an earlier document has need no comparison of their parts.
     digests = rows.select("doc", "print", F.unhex(F.sha2("text", 256)).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("size")).where("size > 1").drop("size")
+    first = stored(first, "repeated-texts")  # small or not, Spark then knows its size
     copies = stored(digests.join(first, "digest").where("doc > first").select("doc", "print").distinct(), "copied-texts")
     single = rows.join(copies, ["doc", "print"], "left_anti")
 
