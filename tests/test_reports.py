@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from logsleuth.plans import history, logs, sequences, topics
+from logsleuth.plans import behaviour, history, logs, sequences, topics
 
 TABLES = ("audit_events", "audit_messages", "log_lines")
 
@@ -37,6 +37,9 @@ CASES = [
     (sequences.matches_per_org_day, sequences.MATCHES_PER_ORG_DAY_SQL),
     (sequences.matches_per_user, sequences.MATCHES_PER_USER_SQL),
     (sequences.resume_run_lengths, sequences.RESUME_RUN_LENGTHS_SQL),
+    (behaviour.sequence_match_sessions, behaviour.SEQUENCE_MATCH_SESSIONS_SQL),
+    (behaviour.action_path_counts, behaviour.ACTION_PATH_COUNTS_SQL),
+    (behaviour.unusual_sessions, behaviour.UNUSUAL_SESSIONS_SQL),
     (topics.topic_scan_earliest, topics.TOPIC_SCAN_EARLIEST_SQL),
     (topics.topic_scan_latest, topics.TOPIC_SCAN_LATEST_SQL),
     (topics.topic_partition_summary, topics.TOPIC_PARTITION_SUMMARY_SQL),
