@@ -78,7 +78,7 @@ def decode_json_column(
     parsable = F.col("_pre").isNull()
     # Read as the only element of an array, so that anything after the object makes it invalid.
     one_object = F.from_json(
-        F.concat(F.lit("["), F.col("_text"), F.lit("]")), T.ArrayType(wire_schema()), {"allowSingleQuotes": "false"}
+        F.concat(F.lit("["), F.col("_text"), F.lit("]")), T.ArrayType(wire_schema()), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     )
     only = F.transform(F.array(one_object), lambda objects: F.when(F.size(objects) == 1, objects[0]))[0]
     staged = staged.withColumn(WIRE, F.when(parsable & F.col("_text").rlike(_ONE_OBJECT), only))

@@ -12,17 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsleuth.functions.timecols import utc_day
 from logsleuth.operators.registrations import FEED_COLUMNS
 from logsleuth.plans.sequences import login_resume_match_detail
 from logsleuth.plans.topics import LIVE_START
 from logsleuth.schema import REGISTER_SINK_SCHEMA, REGISTRATION_TOPIC, SEQUENCE_TOPIC
 from logsleuth.session import new_run_dir
 from logsleuth.sinks.tables import FolderTable
-from logsleuth.sources.tables import AUDIT_MESSAGES, audit_events, audit_messages, stream_table
+from logsleuth.sources.tables import AUDIT_EVENTS, AUDIT_MESSAGES, audit_events, audit_messages, stream_table
 from logsleuth.sources.topics import scan_topic, scan_topic_after
 from logsleuth.storage import write_once
 from logsleuth.streaming import jobs
-from logsleuth.streaming.replay import Replay
+from logsleuth.streaming.replay import OneBatchPerSlice, Replay
 
 RECORD_KEY = ("topic", "kafka_partition", "kafka_offset", "value")
 
@@ -69,12 +70,21 @@ def registration_feed_live(
     return sink.read(spark).toDF(*FEED_COLUMNS)
 
 
+def _topic_replay(spark: SparkSession, folder: str, topic: str, run_dir: str, slices: int | None) -> Replay:
+    """The captured records of a topic in order of arrival."""
+    whole = lambda: scan_topic(stream_table(spark, folder, AUDIT_MESSAGES), topic)
+    return Replay(spark, scan_topic(audit_messages(spark, folder), topic), "kafka_ts", f"{run_dir}/replay", slices, whole=whole)
+
+
 def registrations_per_minute_job(
-    spark: SparkSession, folder: str, run_dir: str | None = None, fail_on_rejects: bool = False, slices: int | None = None
+    spark: SparkSession, folder: str, run_dir: str | None = None, fail_on_rejects: bool = True, slices: int | None = None
 ) -> DataFrame:
-    """Per-minute registration counts as a running stream with a 10-minute watermark."""
+    """Per-minute registration counts as a running stream with a 10-minute watermark.
+
+    A bad record fails the job; without ``fail_on_rejects`` it goes to the run's rejects folder.
+    """
     run_dir = run_dir or new_run_dir(spark, "registrations-per-minute")
-    replay = Replay(spark, scan_topic(audit_messages(spark, folder), REGISTRATION_TOPIC), "kafka_ts", f"{run_dir}/replay", slices)
+    replay = _topic_replay(spark, folder, REGISTRATION_TOPIC, run_dir, slices)
     out = replay.run(lambda last: jobs.run_minute_counts(
         spark,
         replay.source,
@@ -89,11 +99,14 @@ def registrations_per_minute_job(
 
 
 def login_resume_match_job(
-    spark: SparkSession, folder: str, run_dir: str | None = None, fail_on_rejects: bool = False, slices: int | None = None
+    spark: SparkSession, folder: str, run_dir: str | None = None, fail_on_rejects: bool = True, slices: int | None = None
 ) -> DataFrame:
-    """The sequence job end to end over the sequence topic, with a 1-minute watermark."""
+    """The sequence job end to end over the sequence topic, with a 1-minute watermark.
+
+    A bad record fails the job; without ``fail_on_rejects`` it goes to the run's rejects folder.
+    """
     run_dir = run_dir or new_run_dir(spark, "login-resume-match")
-    replay = Replay(spark, scan_topic(audit_messages(spark, folder), SEQUENCE_TOPIC), "kafka_ts", f"{run_dir}/replay", slices)
+    replay = _topic_replay(spark, folder, SEQUENCE_TOPIC, run_dir, slices)
     out = replay.run(lambda last: jobs.run_sequence_matcher(
         spark,
         replay.source,
@@ -112,7 +125,8 @@ def login_resume_match_stream(
 ) -> DataFrame:
     """The sequence matcher over typed audit rows read as a stream in arrival order."""
     run_dir = run_dir or new_run_dir(spark, "login-resume-stream")
-    replay = Replay(spark, audit_events(spark, folder), "ingest_ts", f"{run_dir}/replay", slices)
+    whole = lambda: stream_table(spark, folder, AUDIT_EVENTS)
+    replay = Replay(spark, audit_events(spark, folder), "ingest_ts", f"{run_dir}/replay", slices, whole=whole)
     out = replay.run(lambda last: jobs.run_sequence_matcher(
         spark,
         replay.source,
@@ -125,11 +139,19 @@ def login_resume_match_stream(
     return out.read(spark).select("userid", "modulename", "start_logid", "end_logid")
 
 
+def stream_late_rows(spark: SparkSession, folder: str, delay: str = "1 minute", run_dir: str | None = None) -> DataFrame:
+    """What a stream with a watermark receives, drops as late and admits, a micro-batch for each day of arrival."""
+    run_dir = run_dir or new_run_dir(spark, "late-rows")
+    replay = Replay(spark, audit_events(spark, folder), "ingest_ts", f"{run_dir}/replay", by=utc_day("ingest_ts"))
+    counts = jobs.run_late_counts(spark, replay.source, run_dir, arrival="ingest_ts", delay=delay, runner=OneBatchPerSlice(replay))
+    return counts.select(utc_day("first_arrival").alias("day"), "received", "no_event_time", "late", "admitted")
+
+
 def stream_job_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records that the sequence job and the per-minute job set aside because they do not decode, with the reason."""
     sequence, minutes = new_run_dir(spark, "login-resume-match"), new_run_dir(spark, "registrations-per-minute")
-    login_resume_match_job(spark, folder, sequence)
-    registrations_per_minute_job(spark, folder, minutes)
+    login_resume_match_job(spark, folder, sequence, fail_on_rejects=False)
+    registrations_per_minute_job(spark, folder, minutes, fail_on_rejects=False)
     rejects = spark.read.schema("topic string, kafka_partition int, kafka_offset long, value binary, reason string")
     return rejects.option("recursiveFileLookup", "true").parquet(f"{sequence}/admit/rejects", f"{minutes}/admit/rejects")
 

@@ -4,12 +4,13 @@ Layout of a job run folder (``run_dir``, on the shared checkpoint storage)::
 
     run_dir/
       admit/checkpoint      stage 1 query checkpoint (decode + lateness)
-      admit/progress/       greatest event time admitted after each micro-batch
+      admit/progress/       greatest event time after each micro-batch, and what it received, dropped and admitted
       admit/held/           rows of each micro-batch's last arrival instant
       admit/rows/           decoded, on-time rows, one sub-folder per micro-batch
       admit/rejects/        records that fail decoding, one sub-folder per micro-batch
       control/              end-of-input markers
-      main/checkpoint       stage 2 query checkpoint (stateful part)
+      main/checkpoint       stage 2 query checkpoint (per-minute counts)
+      state/                rows and open logins that the sequence matcher carries on
       out/                  result table, one sub-folder per micro-batch
 
 Stage 1 is a ``foreachBatch`` query over the raw records: it decodes each micro-batch,
@@ -19,9 +20,11 @@ minus the delay" (arrival order = the arrival column).  The greatest event time
 from one micro-batch to the next in ``progress``.  More rows of a micro-batch's last arrival
 instant may follow in the next one, and they must not make each other late; so these rows are
 held until a later record arrives or the run is finished.  The rule thus holds however the
-input is split.  Stage 2 reads the admitted rows as a file stream, declares the watermark with the
-same delay and runs the stateful operator; because stage 1 already removed every late row,
-Spark's own late-row filter removes nothing more.
+input is split.
+
+The sequence matcher takes each micro-batch from there in the same query (see ``matching``).  The
+per-minute counts have a second stage, which reads the admitted rows as a file stream and declares the watermark
+with the same delay; because stage 1 already removed every late row, Spark's own late-row filter removes nothing more.
 
 Both stages write each micro-batch to a sub-folder named after its batch id, which appears
 when it is complete and is left alone on a retry.  So stage 2 never reads half a micro-batch,
@@ -29,8 +32,9 @@ and one replayed after a failure or restart does not duplicate output.
 Each call of a ``run_*`` function is one run: it resumes from the checkpoints if they
 exist, processes everything available, and stops; open windows and matches wait for the next
 run.  With ``runner=ContinuousRun(interval)`` the same queries are started with a
-processing-time trigger and keep running instead.  ``finish=True`` appends an end-of-input marker (an event far in the future on a control stream) so the watermark
-passes every buffered row and window, as at the end of a bounded replay; a finished run takes no more input.
+processing-time trigger and keep running instead.  ``finish=True`` appends an end-of-input marker (an event far in
+the future on a control stream) so the watermark passes every buffered row and window, as at the end of a
+bounded replay; a finished run takes no more input.
 """
 
 from __future__ import annotations
@@ -39,7 +43,7 @@ import datetime as dt
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,11 +51,12 @@ from logsleuth.functions import decode
 from logsleuth.functions.timecols import micros, parse_duration_micros
 from logsleuth.operators.lateness import mark_late
 from logsleuth.operators.registrations import as_retract_rows, is_registration, select_registrations
-from logsleuth.schema import AUDIT_COLUMNS, DESKTOP_LOGIN, RESUME_PROCESSING, audit_schema
+from logsleuth.operators.sequence import DEFAULT_BUCKET
+from logsleuth.schema import AUDIT_COLUMNS, audit_schema
 from logsleuth.sinks.tables import FolderTable
 from logsleuth.sources.topics import scan_topic
 from logsleuth.storage import make_folder, path_exists, subfolders, write_once
-from logsleuth.streaming import sequence_state
+from logsleuth.streaming.matching import MATCH_SCHEMA, match_step
 
 # Event time of the end-of-input marker: later than any real event, and still inside the
 # range pandas timestamps can hold.
@@ -107,6 +112,12 @@ def print_rows(df: DataFrame, label: str) -> None:
 
 ADMITTED_COLUMNS = AUDIT_COLUMNS + ("_arrival",)
 
+#: The greatest event time up to a micro-batch (epoch microseconds), what the micro-batch received, and what became of it.
+PROGRESS = (
+    T.StructType().add("greatest", "long").add("first_arrival", "timestamp").add("received", "long")
+    .add("no_event_time", "long").add("late", "long").add("admitted", "long")
+)
+
 
 def _admitted_schema(wide: bool) -> T.StructType:
     return T.StructType(list(audit_schema(wide).fields) + [T.StructField("_arrival", T.TimestampType(), True)])
@@ -124,10 +135,14 @@ def run_admission(
     reject_columns: tuple[str, ...],
     fail_on_rejects: bool = False,
     cache_decoded: bool = True,
+    whole_instants: bool = False,
+    then: Callable[[int], None] | None = None,
     runner=None,
 ) -> None:
     """Stage 1: decode, quarantine rejects and drop late rows, micro-batch by micro-batch.
 
+    ``whole_instants`` tells that rows which arrived at the same instant always share a micro-batch, so none
+    need to be held.  ``then`` is called with the number of each micro-batch that is admitted.
     ``cache_decoded`` keeps the decoded micro-batch in memory (spilling to disk) while its
     outputs are written; turn it off when decoding is cheaper than caching, as for rows
     that are already typed.
@@ -149,14 +164,17 @@ def run_admission(
                 f"{admit}/rejects/batch={batch_id}",
             )
             rows = decode.valid_rows(decoded).select(*AUDIT_COLUMNS, F.col(arrival).alias("_arrival"))
-            prior, held = None, f"{admit}/held/batch={batch_id - 1}"
-            if batch_id > 0:
-                prior = _greatest_admitted(spark, run_dir, batch_id - 1)
-                rows = rows.union(spark.read.schema(_admitted_schema(wide)).parquet(held))
-            last = rows.agg(F.max(micros("_arrival"))).first()[0]
-            is_last = micros("_arrival") == F.lit(last).cast("long")
-            write_once(rows.where(is_last), f"{admit}/held/batch={batch_id}")
-            _admit(rows.where(~is_last), run_dir, str(batch_id), delay, prior)
+            prior = _greatest_admitted(spark, run_dir, batch_id - 1) if batch_id > 0 else None
+            if not whole_instants:
+                if batch_id > 0:
+                    rows = rows.union(spark.read.schema(_admitted_schema(wide)).parquet(f"{admit}/held/batch={batch_id - 1}"))
+                last = rows.agg(F.max(micros("_arrival"))).first()[0]
+                is_last = micros("_arrival") == F.lit(last).cast("long")
+                write_once(rows.where(is_last), f"{admit}/held/batch={batch_id}")
+                rows = rows.where(~is_last)
+            _admit(rows, run_dir, str(batch_id), delay, prior)
+            if then:
+                then(batch_id)
         finally:
             if cache_decoded:
                 decoded.unpersist()
@@ -168,22 +186,35 @@ def run_admission(
 
 def _greatest_admitted(spark: SparkSession, run_dir: str, batch_id: int) -> int | None:
     """Greatest event time (epoch microseconds) of everything admitted up to a micro-batch."""
-    return spark.read.schema("max_evt long").parquet(f"{run_dir}/admit/progress/batch={batch_id}").first()[0]
+    return spark.read.schema(PROGRESS).parquet(f"{run_dir}/admit/progress/batch={batch_id}").first()["greatest"]
 
 
 def _admit(rows: DataFrame, run_dir: str, batch: str, delay: str, prior: int | None) -> None:
-    """Write the on-time rows of a micro-batch for stage 2, then the greatest event time so far."""
+    """Write the on-time rows of a micro-batch for stage 2, what it dropped, and the greatest event time so far."""
     spark = rows.sparkSession
-    path = f"{run_dir}/admit/rows/batch={batch}"
-    marked = mark_late(rows, delay, time="createdate1", arrival="_arrival", prior_max_us=prior)
-    write_once(marked.where(~F.col("_late")).select(*ADMITTED_COLUMNS), path)
-    # The row with the greatest event time is never late, so the admitted rows have it.
-    greatest = spark.read.schema(rows.schema).parquet(path).agg(F.max(micros("createdate1")).alias("max_evt"))
-    write_once(greatest.select(F.greatest("max_evt", F.lit(prior).cast("long")).alias("max_evt")), f"{run_dir}/admit/progress/batch={batch}")
+    path, progress = f"{run_dir}/admit/rows/batch={batch}", f"{run_dir}/admit/progress/batch={batch}"
+    if path_exists(spark, progress):
+        return
+    marked = mark_late(rows, delay, time="createdate1", arrival="_arrival", prior_max_us=prior).select(*ADMITTED_COLUMNS, "_late")
+    untimed = F.col("createdate1").isNull()
+    seen = Observation()
+    observed = marked.union(rows.where(untimed).select(*ADMITTED_COLUMNS, F.lit(None).cast("boolean"))).observe(
+        seen, F.max(micros("createdate1")).alias("greatest"), F.min("_arrival").alias("first_arrival"), F.count(F.lit(1)).alias("received"),
+        F.count_if(untimed).alias("no_event_time"), F.count_if("_late").alias("late"), F.count_if(~F.col("_late")).alias("admitted"),
+    )
+    if path_exists(spark, path):  # stopped between the two writes: only the counts are missing
+        observed.write.format("noop").mode("overwrite").save()
+    write_once(observed.where(~F.col("_late")).select(*ADMITTED_COLUMNS), path)
+    counts = seen.get
+    counts["greatest"] = max((g for g in (counts["greatest"], prior) if g is not None), default=None)
+    write_once(spark.createDataFrame([tuple(counts[name] for name in PROGRESS.names)], PROGRESS), progress)
 
 
-def _release_held(spark: SparkSession, run_dir: str, wide: bool, delay: str) -> None:
-    """Admit the rows still held when the input has ended; they arrived together, so one limit holds for all."""
+def _release_held(spark: SparkSession, run_dir: str, wide: bool, delay: str) -> int | None:
+    """Admit the rows still held when the input has ended; they arrived together, so one limit holds for all.
+
+    Returns the number of the last micro-batch, if there was any.
+    """
     batches = [int(name.partition("=")[2]) for name in subfolders(spark, f"{run_dir}/admit/held", "batch=")]
     if batches:
         rows = spark.read.schema(_admitted_schema(wide)).parquet(f"{run_dir}/admit/held/batch={max(batches)}")
@@ -191,6 +222,7 @@ def _release_held(spark: SparkSession, run_dir: str, wide: bool, delay: str) ->
         limit = F.lit(None if greatest is None else greatest - parse_duration_micros(delay)).cast("long")
         on_time = F.col("createdate1").isNotNull() & (limit.isNull() | (micros("createdate1") > limit))
         write_once(rows.where(on_time), f"{run_dir}/admit/rows/batch=end")
+    return max(batches, default=None)
 
 
 def admitted_stream(spark: SparkSession, run_dir: str, wide: bool) -> DataFrame:
@@ -345,9 +377,17 @@ def run_minute_counts(
     return out
 
 
-MATCH_TABLE_SCHEMA = T.StructType([
-    T.StructField(f.name, T.TimestampType() if f.name.endswith("_time") else f.dataType) for f in sequence_state.OUTPUT_SCHEMA
-])
+def run_late_counts(spark: SparkSession, source: SourceFactory, run_dir: str, *, arrival: str, delay: str = "1 minute", runner=None) -> DataFrame:
+    """What each micro-batch of typed rows received, dropped as late and admitted, counted by the stream itself.
+
+    Rows that arrived at the same instant must share a micro-batch.  Returns ``first_arrival``, ``received``,
+    ``no_event_time``, ``late`` and ``admitted`` for every micro-batch of the run so far.
+    """
+    run_admission(
+        spark, source, run_dir, decode_batch=typed_events_decoder, arrival=arrival, delay=delay, wide=True,
+        reject_columns=(arrival,), cache_decoded=False, whole_instants=True, runner=runner,
+    )
+    return spark.read.schema(PROGRESS).option("recursiveFileLookup", "true").parquet(f"{run_dir}/admit/progress").where("received > 0").drop("greatest")
 
 
 def run_sequence_matcher(
@@ -361,49 +401,39 @@ def run_sequence_matcher(
     wide: bool = True,
     within: str = "60 minutes",
     delay: str = "1 minute",
+    bucket: str = DEFAULT_BUCKET,
     finish: bool = False,
     fail_on_rejects: bool = True,
     show: bool = True,
     runner=None,
 ) -> FolderTable:
-    """Login → résumé run → other action matches, appended as they are found."""
-    within_us = parse_duration_micros(within)
-    out = FolderTable(f"{run_dir}/out", MATCH_TABLE_SCHEMA)
-    run_admission(
-        spark, source, run_dir, decode_batch=decode_batch, arrival=arrival, delay=delay, wide=wide,
-        reject_columns=reject_columns, cache_decoded=decode_batch is not typed_events_decoder,
-        runner=runner, fail_on_rejects=fail_on_rejects,
-    )
-    matcher = sequence_state.make_matcher(DESKTOP_LOGIN, RESUME_PROCESSING, within_us)
+    """Login → résumé run → other action matches, appended as they are found.
 
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        # Write first, then print from what was written: the stateful output is computed
-        # once, and the console shows exactly the appended rows.
-        out.append(batch_df, batch=str(batch_id))
+    A task holds one user's rows of one ``bucket`` of event time at most.
+    """
+    out = FolderTable(f"{run_dir}/out", MATCH_SCHEMA)
+    state = f"{run_dir}/state"
+
+    def step(batch: str, previous: str | None, watermark_us: int | None) -> None:
+        rows = spark.read.schema(_admitted_schema(wide)).parquet(f"{run_dir}/admit/rows/batch={batch}")
+        match_step(spark, rows, state, batch, previous, watermark_us, out, within, bucket)
         if show:
-            print_rows(out.read_batch(spark, str(batch_id)).select("userid", "modulename"), "match")
+            print_rows(out.read_batch(spark, batch).select("userid", "modulename"), "match")
 
-    def build():
-        # The matcher gets times as microseconds and ids as text, which pandas keeps exactly; the
-        # timestamp itself only drives the watermark and stays in the range that pandas can hold.
-        events = admitted_stream(spark, run_dir, wide).withColumn("_t", micros("createdate1"))
-        events = events.withColumn("createdate1", F.least("createdate1", F.lit(END_OF_INPUT))).withWatermark("createdate1", delay)
-        keyed = events.select("userid", "_ctl", "_t", F.col("logid").cast("string").alias("logid"), "modulename", "createdate1")
-        matches = keyed.groupBy("userid", "_ctl").applyInPandasWithState(
-            matcher,
-            sequence_state.OUTPUT_SCHEMA,
-            sequence_state.STATE_SCHEMA,
-            "append",
-            "EventTimeTimeout",
-        )
-        matches = matches.select(
-            *[F.timestamp_micros(f.name).alias(f.name) if f.name.endswith("_time") else f.name for f in MATCH_TABLE_SCHEMA]
-        )
-        return (
-            matches.writeStream.outputMode("append")
-            .foreachBatch(handle)
-            .option("checkpointLocation", f"{run_dir}/main/checkpoint")
-        )
+    def then(batch_id: int) -> None:
+        greatest = _greatest_admitted(spark, run_dir, batch_id)
+        # Before the first event there is nothing to release.
+        watermark_us = -(2**63) if greatest is None else greatest - parse_duration_micros(delay)
+        step(str(batch_id), str(batch_id - 1) if batch_id else None, watermark_us)
 
-    _run_main(spark, run_dir, build, finish and runner is None, wide, delay, runner=runner)
+    run_admission(
+        spark, source, run_dir, decode_batch=decode_batch, arrival=arrival, delay=delay, wide=wide,
+        reject_columns=reject_columns, cache_decoded=decode_batch is not typed_events_decoder,
+        then=then, runner=runner, fail_on_rejects=fail_on_rejects,
+    )
+    if finish and runner is None:
+        _write_marker(spark, run_dir, wide, 1)
+        last = _release_held(spark, run_dir, wide, delay)
+        if last is not None:
+            step("end", str(last), None)
     return out

@@ -21,6 +21,7 @@ GOOD = '{"createdate":1704067200000}'
 @pytest.mark.parametrize("text,reason", [
     (GOOD, None), (f" {GOOD}\n", None), (GOOD + " junk }", "not_object"), (GOOD + GOOD, "not_object"), (f"{GOOD},{GOOD}", "not_object"),
     ("{'createdate':1704067200000}", "not_object"), ('{"createdate":1704067200000,"ip":"a\nb"}', "not_object"),
+    ('{"createdate":1704067200000,"url":NaN}', "not_object"), ('{"createdate":1704067200000,"ip":-Infinity}', "not_object"),
     ('{"createdate":"12\\n"}', "no_event_time"), ('{"createdate":"2024-01-01T00:00:00Z\\n"}', "no_event_time"),
 ])
 def test_only_one_well_formed_object_is_valid(spark, text, reason):

@@ -149,7 +149,7 @@ def test_minute_job_equals_batch_on_on_time_rows(spark, sf0001):
     valid = decode.valid_rows(decode.decode_messages(scan_topic(messages, "CepIhrTopic")))
     on_time = lateness.mark_late(valid, "10 minutes", arrival="kafka_ts").where(~F.col("_late"))
     expected = sorted(tuple(r) for r in windows.registrations_per_minute(on_time).collect())
-    got = sorted(tuple(r) for r in streams.registrations_per_minute_job(spark, sf0001).collect())
+    got = sorted(tuple(r) for r in streams.registrations_per_minute_job(spark, sf0001, fail_on_rejects=False).collect())
     assert got == expected
 
 
@@ -164,6 +164,47 @@ def test_registration_feed_keeps_every_registration(spark, sf0001, tmp_path):
     assert FolderTable(str(tmp_path / "feed" / "ihr_register"), REGISTER_SINK_SCHEMA).read(spark).columns[0] == "createdate"
 
 
+@pytest.mark.parametrize("job", [streams.login_resume_match_job, streams.registrations_per_minute_job])
+def test_a_bad_record_fails_the_job_by_default(spark, sf0001, job):
+    with pytest.raises(Exception, match="invalid audit record"):
+        job(spark, sf0001)
+
+
+def test_busy_users_match_with_tiny_buckets(spark, root):
+    """A user's rows are never taken together beyond a bucket, and runs go on over many of them."""
+    rows = [message(1, 0, "L", 1)] + [message(2 + i, 1 + i / 4, "R", 1) for i in range(200)] + [message(300, 59, "L", 1), message(301, 60, "R", 1), message(302, 61, "X", 1)]
+    feed = Batches(spark, root)
+    for some in (rows[:90], rows[90:], [message(400, 200, "X", 2)]):
+        feed.add(some)
+    out = jobs.run_sequence_matcher(
+        spark, feed.source(), f"{root}/run", decode_batch=jobs.message_decoder("order_sql", wide=True), arrival="kafka_ts",
+        reject_columns=("topic", "kafka_partition", "kafka_offset", "value"), bucket="30 seconds", finish=True, show=False,
+    )
+    assert [(r.start_logid, r.end_logid, r.resume_count) for r in out.read(spark).collect()] == [(1, 300, 200)]
+
+
+def test_late_rows_are_counted_by_the_stream(spark, sf0001, tmp_path):
+    """One micro-batch a day of arrival; stopping after some days and going on changes nothing."""
+    events = spark.read.parquet(f"{sf0001}/audit_events.parquet").where("ingest_ts < '2024-03-07'")
+    events.repartition(3).write.parquet(str(tmp_path / "audit_events.parquet"))
+    marked = lateness.late_rows(events, "1 minute").groupBy(F.to_date("ingest_ts").alias("day")).count()
+    late = {r["day"]: r["count"] for r in marked.collect()}
+    days = events.groupBy(F.to_date("ingest_ts").alias("day")).agg(F.count("*").alias("n"), F.count_if(F.col("createdate1").isNull()).alias("untimed"))
+    expected = sorted((r.day, r.n, r.untimed, late.get(r.day, 0), r.n - r.untimed - late.get(r.day, 0)) for r in days.collect())
+    assert sorted(map(tuple, streams.stream_late_rows(spark, str(tmp_path), run_dir=str(tmp_path / "run")).collect())) == expected
+    assert sum(late.values()) > 0
+
+    class StopsEarly(streams.OneBatchPerSlice):
+        def __call__(self, writer):
+            self.replay.steps = lambda steps=self.replay.steps(): (next(steps) for _ in range(2))
+            super().__call__(writer)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(streams, "OneBatchPerSlice", StopsEarly)
+        assert streams.stream_late_rows(spark, str(tmp_path), run_dir=str(tmp_path / "stopped")).count() == 2
+    assert sorted(map(tuple, streams.stream_late_rows(spark, str(tmp_path), run_dir=str(tmp_path / "stopped")).collect())) == expected
+
+
 def _drain(df, path, checkpoint):
     query = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     query = query.trigger(availableNow=True).start()
