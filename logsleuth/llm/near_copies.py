@@ -232,35 +232,70 @@ def _similar_texts(docs: DataFrame, groups: DataFrame, similar: int) -> DataFram
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         links: list[tuple[int, int]] = []
         for _, group in rows.sort_values("id").groupby("component", sort=False):
-            if len(group) < 2:
-                continue
-            sets = [shingles(text) for text in group["text"]]
-            sizes = np.array([len(s) for s in sets])
-            every = np.concatenate(sets)
-            starts = np.concatenate([[0], np.cumsum(sizes)])
-
-            def near(row: int, others: np.ndarray) -> np.ndarray:
-                could = 100 * np.minimum(sizes[others], sizes[row]) >= similar * np.maximum(sizes[others], sizes[row])
-                found = np.zeros(len(others), bool)
-                if could.any():
-                    some = others[could]
-                    if len(some) * 4 > len(sets):
-                        hits = np.concatenate([[0], np.cumsum(_held(every, sets[row]))])
-                        shared = hits[starts[some + 1]] - hits[starts[some]]
-                    else:
-                        shared = np.array([_held(sets[i], sets[row]).sum() for i in some])
-                    found[could] = 100 * shared >= similar * (sizes[some] + sizes[row] - shared)
-                return found
-
-            links += spanning_links(group["id"].to_numpy(), near)
+            if len(group) > 1:
+                links += similar_links(group["id"].to_numpy(), [shingles(text) for text in group["text"]], similar)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return texts.groupBy("task").applyInPandas(compare, "a long, b long")
 
 
-def _held(values: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Which of ``values`` are in the sorted set ``own``."""
-    return own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+class SharedShingles:
+    """Counts how many shingles texts have in common, for many pairs at a time.
+
+    Shingles that a large share of the texts have are columns of a matrix, whose product with itself counts them;
+    the others are looked up in lists of the texts that have them.
+    """
+
+    #: A shingle is a column from this share of the texts on.
+    COLUMN_FROM = 1 / 8
+
+    def __init__(self, sets: list[np.ndarray]):
+        owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+        _, token, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        frequent = holders > max(1, len(sets) * self.COLUMN_FROM)
+        in_column = frequent[token]
+        self.matrix = np.zeros((len(sets), np.count_nonzero(frequent)), np.float32)
+        self.matrix[owners[in_column], (np.cumsum(frequent) - 1)[token[in_column]]] = 1
+        # Tokens of each text that some, but not many others have, and the texts of each such token.
+        listed = ((holders > 1) & ~frequent)[token]
+        self.tokens = np.split(token[listed], np.cumsum(np.bincount(owners[listed], minlength=len(sets)))[:-1])
+        self.owners = owners[listed][np.argsort(token[listed], kind="stable")]
+        self.ends = np.cumsum(np.where((holders > 1) & ~frequent, holders, 0))
+        self.starts = np.concatenate([[0], self.ends[:-1]])
+
+    def __call__(self, start: int, stop: int) -> np.ndarray:
+        """For each text from ``start`` to ``stop`` what it shares with every text from ``start`` on."""
+        counts = self.matrix[start:stop] @ self.matrix[start:].T
+        for line, tokens in zip(counts, self.tokens[start:stop]):
+            if len(tokens):
+                listed = np.concatenate([self.owners[self.starts[t] : self.ends[t]] for t in tokens])
+                line += np.bincount(listed, minlength=len(self.matrix))[start:]
+        return counts
+
+
+def similar_links(ids: np.ndarray, sets: list[np.ndarray], similar: int, block: int = 128) -> list[tuple[int, int]]:
+    """Links that connect all texts which a chain of similar ones connects, fewer than texts.
+
+    Texts are compared with all later ones, a block of them at a time, until those that are left belong together.
+    """
+    sizes = np.array([len(s) for s in sets])
+    shared = SharedShingles(sets)
+    part = similar / (100 + similar) * sizes  # what similar texts share at least is the sum of theirs
+    groups = np.arange(len(sets))
+    links: list[tuple[int, int]] = []
+    for start in range(0, len(sets), block):
+        if (groups[start:] == groups[start]).all():
+            break
+        counts = shared(start, start + block)
+        for row, line in enumerate(counts, start):
+            others = np.flatnonzero(line >= part[start:] + (part[row] - 0.01))
+            common, others = line[others].astype(np.int64), start + others
+            near = others[(100 * common >= similar * (sizes[row] + sizes[others] - common)) & (groups[others] != groups[row])]
+            if len(near):
+                found, first = np.unique(groups[near], return_index=True)
+                links += [(int(ids[row]), int(i)) for i in ids[near[first]]]
+                groups[np.isin(groups, found)] = groups[row]
+    return links
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", similar: int = 85) -> DataFrame:

@@ -15,6 +15,9 @@ from logsleuth.session import new_run_dir
 #: Share of a site's pages above which a line is boilerplate, and pages it must be on at least.
 RATIO, LEAST_PAGES = 0.3, 3
 
+#: All white space; a line is compared without any around it.
+BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
 HIDDEN = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
 BREAKS = r"(?i)<\s*/?\s*(?:p|div|li|ul|ol|br|hr|h[1-6]|table|tr|td|th|nav|article|section|header|footer|title|head|body|html|blockquote|pre)\b[^>]*>"
 
@@ -40,7 +43,7 @@ def drop_site_lines(
     without a host form one site.  Every row counts as a page, repeated ones too.  Returns ``key``, ``host``,
     ``n_lines``, ``n_dropped`` and ``text`` (the lines that stay).
     """
-    lines = F.filter(F.transform(F.split(F.coalesce(F.col(text), F.lit("")), r"[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
+    lines = F.filter(F.transform(F.split(F.coalesce(F.col(text), F.lit("")), r"[\r\n]+"), lambda line: F.btrim(line, F.lit(BLANKS))), lambda line: line != "")
     rows = pages.select(F.col(key).alias("key"), F.coalesce(F.col(host), F.lit("")).alias("site"), lines.alias("lines"))
     held = F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))))
     counts = rows.select("site", held.alias("line")).groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)

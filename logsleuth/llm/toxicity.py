@@ -64,7 +64,7 @@ class Transducer:
 
 # Classes: i insult, k threat, t target, n negation, r reported speech.  Outcomes: capital with a target, w and v weakened.
 WEAKEN = Transducer({(0, "n"): (1, ""), (0, "r"): (1, ""), (1, "n"): (1, ""), (1, "r"): (1, ""), (1, "i"): (1, "w"), (1, "k"): (1, "v")})
-AIM = Transducer({(0, "t"): (1, ""), (1, "t"): (1, ""), (1, "i"): (1, "I"), (1, "k"): (1, "K")})
+AIM = Transducer({(0, "t"): (1, "t"), (1, "i"): (1, "I"), (1, "k"): (1, "K")})
 OUTPUT = "iIwkKv"
 
 
