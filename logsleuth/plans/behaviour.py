@@ -6,11 +6,18 @@ in DuckDB SQL.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logsleuth.operators import paths, sessions
+from logsleuth.functions.timecols import utc_day
+from logsleuth.operators import active_users, paths, sessions
+from logsleuth.operators.match_changes import match_changes
 from logsleuth.plans.sequences import LOGIN_RESUME_MATCH_DETAIL_SQL, login_resume_match_detail
+from logsleuth.session import new_run_dir
 from logsleuth.sources.tables import audit_events
+from logsleuth.storage import subfolders, write_once
 
 
 def sequence_match_sessions(spark: SparkSession, folder: str, gap: str = sessions.DEFAULT_GAP) -> DataFrame:
@@ -29,6 +36,31 @@ def unusual_sessions(spark: SparkSession, folder: str, gap: str = sessions.DEFAU
     return sessions.session_surprise(audit_events(spark, folder), gap)
 
 
+def active_users_by_span(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Each organisation's daily, weekly and four-weekly active users, about, from summaries stored in ``path``."""
+    path = path or new_run_dir(spark, "daily-users")
+    active_users.store_daily_users(audit_events(spark, folder), path)
+    return active_users.active_users(spark, path)
+
+
+def match_change_log(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Per day of arrival the sequence matches to add and to withdraw, kept in ``path``.
+
+    A call works out the days that arrived since the last one and adds them to the log; days that are there stay as they
+    are.  The sum of a match's changes up to a day is how often it is in the table of matches after that day.
+    """
+    path = path or new_run_dir(spark, "match-changes")
+    events = audit_events(spark, folder)
+    loads = [dt.date.fromisoformat(name.partition("=")[2]) for name in subfolders(spark, path, "through=")]
+    newest = events.agg(F.max(utc_day("ingest_ts"))).first()[0]
+    if newest is not None and (not loads or newest > max(loads)):
+        write_once(match_changes(events, after=max(loads, default=None)), f"{path}/through={newest}")
+    schema = "day date, userid long, start_logid long, end_logid long, change long"
+    if not loads and newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 SEQUENCE_MATCH_SESSIONS_SQL = f"""
 WITH o AS (
   SELECT userid, createdate1 AS t, lag(createdate1) OVER (PARTITION BY userid ORDER BY createdate1) AS before

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsleuth.functions.timecols import utc_day
+from logsleuth.functions.timecols import diff_ms, utc_day
 from logsleuth.operators.registrations import FEED_COLUMNS
 from logsleuth.plans.sequences import login_resume_match_detail
 from logsleuth.plans.topics import LIVE_START
@@ -23,6 +23,7 @@ from logsleuth.sources.tables import AUDIT_EVENTS, AUDIT_MESSAGES, audit_events,
 from logsleuth.sources.topics import scan_topic, scan_topic_after
 from logsleuth.storage import write_once
 from logsleuth.streaming import jobs
+from logsleuth.streaming.matching import MATCH_SCHEMA
 from logsleuth.streaming.replay import OneBatchPerSlice, Replay
 
 RECORD_KEY = ("topic", "kafka_partition", "kafka_offset", "value")
@@ -120,6 +121,21 @@ def login_resume_match_job(
     return out.read(spark).select("userid", "modulename", "start_logid", "end_logid")
 
 
+def match_account_age(spark: SparkSession, folder: str) -> DataFrame:
+    """How long before each sequence match its account registered, from the results of the two live jobs.
+
+    Bad records are set aside.  ``registered_at`` and ``age_ms`` are NULL where no registration came before the login.
+    """
+    matching, feed = new_run_dir(spark, "login-resume-match"), new_run_dir(spark, "registration-feed")
+    login_resume_match_job(spark, folder, matching, fail_on_rejects=False)
+    matches = FolderTable(f"{matching}/out", MATCH_SCHEMA).read(spark)
+    accounts = registration_feed_job(spark, folder, feed).groupBy("userid").agg(F.min("createdate1").alias("registered_at"))
+    known = F.when(F.col("registered_at") <= F.col("start_time"), F.col("registered_at"))
+    return matches.join(accounts, "userid", "left").select(
+        "userid", "start_logid", "end_logid", "start_time", known.alias("registered_at"), diff_ms("start_time", known).alias("age_ms")
+    )
+
+
 def login_resume_match_stream(
     spark: SparkSession, folder: str, run_dir: str | None = None, slices: int | None = None
 ) -> DataFrame:

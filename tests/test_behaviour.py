@@ -2,11 +2,16 @@
 
 import collections
 import datetime as dt
+import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from logsleuth.operators import login_resume, paths, sessions
-from reference_impl import _order
+from logsleuth.operators.match_changes import match_changes
+from logsleuth.plans import behaviour
+from reference_impl import _order, match_sequences
 from test_sequence import SCHEMA, build, random_rows
 
 COLUMNS = ["userid", "createdate1", "logid", "modulename", "orgid"]
@@ -86,3 +91,53 @@ def test_paths_over_a_login_sum_to_the_candidates(spark, sf001):
     events = spark.read.parquet(f"{sf001}/audit_events.parquet")
     found = paths.action_paths(events).where("first_action = 'PC登录' and second_action = '简历处理'").agg({"paths": "sum"}).first()[0]
     assert found == login_resume.candidate_rows(login_resume.login_resume_sequences(events)).count() > 0
+
+
+def test_match_changes_equal_matching_everything_each_day(spark):
+    rng = random.Random(4)
+    rows = [(*row, row[1] + dt.timedelta(hours=rng.choice([0, 0, 0, 5, 30, 80]))) for row in random_rows(9, users=150)]
+    events = spark.createDataFrame(rows, f"{SCHEMA}, ingest_ts timestamp")
+    before, expected = collections.Counter(), collections.Counter()
+    days = sorted({row[-1].date() for row in rows})
+    for day in days:
+        arrived = [dict(zip(COLUMNS, row)) for row in rows if row[-1].date() <= day]
+        now = collections.Counter(m[:3] for m in match_sequences(arrived, 3_600_000_000)[0])
+        for match in now | before:
+            if now[match] != before[match]:
+                expected[(day, *match)] = now[match] - before[match]
+        before = now
+    found = lambda changes: {tuple(r)[:4]: r.change for r in changes.collect()}
+    assert found(match_changes(events)) == dict(expected)
+    assert any(change < 0 for change in expected.values())
+    half = days[len(days) // 2]
+    assert found(match_changes(events, after=half)) == {k: v for k, v in expected.items() if k[0] > half}
+
+
+def test_change_log_goes_on_with_new_days(spark, sf0001, tmp_path):
+    events = spark.read.parquet(f"{sf0001}/audit_events.parquet")
+    log = str(tmp_path / "log")
+    (tmp_path / "early").mkdir()
+    events.where("ingest_ts < '2024-03-12'").write.parquet(str(tmp_path / "early" / "audit_events.parquet"))
+    rows = lambda frame: sorted(map(str, frame.collect()))
+    early = rows(behaviour.match_change_log(spark, str(tmp_path / "early"), log))
+    assert rows(behaviour.match_change_log(spark, str(tmp_path / "early"), log)) == early
+    assert rows(behaviour.match_change_log(spark, sf0001, log)) == rows(behaviour.match_change_log(spark, sf0001)) != early
+
+
+def test_active_users_stay_within_their_error(spark, sf001, tmp_path):
+    found = behaviour.active_users_by_span(spark, sf001, str(tmp_path / "daily")).collect()
+    seen = collections.defaultdict(lambda: collections.defaultdict(set))
+    counts = collections.Counter()
+    day = F.to_date("createdate1")
+    for org, on, user in spark.read.parquet(f"{sf001}/audit_events.parquet").where("createdate1 is not null and userid is not null").select("orgid", day, "userid").collect():
+        seen[org][on].add(user)
+        counts[org, on] += 1
+    assert {(r.orgid, r.day): r.actions for r in found} == counts
+    good = []
+    for row in found:
+        for span in (1, 7, 28):
+            exact = len(set().union(*(seen[row.orgid].get(row.day - dt.timedelta(days=i), set()) for i in range(span))))
+            error = abs(row[f"users_{span}d"] - exact)
+            assert error <= max(2, 0.15 * exact)
+            good.append(error <= max(2, 0.05 * exact))
+    assert sum(good) >= 0.95 * len(good)

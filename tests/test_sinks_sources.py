@@ -57,6 +57,26 @@ def test_read_log_files_keeps_lines(spark, tmp_path):
     ]
 
 
+def test_one_large_log_file_is_read_by_many_tasks(spark, tmp_path):
+    lines = [f"\ufeffline {i}" if i % 50 == 0 else " " * (i % 97) for i in range(20_000)]
+    (tmp_path / "large").write_text("\n".join(lines), encoding="utf-8")
+    (tmp_path / "small").write_text("\ufeffone\n\ntwo\n", encoding="utf-8")
+    (tmp_path / "empty").write_text("")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1000")
+    try:
+        found = read_log_files(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() > 8
+        rows = found.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    of = lambda name: [(r.line_no, r.line) for r in sorted(rows) if r.file_name.endswith(name)]
+    assert of("/large") == list(enumerate(lines, 1))
+    assert of("/small") == [(1, "\ufeffone"), (2, ""), (3, "two")]
+    assert of("/empty") == []
+
+
 def test_unreadable_log_folder_fails(spark, tmp_path):
     with pytest.raises(Exception):
         read_log_files(spark, str(tmp_path / "missing")).collect()
