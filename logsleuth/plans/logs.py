@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logsleuth.functions import decode
+from logsleuth.functions.timecols import utc_day
 from logsleuth.operators import login_resume, registrations, windows
 from logsleuth.plans.topics import audit_message_decode_wide
-from logsleuth.schema import AUDIT_COLUMNS, REGISTER_SINK_SCHEMA, SEQUENCE_TOPIC
+from logsleuth.schema import AUDIT_COLUMNS, REGISTER_SINK_SCHEMA, SEQUENCE_TOPIC, audit_schema
 from logsleuth.session import new_run_dir
+from logsleuth.sinks.loads import LoadedTable
 from logsleuth.sinks.tables import FolderTable
 from logsleuth.sinks.topics import line_records, write_to_folder, write_to_kafka
 from logsleuth.sources.logfiles import scan_log_lines
@@ -91,6 +94,41 @@ def log_history_registration_backfill(
     return sink.read(spark).toDF(*registrations.FEED_COLUMNS)
 
 
+HISTORY_PARTS = {
+    "rows": T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), *audit_schema().fields, T.StructField("event_day", T.DateType())]),
+    "rejects": T.StructType().add("file_name", "string").add("line_no", "long").add("line", "string").add(decode.REASON, "string"),
+    "files": T.StructType().add("file_name", "string").add("lines", "long").add("loaded", "long").add("rejected", "long").add("event_days", "long"),
+}
+
+
+def log_archive_load(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Load the log files that the history table in ``path`` lacks, typed and divided by event day; returns all its files.
+
+    Readers see all rows of a load or none.  A file that is there already is not loaded again, and a load that was
+    stopped is done anew.  Lines that do not decode are in the table's ``rejects``.
+    """
+    table = LoadedTable(path or new_run_dir(spark, "log-history"), HISTORY_PARTS)
+    known = table.read(spark, "files").select("file_name")
+    lines = log_file_scan(spark, folder).join(known, "file_name", "left_anti")
+
+    def write(folders: dict[str, str]) -> None:
+        valid = decode.keep_valid(
+            decode.decode_lines(lines), list(LINE_KEY), on_invalid=decode.REJECTS, rejects_path=folders["rejects"],
+            reject_columns=[*LINE_KEY, "line"], columns=[*LINE_KEY, *AUDIT_COLUMNS],
+        ).withColumn("event_day", utc_day("createdate1"))
+        # Days of any size come in files of a good size.
+        valid.hint("rebalance", "event_day").write.partitionBy("event_day").parquet(folders["rows"])
+        loaded = valid.groupBy("file_name").agg(F.count("*").alias("loaded"), F.count_distinct("event_day").alias("event_days"))
+        rejected = spark.read.schema(HISTORY_PARTS["rejects"]).parquet(folders["rejects"]).groupBy("file_name").agg(F.count("*").alias("rejected"))
+        counts = {name: F.coalesce(name, F.lit(0)).alias(name) for name in ("loaded", "rejected", "event_days")}
+        files = loaded.join(rejected, "file_name", "full").select("file_name", *counts.values())
+        files.withColumn("lines", F.col("loaded") + F.col("rejected")).write.parquet(folders["files"])
+
+    if not lines.isEmpty():
+        table.load(spark, write)
+    return table.read(spark, "files")
+
+
 def audit_history_build(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """One history table from both topics and the log files, written to ``path``; each record once.
 

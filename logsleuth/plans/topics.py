@@ -13,6 +13,7 @@ from logsleuth.functions import decode
 from logsleuth.functions.event_time import parse_event_time
 from logsleuth.operators import lateness, quality
 from logsleuth.operators.login_resume import login_resume_sequences, match_ids
+from logsleuth.operators.unknown_members import unknown_members
 from logsleuth.schema import AUDIT_COLUMNS, BOOK_SINK_SCHEMA, REGISTRATION_TOPIC, SEQUENCE_TOPIC
 from logsleuth.session import checkpoint_root, new_run_dir
 from logsleuth.sinks.tables import FolderTable, SinkSchemaError, check_positional
@@ -111,6 +112,13 @@ def missing_field_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.missing_field_report(decoded_messages(spark, folder, keep_wire=True))
 
 
+def unknown_member_survey(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic the JSON members that the schema does not declare, with types, counts and when they appeared."""
+    decoded = decoded_messages(spark, folder, keep_wire=True)
+    objects = decode.select_rows(decoded, F.col(decode.KEYS).isNotNull())
+    return unknown_members(objects.select("topic", "kafka_ts", F.col("value").cast("string").alias("text")))
+
+
 def decode_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records per topic, UTC hour of arrival and reason, with all received."""
     return quality.reject_counts(decoded_messages(spark, folder))
