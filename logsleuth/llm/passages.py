@@ -25,9 +25,9 @@ from logsleuth.llm.near_copies import stored
 #: Words that make a passage, and words of the sequences that can mark it.
 WORDS, MARK = 13, 5
 #: Bytes of text whose suffixes share a group, about, and pieces of texts from which the groups' beginnings are chosen.
-GROUP_BYTES, SAMPLE = 64_000_000, 4_096
-#: Marks that a task compares at a time, and bytes of passages that it remembers.
-CHUNK, REMEMBERED = 2_000_000, 60_000_000
+GROUP_BYTES, SAMPLE = 16_000_000, 4_096
+#: Marks that a task compares at a time, bytes of passages that it remembers, and suffixes that it sends on together.
+CHUNK, REMEMBERED, SENT = 2_000_000, 90_000_000, 20_000
 #: Stands for a missing key, which comes after all others.
 LAST = 2**63 - 1
 
@@ -141,6 +141,9 @@ def _repeated(texts: DataFrame, length: int, beginnings: list[bytes], tasks: int
                     rows.append((doc % (len(beginnings) + 1), None, doc, own_print, found))
                 if size > REMEMBERED:
                     seen, size = {}, 0
+                if len(rows) > SENT:
+                    yield _table(rows, SUFFIXES)
+                    rows = []
             yield _table(rows, SUFFIXES)
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,13 +158,13 @@ def _repeated(texts: DataFrame, length: int, beginnings: list[bytes], tasks: int
                     rows.append((doc, own_print, at))
             yield _table(rows, PLACES)
 
-    sent = texts.mapInArrow(suffixes, "group int, suffix binary, doc long, print long, at array<int>")
+    sent = texts.mapInArrow(suffixes, "group int, suffix binary, doc long, print int, at array<int>")
     dealt = sent.repartition(tasks, "group").sortWithinPartitions("suffix", "doc")
-    found = dealt.mapInArrow(nodes, "doc long, print long, at array<int>")
+    found = dealt.mapInArrow(nodes, "doc long, print int, at array<int>")
     return found.groupBy("doc", "print").agg(F.flatten(F.collect_list("at")).alias("at"))
 
 
-PLACES = pa.schema([("doc", pa.int64()), ("print", pa.int64()), ("at", pa.list_(pa.int32()))])
+PLACES = pa.schema([("doc", pa.int64()), ("print", pa.int32()), ("at", pa.list_(pa.int32()))])
 SUFFIXES = pa.schema([("group", pa.int32()), ("suffix", pa.binary()), *PLACES])
 
 
@@ -183,7 +186,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
         raise ValueError(f"a passage needs {MARK} words or more")
     spark = docs.sparkSession
     content = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("doc"), content.alias("text")).withColumn("print", F.xxhash64("text"))
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("doc"), content.alias("text")).withColumn("print", F.hash("text"))
 
     # Whole texts that an earlier document has need no comparison of their parts.
     digests = rows.select("doc", "print", F.unhex(F.sha2("text", 256)).alias("digest"))
@@ -192,9 +195,11 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     copies = stored(digests.join(first, "digest").where("doc > first").select("doc", "print").distinct(), "copied-texts")
     single = rows.join(copies, ["doc", "print"], "left_anti")
 
-    piece = F.substring("text", 1 + F.pmod(F.xxhash64("print"), F.greatest(F.length("text"), F.lit(1))).cast("int"), F.lit(400))
-    pieces = [r[0] for r in rows.select(piece.alias("piece"), "print").orderBy("print").limit(SAMPLE).collect()]
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    chance = F.xxhash64("doc", "print")
+    some = rows.where(F.pmod(chance, F.lit(max(1, count // SAMPLE))) == 0).limit(2 * SAMPLE)
+    piece = F.substring("text", 1 + F.pmod(F.shiftright(chance, 20), F.greatest(F.length("text"), F.lit(1))).cast("int"), F.lit(400))
+    pieces = [r["piece"] for r in some.select(piece.alias("piece")).collect()]
     tasks = max(2 * spark.sparkContext.defaultParallelism, size // GROUP_BYTES)
     marks = stored(_shared_marks(single, words), "shared-marks")
     repeated = _repeated(single.join(marks, "doc"), words, group_beginnings(pieces, 4 * tasks), tasks)
