@@ -9,6 +9,7 @@ meets a foreign bit is counted as well and falls out by its count.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +24,9 @@ from logsleuth.llm.near_copies import stored
 LONGEST, SUPPORT = 4, 30
 #: Bytes of text that a task mines at a time.
 SHARD_BYTES = 64_000_000
-#: The table of listed phrases has 2**27 bits, which are 16 MB.
+#: A shard's phrases are sorted in so many turns, which keeps memory low.
+TURNS = 8
+#: The table of listed phrases has 2**27 bits, which are 16 MB.  A phrase sets two of them.
 BITS = 27
 #: A longer phrase that holds this percentage of a phrase's occurrences replaces it.
 COVERED = 80
@@ -46,10 +49,14 @@ class Words(dict):
         number = self[word] = len(self)
         return number
 
-    def numbers(self, text: bytes) -> np.ndarray:
-        words = text.translate(_BYTES).replace(b"\xff", b" \xff ").split()
-        words.append(b"\xff")
-        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+    def add(self, text: bytes, numbers: array) -> None:
+        """Append the words of a text, by number."""
+        numbers.extend(map(self.__getitem__, text.translate(_BYTES).replace(b"\xff", b" \xff ").split()))
+        numbers.append(0)
+
+
+def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return hashes >> np.uint64(64 - BITS), hashes & np.uint64(2**BITS - 1)
 
 
 #: Chooses phrases by their hashes and counts.
@@ -62,25 +69,33 @@ def chosen_phrases(words: list[bytes], numbers: np.ndarray, choose: Choice) -> I
     A phrase is looked at only where both phrases that are one word shorter were chosen.
     """
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    at = np.flatnonzero(numbers)
-    keys = numbers[at].astype(np.int64)
+    at = np.flatnonzero(numbers).astype(np.int32)
+    codes = numbers  # of the chosen phrase that starts at a place
     for length in range(1, LONGEST + 1):
-        if not len(at):
-            return
-        _, first, code, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        first = at[first]
-        hashed = np.zeros(len(first), np.uint64)
-        for i in range(length):
-            hashed = (hashed ^ hashes[numbers[first + i]]) * _MIX
-            hashed ^= hashed >> np.uint64(32)
-        taken = choose(hashed, counts)
-        yield length, hashed[taken], counts[taken], first[taken]
-        codes = np.full(len(numbers), -1, np.int64)  # of the chosen phrase that starts at a place
-        held = taken[code]
-        at = at[held]
-        codes[at] = code[held]
+        turns = (codes % TURNS).astype(np.uint8)
+        longer, total = np.full(len(numbers), -1, np.int32), 0
+        for turn in range(TURNS):
+            own = at[turns[at] == turn]
+            if not len(own):
+                continue
+            # The phrase that is one word shorter and the last word.
+            keys = codes[own].astype(np.int64) << 32 | numbers[own + length - 1]
+            order = np.argsort(keys, kind="stable")
+            keys, own = keys[order], own[order]
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            counts, first = np.diff(np.append(starts, len(keys))), own[starts]
+            hashed = np.zeros(len(first), np.uint64)
+            for i in range(length):
+                hashed = (hashed ^ hashes[numbers[first + i]]) * _MIX
+                hashed ^= hashed >> np.uint64(32)
+            taken = choose(hashed, counts)
+            yield length, hashed[taken], counts[taken], first[taken]
+            longer[own] = np.repeat(np.where(taken, total + np.cumsum(taken) - 1, -1).astype(np.int32), counts)
+            total += np.count_nonzero(taken)
+            del keys, own, order
+        codes = longer
+        at = at[codes[at] >= 0]
         at = at[codes[at + 1] >= 0]  # the last place is the end of a piece
-        keys = codes[at] << 32 | numbers[at + length]
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, list[bytes], np.ndarray]]:
@@ -89,16 +104,16 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int,
     size = 0
 
     def mined():
-        for lang, (own, total, words, numbers) in held.items():
-            yield lang, own, total, list(words), np.concatenate(numbers)
-        held.clear()
+        while held:
+            lang, (own, total, words, numbers) = held.popitem()
+            yield lang, own, total, list(words), np.frombuffer(numbers, np.int32)
 
     for batch in batches:
         for lang, total, text in zip(*(batch.column(c) for c in ("lang", "total", "text"))):
             lang, text = lang.as_py(), text.as_py().encode()
-            shard = held.setdefault(lang, [0, total.as_py(), Words(), []])
+            shard = held.setdefault(lang, [0, total.as_py(), Words(), array("i")])
             shard[0] += len(text)
-            shard[3].append(shard[2].numbers(text))
+            shard[2].add(text, shard[3])
             size += len(text)
             if size >= SHARD_BYTES:
                 yield from mined()
@@ -113,7 +128,7 @@ def _listed(rows: DataFrame, support: int) -> np.ndarray:
         for _, own, total, words, numbers in _shards(batches):
             least = -(-support * own // max(1, total))
             for _, hashes, _, _ in chosen_phrases(words, numbers, lambda hashes, counts: counts >= least):
-                bits = np.unique(hashes >> np.uint64(64 - BITS)).astype(np.int64) + 1
+                bits = np.unique(np.concatenate(_bits(hashes))).astype(np.int64) + 1
                 yield pa.RecordBatch.from_arrays([pa.array(bits)], ["bit"])
 
     bits = rows.mapInArrow(run, "bit long")
@@ -138,8 +153,8 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", suppo
     table = docs.sparkSession.sparkContext.broadcast(_listed(rows, support))
 
     def is_listed(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        bits = hashes >> np.uint64(64 - BITS)
-        return table.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1
+        one, other = (table.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 for bits in _bits(hashes))
+        return one & other == 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, _, _, words, numbers in _shards(batches):
