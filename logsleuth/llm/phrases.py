@@ -23,7 +23,7 @@ from logsleuth.llm.near_copies import stored
 #: Words of a phrase at most, and occurrences that it needs.
 LONGEST, SUPPORT = 4, 30
 #: Bytes of text that a task mines at a time.
-SHARD_BYTES = 64_000_000
+SHARD_BYTES = 32_000_000
 #: A shard's phrases are sorted in so many turns, which keeps memory low.
 TURNS = 8
 #: The table of listed phrases has 2**27 bits, which are 16 MB.  A phrase sets two of them.
@@ -103,17 +103,21 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int,
     held: dict[str, list] = {}
     size = 0
 
+    def add(lang: str, total: int, text: bytes) -> None:
+        shard = held.setdefault(lang, [0, total, Words(), array("i")])
+        shard[0] += len(text)
+        shard[2].add(text, shard[3])
+
     def mined():
         while held:
             lang, (own, total, words, numbers) = held.popitem()
-            yield lang, own, total, list(words), np.frombuffer(numbers, np.int32)
+            words = list(words)  # the numbers are not needed any more, and take most memory
+            yield lang, own, total, words, np.frombuffer(numbers, np.int32)
 
     for batch in batches:
         for lang, total, text in zip(*(batch.column(c) for c in ("lang", "total", "text"))):
-            lang, text = lang.as_py(), text.as_py().encode()
-            shard = held.setdefault(lang, [0, total.as_py(), Words(), array("i")])
-            shard[0] += len(text)
-            shard[2].add(text, shard[3])
+            text = text.as_py().encode()
+            add(lang.as_py(), total.as_py(), text)
             size += len(text)
             if size >= SHARD_BYTES:
                 yield from mined()
