@@ -23,8 +23,8 @@ from logsleuth.llm.near_copies import stored
 #: Words of a phrase at most, and occurrences that it needs.
 LONGEST, SUPPORT = 4, 30
 #: Bytes of text that a task mines at a time.
-SHARD_BYTES = 32_000_000
-#: A shard's phrases are sorted in so many turns, which keeps memory low.
+SHARD_BYTES = 64_000_000
+#: A shard's phrases are sorted in so many turns, which keeps memory low; a power of two up to 256.
 TURNS = 8
 #: The table of listed phrases has 2**27 bits, which are 16 MB.  A phrase sets two of them.
 BITS = 27
@@ -70,10 +70,10 @@ def chosen_phrases(words: list[bytes], numbers: np.ndarray, choose: Choice) -> I
     """
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     at = np.flatnonzero(numbers).astype(np.int32)
-    codes = numbers  # of the chosen phrase that starts at a place
+    codes = np.where(numbers > 0, numbers, np.int32(-1))  # of the chosen phrase that starts at a place, or -1
     for length in range(1, LONGEST + 1):
-        turns = (codes % TURNS).astype(np.uint8)
-        longer, total = np.full(len(numbers), -1, np.int32), 0
+        turns = codes.astype(np.uint8) % np.uint8(TURNS)
+        total = 0
         for turn in range(TURNS):
             own = at[turns[at] == turn]
             if not len(own):
@@ -89,13 +89,15 @@ def chosen_phrases(words: list[bytes], numbers: np.ndarray, choose: Choice) -> I
                 hashed = (hashed ^ hashes[numbers[first + i]]) * _MIX
                 hashed ^= hashed >> np.uint64(32)
             taken = choose(hashed, counts)
-            yield length, hashed[taken], counts[taken], first[taken]
-            longer[own] = np.repeat(np.where(taken, total + np.cumsum(taken) - 1, -1).astype(np.int32), counts)
+            # Each place is read in its own turn only, so its code can be replaced at once.
+            codes[own] = np.repeat(np.where(taken, total + np.cumsum(taken) - 1, -1).astype(np.int32), counts)
             total += np.count_nonzero(taken)
             del keys, own, order
-        codes = longer
+            yield length, hashed[taken], counts[taken], first[taken]
         at = at[codes[at] >= 0]
-        at = at[codes[at + 1] >= 0]  # the last place is the end of a piece
+        goes_on = codes[at + 1] >= 0  # the last place is the end of a piece
+        codes[at[~goes_on]] = -1
+        at = at[goes_on]
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, list[bytes], np.ndarray]]:
