@@ -16,6 +16,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsleuth.llm.near_copies import stored
+
 BLOCK_TOKENS = 4_000_000
 
 
@@ -49,15 +51,18 @@ def document_tokens(spark: SparkSession, folder: str, separator: int, dtype: str
                     ends = np.append(ends, total)  # the last document has no separator
                 yield pd.DataFrame({"path": [row.path], "block": [row.block], "ends": [ends]})
 
-    scanned = blocks.mapInPandas(scan, "path string, block long, ends array<long>")
+    # Written first: the scan below needs two numbers of a block, and only the blocks themselves need all separators.
+    scanned = stored(blocks.mapInPandas(scan, "path string, block long, ends array<long>"), "separators").where(F.size("ends") > 0)
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = scanned.select(
-        "path", "ends",
-        F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("documents"),
-        F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1)).alias("last_end"),
+    borders = scanned.select("path", "block", F.size("ends").alias("ended"), F.array_max("ends").alias("last")).select(
+        "path", "block",
+        F.coalesce(F.sum("ended").over(earlier), F.lit(0)).alias("documents"),
+        F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("last_end"),
     )
-    documents = stitched.select("path", "documents", "last_end", "ends", F.posexplode("ends").alias("i", "end"))
-    start = F.when(F.col("i") == 0, F.col("last_end")).otherwise(F.get("ends", F.col("i") - 1)) + 1
+    before = F.concat(F.array("last_end"), F.slice("ends", 1, F.greatest(F.size("ends") - 1, F.lit(0))))
+    spans = F.arrays_zip(before.alias("before"), F.col("ends").alias("end"))
+    documents = scanned.join(borders, ["path", "block"]).select("path", "documents", F.posexplode(spans).alias("i", "span"))
+    start = F.col("span")["before"] + 1
     return documents.select(
-        F.col("path").alias("file"), (F.col("documents") + F.col("i")).alias("document"), start.alias("start"), (F.col("end") - start).alias("n_tokens")
+        F.col("path").alias("file"), (F.col("documents") + F.col("i")).alias("document"), start.alias("start"), (F.col("span")["end"] - start).alias("n_tokens")
     )
