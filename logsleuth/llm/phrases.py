@@ -3,14 +3,16 @@
 Frequent phrases are mined shard by shard.  A shard holds some of the texts of a language, and a phrase
 that reaches the least count over all of them reaches its share of it in one shard at least.  So each shard
 lists the phrases that are frequent by this lower measure, and only those that some shard lists are then
-counted in all texts.  The listed phrases are remembered as bits of a table of fixed size; a phrase that
-meets a foreign bit is counted as well and falls out by its count.
+counted in all texts.  The more shards there are, the rarer a listed phrase may be, so all are counted by hash at
+first, in a few bytes each, and only those that can be frequent by that are counted word for word.  Phrases are
+remembered as bits of a table of fixed size; one that meets foreign bits is counted as well and falls out by its count.
 """
 
 from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,8 @@ LONGEST, SUPPORT = 4, 30
 SHARD_BYTES = 64_000_000
 #: A shard's phrases are sorted in so many turns, which keeps memory low; a power of two up to 256.
 TURNS = 8
-#: The table of listed phrases has 2**27 bits, which are 16 MB.  A phrase sets two of them.
-BITS = 27
+#: A table of phrases has 2**27 bits, which are 16 MB, in pages of 4096 bytes.  A phrase sets two bits.
+BITS, PAGE = 27, 4096
 #: A longer phrase that holds this percentage of a phrase's occurrences replaces it.
 COVERED = 80
 #: Parts of a language that are ranked apart at first.
@@ -56,20 +58,24 @@ class Words(dict):
 
 
 def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return hashes >> np.uint64(64 - BITS), hashes & np.uint64(2**BITS - 1)
+    """Two places in the table, both taken from the upper half of a hash."""
+    upper = hashes >> np.uint64(32)
+    return upper >> np.uint64(32 - BITS), upper * _MIX >> np.uint64(64 - BITS)
 
 
 #: Chooses phrases by their hashes and counts.
 Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def chosen_phrases(words: list[bytes], numbers: np.ndarray, choose: Choice) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def chosen_phrases(words: list[bytes], numbers: np.ndarray, choose: Choice, lang: str = "") -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """The phrases of a shard that ``choose`` takes: words, hashes, counts, and where each first occurs.
 
-    A phrase is looked at only where both phrases that are one word shorter were chosen.
+    A phrase is looked at only where both phrases that are one word shorter were chosen.  Equal phrases of
+    different languages have different hashes.
     """
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    at = np.flatnonzero(numbers).astype(np.int32)
+    seed = xxhash.xxh3_64_intdigest(lang)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words, repeat(seed)), np.uint64, len(words))
+    at = np.arange(len(numbers), dtype=np.int32)[numbers > 0]
     codes = np.where(numbers > 0, numbers, np.int32(-1))  # of the chosen phrase that starts at a place, or -1
     for length in range(1, LONGEST + 1):
         turns = codes.astype(np.uint8) % np.uint8(TURNS)
@@ -127,22 +133,73 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int,
     yield from mined()
 
 
-def _listed(rows: DataFrame, support: int) -> np.ndarray:
-    """Bits of all phrases that reach their share of ``support`` in some shard."""
+def _pages(hashes: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The pages of a table that the phrases with these hashes set bits of."""
+    table = np.zeros(2**BITS // 8, np.uint8)
+    for some in hashes:
+        for bits in _bits(some):
+            for bit in range(8):
+                table[bits[bits & np.uint64(7) == bit] >> np.uint64(3)] |= np.uint8(1 << bit)
+    pages = table.reshape(-1, PAGE)
+    used = np.flatnonzero(pages.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([pages[i].tobytes() for i in used], pa.binary())], ["page", "bits"])
+
+
+def _table(pages: DataFrame) -> Choice:
+    """Chooses the phrases whose bits are set in any of the given pages; the table is sent to every executor."""
+    table = np.zeros((2**BITS // 8 // PAGE, PAGE), np.uint8)
+    for row in pages.groupBy("page").agg(F.bitmap_or_agg("bits").alias("bits")).toLocalIterator():
+        table[row["page"]] = np.frombuffer(row["bits"], np.uint8)
+    sent = pages.sparkSession.sparkContext.broadcast(table.reshape(-1))
+
+    def choose(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        one, other = (sent.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 for bits in _bits(hashes))
+        return one & other == 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, own, total, words, numbers in _shards(batches):
+    return choose
+
+
+def _listed(rows: DataFrame, support: int) -> Choice:
+    """Chooses all phrases that reach their share of ``support`` in some shard."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for lang, own, total, words, numbers in _shards(batches):
             least = -(-support * own // max(1, total))
-            for _, hashes, _, _ in chosen_phrases(words, numbers, lambda hashes, counts: counts >= least):
-                bits = np.unique(np.concatenate(_bits(hashes))).astype(np.int64) + 1
-                yield pa.RecordBatch.from_arrays([pa.array(bits)], ["bit"])
+            for _, some, _, _ in chosen_phrases(words, numbers, lambda _, counts: counts >= least, lang):
+                yield some
+
+    return _table(rows.mapInArrow(lambda batches: _pages(hashes(batches)), "page int, bits binary"))
 
-    bits = rows.mapInArrow(run, "bit long")
-    packed = bits.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    table = np.zeros(2**BITS // 8, np.uint8)
-    for row in packed.toLocalIterator():
-        table[(row["bucket"] - 1) * len(row["bits"]) :][: len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    return table
+
+def _frequent(rows: DataFrame, listed: Choice, support: int, groups: int) -> Choice:
+    """Chooses the listed phrases whose hashes occur ``support`` times in all shards together.
+
+    The lower half of a hash deals it to one of ``groups`` (a power of two), where the upper half is counted.
+    """
+    small = np.min_scalar_type(support)  # a shard's count matters up to the support only
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, _, _, words, numbers in _shards(batches):
+            for _, hashes, counts, _ in chosen_phrases(words, numbers, listed, lang):
+                group = (hashes & np.uint64(groups - 1)).astype(np.int32)
+                order = np.argsort(group, kind="stable")
+                own, starts = np.unique(group[order], return_index=True)
+                upper = np.split((hashes[order] >> np.uint64(32)).astype(np.uint32), starts[1:])
+                counts = np.split(np.minimum(counts[order], support).astype(small), starts[1:])
+                packed = [pa.array([part.tobytes() for part in parts[: len(own)]], pa.binary()) for parts in (upper, counts)]
+                yield pa.RecordBatch.from_arrays([pa.array(own), *packed], ["group", "hashes", "counts"])
+
+    def reaching(group: pa.Table) -> pa.Table:
+        upper, counts = (np.frombuffer(b"".join(group[c].to_pylist()), kind) for c, kind in (("hashes", np.uint32), ("counts", small)))
+        order = np.argsort(upper)
+        found, starts = np.unique(upper[order], return_index=True)
+        sums = np.add.reduceat(counts[order], starts, dtype=np.int64) if len(found) else found
+        frequent = found[sums >= support].astype(np.uint64) << np.uint64(32)
+        return pa.table({"bit": pa.array(np.concatenate(_bits(frequent)).astype(np.int64))})
+
+    counted = rows.mapInArrow(count, "group int, hashes binary, counts binary")
+    bits = counted.groupBy("group").applyInArrow(reaching, "bit long").withColumn("page", F.expr(f"int(bit div {8 * PAGE})"))
+    return _table(bits.groupBy("page").agg(F.bitmap_construct_agg(F.col("bit") % (8 * PAGE)).alias("bits")))
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", support: int = SUPPORT) -> DataFrame:
@@ -156,16 +213,13 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", suppo
     total = sizes.agg(F.sum("total")).first()[0] or 0
     shards = max(-(-total // SHARD_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     rows = rows.join(sizes, "lang").coalesce(shards)
-    table = docs.sparkSession.sparkContext.broadcast(_listed(rows, support))
-
-    def is_listed(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        one, other = (table.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 for bits in _bits(hashes))
-        return one & other == 1
+    # Four groups for each shard, so that one holds about a quarter of a shard's phrases.
+    frequent = _frequent(rows, _listed(rows, support), support, 1 << int(4 * shards - 1).bit_length())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, _, _, words, numbers in _shards(batches):
             yield _batch(lang, [""], [np.count_nonzero(numbers)])
-            for length, _, counts, first in chosen_phrases(words, numbers, is_listed):
+            for length, _, counts, first in chosen_phrases(words, numbers, frequent, lang):
                 for some in range(0, len(first), 100_000):
                     places = first[some : some + 100_000]
                     parts = [map(words.__getitem__, numbers[places + i].tolist()) for i in range(length)]
