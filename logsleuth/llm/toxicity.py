@@ -25,8 +25,8 @@ from logsleuth.llm.segments import SegmentCache
 
 #: Labelled texts used for learning at most, taken in an order that does not depend on their content.
 SAMPLE_ROWS = 20_000
-#: Insults in the grammar at most, labelled toxic texts that one must occur in, and the share of its texts that must be toxic.
-LEXICON_SIZE, LEAST_TEXTS, PURITY = 200, 4, 0.9
+#: Labelled toxic texts that an insult must occur in, and the share of its texts that must be toxic.
+LEAST_TEXTS, PURITY = 4, 0.9
 #: Terms that each toxic text should be explained by; texts often hold several insults.
 TERMS_PER_TEXT = 4
 #: Lengths of word beginnings that can stand for all words that start so.
@@ -128,21 +128,19 @@ def _lexicon(sample: DataFrame) -> list[str]:
     pure = (
         terms.groupBy("term").agg(F.sum("toxic").alias("toxic_texts"), F.count("*").alias("texts"))
         .where((F.col("toxic_texts") >= LEAST_TEXTS) & (F.col("toxic_texts") >= PURITY * F.col("texts")))
-        .orderBy(F.desc("toxic_texts"), "term").limit(20 * LEXICON_SIZE)
     )
     holders = terms.where("toxic = 1").join(pure, "term").groupBy("term").agg(F.collect_set("row").alias("rows")).collect()
     left = {r["term"]: set(r["rows"]) for r in holders}
     found: Counter = Counter()
     chosen: list[str] = []
-    while left and len(chosen) < LEXICON_SIZE:
+    while left:
         term = min(left, key=lambda t: (-len(left[t]), -len(t), t))
         texts = left.pop(term)
-        if len(texts) < LEAST_TEXTS:
-            break
         chosen.append(term)
         found.update(texts)
         done = {row for row in texts if found[row] >= TERMS_PER_TEXT}
-        left = {t: rows - done for t, rows in left.items()} if done else left
+        if done:
+            left = {t: lacking for t, rows in left.items() if len(lacking := rows - done) >= LEAST_TEXTS}
     return chosen
 
 
