@@ -1,9 +1,11 @@
 """Secrets in texts: known forms, and strings that their surroundings do not explain.
 
 Passwords in assignments, access key ids and long hexadecimal strings are found by their form.
-Other long strings near words like "auth" or "private" are judged by novelty: each is compressed
-with zstandard primed with the text around it and with common identifiers, and its marginal
-size shows how much of it is new.  Names and words that recur compress well; keys do not.
+All other long strings of letters and digits, wherever they stand, are judged by novelty: each
+is compressed with zstandard primed with the text around it and with common identifiers, and its
+marginal size shows how much of it is new.  Names and words that recur compress well; keys do not.
+Words like "auth" or "private" before a string speak for a secret; without one, plain words and
+numbers in the string, as in addresses of pages, do not count as new.
 """
 
 from __future__ import annotations
@@ -29,12 +31,13 @@ ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS_HINT = "AKIA"
 
 SENSITIVE = re.compile(r"auth|bearer|credential|private|signature|passphrase|(?:access|client|encryption|signing)[ _-]?key|(?<![a-z0-9])pwd(?![a-z0-9])", re.I | re.A)
-SENSITIVE_HINTS = ("auth", "bearer", "credential", "private", "signature", "passphrase", "key", "pwd")
 #: 16 characters or more; an equals sign ends a name before them, or pads them at their end.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}={0,2}|[A-Za-z0-9+/_-]{15}={1,2}|[A-Za-z0-9+/_-]{14}==)")
-LETTER_AND_DIGIT = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
-#: Characters after a sensitive word in which a candidate counts, and characters around it that prime the compressor.
-REACH, AROUND = 60, 2_000
+LETTER, DIGIT = re.compile(r"[A-Za-z]"), re.compile(r"[0-9]")
+#: Parts of a candidate that a reader can read: words and numbers, not mixed with each other.
+READABLE = re.compile(r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?![A-Za-z0-9])")
+#: Characters after a sensitive word in which it speaks for a candidate (the longest such word has 14), and characters around a candidate that prime the compressor.
+REACH, LONGEST_WORD, AROUND = 60, 14, 2_000
 #: Marginal compressed bytes per character from which a string counts as new.
 NOVELTY = 0.7
 
@@ -75,6 +78,16 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(primed.compress(text[start:end].encode())) - len(primed.compress(b""))) / (end - start)
 
 
+def _unexplained(text: str, start: int, end: int) -> bool:
+    """Whether enough of ``text[start:end]`` is new, given the words before it."""
+    before = SENSITIVE.finditer(text, max(0, start - REACH - LONGEST_WORD), start)
+    if any(start - word.end() <= REACH for word in before):
+        counted = 1.0
+    else:
+        counted = 1 - sum(len(part) for part in READABLE.findall(text[start:end])) / (end - start)
+    return counted >= NOVELTY and counted * novelty(text, start, end) >= NOVELTY
+
+
 def _apart(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Sorted spans with overlapping ones joined."""
     joined: list[tuple[int, int]] = []
@@ -94,20 +107,15 @@ def find_spans(text: str) -> list[tuple[str, int, int, int]]:
         if kind == "assign" and not any(hint in lower for hint in ASSIGN_HINTS) or kind == "access" and ACCESS_HINT not in text:
             continue
         spans += [(kind, m.start(), m.end(), m.start(group)) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    if any(hint in lower for hint in SENSITIVE_HINTS):
-        known = _apart(sorted((start, end) for _, start, end, _ in spans))
-        ends = [end for _, end in known]
-        seen = 0
-        for word in SENSITIVE.finditer(text):
-            near = word.end() + REACH
-            for start in [m.start() for m in CANDIDATE.finditer(text, max(seen, word.end()), near + 16)]:
-                end = CANDIDATE.match(text, start).end()
-                seen = end
-                next_known = bisect_right(ends, start)
-                if next_known < len(known) and known[next_known][0] < end:
-                    continue
-                if LETTER_AND_DIGIT.search(text, start, end) and novelty(text, start, end) >= NOVELTY:
-                    spans.append(("novel", start, end, start))
+    known = _apart(sorted((start, end) for _, start, end, _ in spans))
+    ends = [end for _, end in known]
+    for candidate in CANDIDATE.finditer(text):
+        start, end = candidate.span()
+        next_known = bisect_right(ends, start)
+        if next_known < len(known) and known[next_known][0] < end:
+            continue
+        if DIGIT.search(text, start, end) and LETTER.search(text, start, end) and _unexplained(text, start, end):
+            spans.append(("novel", start, end, start))
     order = [*FORMS, "novel"]
     return sorted(spans, key=lambda s: (s[1], order.index(s[0])))
 
