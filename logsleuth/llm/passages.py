@@ -3,6 +3,7 @@
 All places of all texts from which the same words follow for long enough form a deep node of the corpus's
 suffix tree.  The tree is built in parts: beginnings of different lengths, chosen so that about as many
 suffixes start with each, deal the suffixes to groups, and each group's subtree is read off its sorted suffixes.
+Between tasks a suffix travels as a label of fixed size, since only the order and the equality of suffixes matter.
 
 Most suffixes have no equal and need no tree.  Of the short word sequences in a passage the one with the least
 hash is its mark; equal passages have equal marks, so only places whose mark another document has as well are
@@ -13,9 +14,11 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,8 @@ WORDS, MARK = 13, 5
 GROUP_BYTES, SAMPLE = 16_000_000, 4_096
 #: Marks that a task compares at a time, bytes of passages that it remembers, and suffixes that it sends on together.
 CHUNK, REMEMBERED, SENT = 2_000_000, 90_000_000, 20_000
+#: Bytes of a suffix's label that are its own beginning, and bytes that are a digest of all of it.
+BEGINNING, DIGEST = 16, 16
 #: Stands for a missing key, which comes after all others.
 LAST = 2**63 - 1
 
@@ -115,6 +120,11 @@ def group_beginnings(pieces: list[str], groups: int) -> list[bytes]:
     return sorted(set(found))
 
 
+def label_of(suffix: bytes) -> bytes:
+    """Stands for a suffix cut to a passage's length: equal for equal ones only, and in the order of their first bytes."""
+    return suffix[:BEGINNING].ljust(BEGINNING, b"\0") + blake2b(suffix, digest_size=DIGEST).digest()
+
+
 def _repeated(texts: DataFrame, length: int, beginnings: list[bytes], tasks: int) -> DataFrame:
     """Per text (``doc``, ``print``) the places ``at`` which start a passage that an earlier document has."""
 
@@ -131,12 +141,13 @@ def _repeated(texts: DataFrame, length: int, beginnings: list[bytes], tasks: int
                     places.setdefault(b" ".join(words[i : i + length]), []).append(i)
                 found = []
                 for suffix, at in places.items():
-                    if seen.get(suffix, doc) < doc:
+                    label = label_of(suffix)
+                    if seen.get(label, doc) < doc:
                         found += at
                     else:
                         size += len(suffix)
-                        seen[suffix] = doc
-                        rows.append((bisect_right(beginnings, suffix), suffix, doc, own_print, at))
+                        seen[label] = doc
+                        rows.append((bisect_right(beginnings, suffix), label, doc, own_print, at))
                 if found:
                     rows.append((doc % (len(beginnings) + 1), None, doc, own_print, found))
                 if size > REMEMBERED:
@@ -148,24 +159,25 @@ def _repeated(texts: DataFrame, length: int, beginnings: list[bytes], tasks: int
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Read a subtree off its sorted suffixes: equal neighbours share a deep node, the first document coming first."""
-        node, first = None, None
+        node, first = None, 0
         for batch in batches:
-            rows = []
-            for suffix, doc, own_print, at in zip(*(batch.column(c).to_pylist() for c in ("suffix", "doc", "print", "at"))):
-                if suffix is not None and suffix != node:
-                    node, first = suffix, doc
-                if suffix is None or doc > first:
-                    rows.append((doc, own_print, at))
-            yield _table(rows, PLACES)
-
-    sent = texts.mapInArrow(suffixes, "group int, suffix binary, doc long, print int, at array<int>")
-    dealt = sent.repartition(tasks, "group").sortWithinPartitions("suffix", "doc")
+            if not batch.num_rows:
+                continue
+            known = batch.column("label").is_null().to_numpy(zero_copy_only=False)
+            labels, docs = batch.column("label").fill_null(b""), batch.column("doc").to_numpy()
+            new = np.concatenate([[labels[0].as_py() != node], pc.not_equal(labels[1:], labels[:-1]).to_numpy(zero_copy_only=False)])
+            firsts = np.concatenate([[first], docs[new]])[np.cumsum(new)]
+            yield batch.select(PLACES.names).filter(pa.array(known | (docs > firsts)))
+            node, first = labels[-1].as_py(), firsts[-1]
+
+    sent = texts.mapInArrow(suffixes, "group int, label binary, doc long, print int, at array<int>")
+    dealt = sent.repartition(tasks, "group").sortWithinPartitions("label", "doc")
     found = dealt.mapInArrow(nodes, "doc long, print int, at array<int>")
     return found.groupBy("doc", "print").agg(F.flatten(F.collect_list("at")).alias("at"))
 
 
 PLACES = pa.schema([("doc", pa.int64()), ("print", pa.int32()), ("at", pa.list_(pa.int32()))])
-SUFFIXES = pa.schema([("group", pa.int32()), ("suffix", pa.binary()), *PLACES])
+SUFFIXES = pa.schema([("group", pa.int32()), ("label", pa.binary()), *PLACES])
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -79,3 +79,23 @@ def test_beginnings_part_suffixes_evenly():
     assert found == sorted(found) and 4 <= len(found) <= 7
     assert {len(b.split()) for b in found} > {1}
     assert passages.group_beginnings([], 8) == []
+
+
+def test_passages_that_span_batches(spark):
+    shared = " ".join(f"w{i}" for i in range(16))
+    rows = [(i, f"own{i} {shared} {'x ' * (i % 3)}end{i}") for i in range(40)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 3)
+    try:
+        assert same(found(spark, rows), expected(rows))
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_labels_are_short_and_keep_order_and_equality():
+    suffixes = [b"a", b"a b", b"a b c", b"b " + b"y" * 1_000_000, b"b " + b"y" * 1_000_001, b"the same beginning of one", b"the same beginning of two"]
+    labels = [passages.label_of(s) for s in suffixes]
+    assert {len(label) for label in labels} == {32}
+    assert len(set(labels)) == len(suffixes) and labels[0] == passages.label_of(b"a")
+    assert labels[:3] == sorted(labels[:3]) and max(labels[:3]) < min(labels[3:5]) < min(labels[5:])
